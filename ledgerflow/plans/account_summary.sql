@@ -1,0 +1,5 @@
+-- Net amount per ledger account: summed per (fee, interest) account pair,
+-- identical (total, account) rows merged.
+SELECT DISTINCT SUM(amount) OVER (PARTITION BY fee_account, interest_account) AS total,
+       COALESCE(fee_account, interest_account) AS ledger_account
+FROM alloc_final

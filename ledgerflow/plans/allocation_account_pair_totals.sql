@@ -1,0 +1,4 @@
+-- Each final allocation with the total of its account pair.
+SELECT payment_id, document_id, fee_account, interest_account, amount,
+       SUM(amount) OVER (PARTITION BY fee_account, interest_account) AS pair_total
+FROM alloc_final

@@ -1,0 +1,4 @@
+-- Each fee allocation with the total of its fee account.
+SELECT payment_id, document_id, fee_account, amount,
+       SUM(amount) OVER (PARTITION BY fee_account) AS fee_account_total
+FROM alloc_fees

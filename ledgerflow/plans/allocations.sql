@@ -1,0 +1,2 @@
+-- The allocation relation under the final policy.
+SELECT * FROM alloc_final

@@ -1,0 +1,2 @@
+-- The allocation relation restricted to fee targets, without interest.
+SELECT * FROM alloc_fees

@@ -1,0 +1,2 @@
+-- The allocation relation when reposted payments count.
+SELECT * FROM alloc_reposts

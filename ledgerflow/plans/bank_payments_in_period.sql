@@ -1,0 +1,2 @@
+-- The bank transfers of the period.
+SELECT * FROM pay

@@ -1,0 +1,11 @@
+-- Rows of the detail report with the wide columns.
+SELECT a.paid_at, k.account_name,
+       concat_ws('', o.last_name, ' ', o.first_name, ' (', s.index_no, ')') AS person,
+       a.payment_id,
+       CASE WHEN starts_with(a.spend_text, 'Odsetki od należności')
+            THEN substr(a.spend_text, 1, 21) ELSE a.spend_text END AS title,
+       a.amount, a.spend_account, a.target_id, a.ledger_account
+FROM alloc_final a
+JOIN la k ON k.account_symbol = a.payer_account
+JOIN pe o ON o.person_id = k.person_id
+LEFT JOIN main_sn s ON s.person_id = o.person_id

@@ -1,0 +1,4 @@
+-- Fee allocations of known payers, identical rows merged.
+SELECT DISTINCT a.paid_at, k.account_name, a.spend_text, a.amount, a.fee_account
+FROM alloc_fees a
+JOIN la k ON k.account_symbol = a.payer_account

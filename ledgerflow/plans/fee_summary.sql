@@ -1,0 +1,5 @@
+-- Net amount per fee account, fees only, payers with a known account.
+SELECT a.fee_account, SUM(a.amount) AS total
+FROM alloc_fees a
+WHERE a.payer_account IN (SELECT account_symbol FROM la)
+GROUP BY a.fee_account

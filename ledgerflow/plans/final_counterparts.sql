@@ -1,0 +1,4 @@
+-- Entries that can supply the settled amount under the final policy.
+SELECT * FROM je
+WHERE (credit > 0 AND entry_text <> 'Anulowanie rozliczenia' AND entry_text <> 'Przeksięgowanie wpłaty')
+   OR (credit < 0 AND entry_text = 'Anulowanie rozliczenia')

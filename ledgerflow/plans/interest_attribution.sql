@@ -1,0 +1,7 @@
+-- Final allocations that paid interest.
+SELECT payment_id, document_id, target_id, amount,
+       CASE WHEN starts_with(spend_text, 'Odsetki od należności')
+            THEN substr(spend_text, 1, 21) ELSE spend_text END AS title,
+       fee_account, interest_account, ledger_account
+FROM alloc_final
+WHERE starts_with(spend_text, 'Odsetki od należności') OR interest_account IS NOT NULL

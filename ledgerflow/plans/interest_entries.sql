@@ -1,0 +1,2 @@
+-- Entries carrying a charge's interest ledger account.
+SELECT * FROM je WHERE entry_text = 'Odsetki'

@@ -1,0 +1,2 @@
+-- ledger_accounts with blanks as NULL.
+SELECT * FROM la

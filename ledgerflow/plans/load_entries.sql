@@ -1,0 +1,2 @@
+-- journal_entries with blanks as NULL.
+SELECT * FROM je

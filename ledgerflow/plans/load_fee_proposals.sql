@@ -1,0 +1,2 @@
+-- fee_proposals with blanks as NULL.
+SELECT * FROM fp

@@ -1,0 +1,2 @@
+-- persons with blanks as NULL.
+SELECT * FROM pe

@@ -1,0 +1,2 @@
+-- student_numbers with blanks as NULL.
+SELECT * FROM sn

@@ -1,0 +1,2 @@
+-- fin_transactions with blanks as NULL.
+SELECT * FROM tx

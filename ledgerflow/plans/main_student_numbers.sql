@@ -1,0 +1,2 @@
+-- Student numbers of the kind shown on reports.
+SELECT person_id, index_no FROM main_sn

@@ -1,0 +1,8 @@
+-- Settlements and cancellations per (payment, charge), netted.
+SELECT payment_id, target_id,
+       COALESCE(SUM(amount) FILTER (WHERE amount > 0), 0) AS settled,
+       COALESCE(SUM(amount) FILTER (WHERE amount < 0), 0) AS cancelled,
+       COALESCE(SUM(amount), 0) AS net,
+       COUNT(*) AS "rows"
+FROM alloc_final
+GROUP BY payment_id, target_id

@@ -1,0 +1,2 @@
+-- The bank transfers of the period from one payer account.
+SELECT * FROM pay WHERE payer_account = '${account}'

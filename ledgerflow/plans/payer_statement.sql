@@ -1,0 +1,15 @@
+-- Per payer account: the reconciliation of its payments.
+, e AS (
+    SELECT p.payment_id, p.payer_account,
+           COALESCE(SUM(d.credit) FILTER (WHERE d.credit > 0 AND NOT COALESCE(starts_with(d.entry_text, 'Anulowanie'), false)), 0) AS received,
+           COALESCE(SUM(d.credit), 0) AS unsettled
+    FROM pay p LEFT JOIN je d ON d.txn_id = p.payment_id
+    GROUP BY p.payment_id, p.payer_account
+),
+f AS (SELECT payment_id, SUM(amount) AS t FROM alloc_final GROUP BY 1),
+r AS (SELECT payment_id, SUM(amount) AS t FROM alloc_reposts GROUP BY 1)
+SELECT e.payer_account, COUNT(*) AS payments, SUM(e.received) AS received,
+       SUM(COALESCE(f.t, 0)) AS allocated, SUM(COALESCE(r.t, 0) - COALESCE(f.t, 0)) AS reposted,
+       SUM(e.unsettled) AS unsettled
+FROM e LEFT JOIN f USING (payment_id) LEFT JOIN r USING (payment_id)
+GROUP BY e.payer_account

@@ -1,0 +1,7 @@
+-- The payer of each bank payment of the period.
+SELECT p.payment_id, p.payer_account, k.account_name, o.person_id,
+       concat_ws('', o.last_name, ' ', o.first_name, ' (', s.index_no, ')') AS person
+FROM pay p
+JOIN la k ON k.account_symbol = p.payer_account
+JOIN pe o ON o.person_id = k.person_id
+LEFT JOIN main_sn s ON s.person_id = o.person_id

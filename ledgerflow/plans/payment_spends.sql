@@ -1,0 +1,2 @@
+-- Each bank payment of the period with its spend entries.
+SELECT payment_id, document_id, spend_text, spend_amount, spend_account FROM spend

@@ -1,0 +1,5 @@
+-- The report label of every person, one row per main student number.
+SELECT o.person_id, s.index_no,
+       concat_ws('', o.last_name, ' ', o.first_name, ' (', s.index_no, ')') AS person
+FROM pe o
+LEFT JOIN main_sn s ON s.person_id = o.person_id

@@ -1,0 +1,6 @@
+-- Rows and total of the allocations under each policy.
+SELECT 'final' AS policy, COUNT(*) AS "rows", COALESCE(SUM(amount), 0) AS total FROM alloc_final
+UNION ALL
+SELECT 'with_reposts', COUNT(*), COALESCE(SUM(amount), 0) FROM alloc_reposts
+UNION ALL
+SELECT 'fees_only', COUNT(*), COALESCE(SUM(amount), 0) FROM alloc_fees

@@ -1,0 +1,14 @@
+-- Per bank payment: received, allocated, reposted, unsettled, difference.
+, e AS (
+    SELECT p.payment_id,
+           COALESCE(SUM(d.credit) FILTER (WHERE d.credit > 0 AND NOT COALESCE(starts_with(d.entry_text, 'Anulowanie'), false)), 0) AS received,
+           COALESCE(SUM(d.credit), 0) AS unsettled
+    FROM pay p LEFT JOIN je d ON d.txn_id = p.payment_id
+    GROUP BY p.payment_id
+),
+f AS (SELECT payment_id, SUM(amount) AS t FROM alloc_final GROUP BY 1),
+r AS (SELECT payment_id, SUM(amount) AS t FROM alloc_reposts GROUP BY 1)
+SELECT e.payment_id, e.received, COALESCE(f.t, 0) AS allocated,
+       COALESCE(r.t, 0) - COALESCE(f.t, 0) AS reposted, e.unsettled,
+       e.received - COALESCE(f.t, 0) - (COALESCE(r.t, 0) - COALESCE(f.t, 0)) - e.unsettled AS difference
+FROM e LEFT JOIN f USING (payment_id) LEFT JOIN r USING (payment_id)

@@ -1,0 +1,4 @@
+-- Entries that can supply the amount when repostings count.
+SELECT * FROM je
+WHERE (credit > 0 AND entry_text <> 'Anulowanie rozliczenia')
+   OR (credit < 0 AND entry_text = 'Anulowanie rozliczenia')

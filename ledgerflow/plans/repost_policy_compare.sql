@@ -1,0 +1,7 @@
+-- Per ledger account: totals without and with reposted payments.
+, f AS (SELECT ledger_account, SUM(amount) AS t FROM alloc_final GROUP BY 1),
+     r AS (SELECT ledger_account, SUM(amount) AS t FROM alloc_reposts GROUP BY 1)
+SELECT COALESCE(f.ledger_account, r.ledger_account) AS ledger_account,
+       COALESCE(f.t, 0) AS final_total, COALESCE(r.t, 0) AS with_reposts_total,
+       COALESCE(r.t, 0) - COALESCE(f.t, 0) AS reposted
+FROM f FULL JOIN r ON f.ledger_account IS NOT DISTINCT FROM r.ledger_account

@@ -1,0 +1,2 @@
+-- Entries that spend money or cancel a spend.
+SELECT * FROM je WHERE credit < 0 OR starts_with(entry_text, 'Anulowanie')

@@ -1,0 +1,4 @@
+-- As account_summary, counting reposted payments.
+SELECT DISTINCT SUM(amount) OVER (PARTITION BY fee_account, interest_account) AS total,
+       COALESCE(fee_account, interest_account) AS ledger_account
+FROM alloc_reposts

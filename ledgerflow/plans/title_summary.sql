@@ -1,0 +1,6 @@
+-- Net amount of final allocations per payment title.
+SELECT CASE WHEN starts_with(spend_text, 'Odsetki od należności')
+            THEN substr(spend_text, 1, 21) ELSE spend_text END AS title,
+       COUNT(*) AS "rows", SUM(amount) AS total
+FROM alloc_final
+GROUP BY 1

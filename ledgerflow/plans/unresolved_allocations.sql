@@ -1,0 +1,4 @@
+-- Final allocations that reach no ledger account.
+SELECT payment_id, document_id, target_id, spend_text, amount
+FROM alloc_final
+WHERE ledger_account IS NULL
