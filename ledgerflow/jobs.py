@@ -29,8 +29,10 @@ from ledgerflow.config import (
 from ledgerflow.operators import predicates as P
 from ledgerflow.operators.allocation import allocations as _allocations
 from ledgerflow.plans import controls as C
+from ledgerflow.plans import maintenance as M
 from ledgerflow.plans import reports as R
 from ledgerflow.plans import steps as S
+from ledgerflow.session import ensure_checkpoint_dir, job_folder, run_id
 from ledgerflow.sources.tables import (
     load_ledger,
     scan_accounts,
@@ -308,3 +310,33 @@ def monthly_account_summary(spark, source, rules: LedgerRules = DEFAULT_RULES):
 def audit_ledger(spark, source, rules: LedgerRules = DEFAULT_RULES):
     """Violations of what the reports assume."""
     return C.audit_ledger(load_ledger(spark, source, ALL_TABLES), rules)
+
+
+# Jobs that write ---------------------------------------------------------------------
+
+
+def ledger_ingest(spark, source, output_dir=None):
+    """Curated copies of the six tables in a new run folder; rows per table."""
+    return M.ingest_tables(spark, source, f"{job_folder(spark, 'ledger_ingest', output_dir)}/{run_id()}")
+
+
+def period_close(spark, source, output_dir=None, start=None, end=None, rules: LedgerRules = DEFAULT_RULES):
+    """Write the period's detail and summary tables and its TSV export; returns the summary."""
+    led = load_ledger(spark, source, ALL_TABLES)
+    target = job_folder(spark, "period_close", output_dir)
+    return M.close_period(spark, led, _period(FIRST_HALF_OF_OCTOBER, start, end), target, rules, run_id())
+
+
+def report_export_tsv(spark, source, output_dir=None, start=None, end=None, rules: LedgerRules = DEFAULT_RULES):
+    """Export the period's account summary as TSV; returns the rows read back."""
+    led = load_ledger(spark, source, TRACE_TABLES)
+    summary = R.account_summary(led, _period(FIRST_HALF_OF_OCTOBER, start, end), rules)
+    target = f"{job_folder(spark, 'report_export_tsv', output_dir)}/{run_id()}"
+    return M.export_summary_tsv(spark, summary, target)
+
+
+def repost_chain_follow(spark, source, start=None, end=None, rules: LedgerRules = DEFAULT_RULES):
+    """Where the money of each reposted payment of a period ended up."""
+    ensure_checkpoint_dir(spark)
+    led = load_ledger(spark, source, TRACE_TABLES)
+    return C.repost_chain_follow(led, _period(FIRST_HALF_OF_OCTOBER, start, end), rules)

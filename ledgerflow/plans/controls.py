@@ -18,6 +18,7 @@ from ledgerflow.operators import joins as J
 from ledgerflow.operators import predicates as P
 from ledgerflow.operators import totals as T
 from ledgerflow.operators.allocation import allocations, is_final_row, net_cancellations as _net
+from ledgerflow.operators.chains import follow_reposts
 from ledgerflow.sources.schemas import MONEY_SUM
 from ledgerflow.sources.tables import Ledger
 
@@ -323,3 +324,16 @@ def audit_ledger(ledger: Ledger, rules: LedgerRules = DEFAULT_RULES) -> DataFram
         .select(F.lit("several_c_numbers").alias("check_name"), F.col("person_id").alias("key"), "n")
     )
     return not_pair.unionByName(targets).unionByName(interest).unionByName(numbers)
+
+
+def repost_chain_follow(ledger: Ledger, period: Period, rules: LedgerRules = DEFAULT_RULES) -> DataFrame:
+    """Follow each reposted payment of the period until it is no longer reposted.
+
+    Starts are the WITH_REPOSTS allocations whose counterpart is a reposting;
+    each gives one row per branch with the transaction where the money stopped.
+    """
+    alloc = allocations(ledger, period, Policy.WITH_REPOSTS, rules)
+    starts = alloc.filter(F.col("counterpart_text") == F.lit(rules.repost_text)).select(
+        "payment_id", "document_id", "amount", "target_id"
+    )
+    return follow_reposts(starts, ledger.entries, rules)

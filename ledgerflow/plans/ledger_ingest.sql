@@ -1,0 +1,7 @@
+-- Rows of each curated table: those of the stored table.
+SELECT 'fin_transactions' AS table_name, COUNT(*) AS "rows" FROM tx
+UNION ALL SELECT 'journal_entries', COUNT(*) FROM je
+UNION ALL SELECT 'ledger_accounts', COUNT(*) FROM la
+UNION ALL SELECT 'persons', COUNT(*) FROM pe
+UNION ALL SELECT 'student_numbers', COUNT(*) FROM sn
+UNION ALL SELECT 'fee_proposals', COUNT(*) FROM fp

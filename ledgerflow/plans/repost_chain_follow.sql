@@ -1,0 +1,23 @@
+-- Follow reposted money: maximal paths of reposting hops from each start's target.
+, hop AS (
+    SELECT DISTINCT a.txn_id AS src, b.txn_id AS dst
+    FROM je a JOIN je b ON a.document_id = b.document_id
+    WHERE a.entry_text = 'Przeksięgowanie wpłaty' AND a.credit < 0
+      AND b.entry_text = 'Przeksięgowanie wpłaty' AND b.credit > 0
+),
+starts AS (
+    SELECT payment_id, document_id, amount, target_id FROM alloc_reposts
+    WHERE counterpart_text = 'Przeksięgowanie wpłaty'
+),
+walk(path) AS (
+    SELECT DISTINCT [target_id] FROM starts
+    UNION ALL
+    SELECT list_append(w.path, h.dst) FROM walk w JOIN hop h ON h.src = w.path[-1]
+    WHERE NOT list_contains(w.path, h.dst)
+),
+ends AS (
+    SELECT path FROM walk w
+    WHERE NOT EXISTS (SELECT 1 FROM hop h WHERE h.src = w.path[-1] AND NOT list_contains(w.path, h.dst))
+)
+SELECT s.payment_id, s.document_id, s.amount, e.path[-1] AS final_txn_id, len(e.path) AS hops
+FROM starts s JOIN ends e ON e.path[1] = s.target_id
