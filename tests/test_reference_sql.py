@@ -1,0 +1,107 @@
+"""Each job against its reference SQL, run on DuckDB over the same tables."""
+
+import os
+
+import pytest
+
+from ledgerflow import jobs
+from ledgerflow.config import (
+    AUGUST,
+    AUGUST_TO_SEPTEMBER,
+    FIRST_HALF_OF_OCTOBER,
+    SEPTEMBER,
+    SPONSOR_ACCOUNT,
+    THIRD_OF_OCTOBER,
+)
+from ledgerflow.plans.reference import reference_sql
+from tests.conftest import data_root
+from tests.rows import assert_same_bag, duck
+
+OCT = FIRST_HALF_OF_OCTOBER
+
+# job name, reference statement, its period, its parameters
+CASES = [
+    ("load_transactions", "load_transactions", OCT, {}),
+    ("load_entries", "load_entries", OCT, {}),
+    ("load_accounts", "load_accounts", OCT, {}),
+    ("load_persons", "load_persons", OCT, {}),
+    ("load_student_numbers", "load_student_numbers", OCT, {}),
+    ("load_fee_proposals", "load_fee_proposals", OCT, {}),
+    ("bank_payments_in_period", "bank_payments_in_period", OCT, {}),
+    ("payer_payments", "payer_payments", AUGUST, {"account": SPONSOR_ACCOUNT}),
+    ("spend_entries", "spend_entries", OCT, {}),
+    ("final_counterparts", "final_counterparts", OCT, {}),
+    ("repost_counterparts", "repost_counterparts", OCT, {}),
+    ("interest_entries", "interest_entries", OCT, {}),
+    ("main_student_numbers", "main_student_numbers", OCT, {}),
+    ("payment_payers", "payment_payers", OCT, {}),
+    ("payment_spends", "payment_spends", OCT, {}),
+    ("spend_counterparts", "spend_counterparts", OCT, {}),
+    ("document_entry_pairs", "document_entry_pairs", OCT, {}),
+    ("settlement_targets", "settlement_targets", OCT, {}),
+    ("target_fee_accounts", "target_fee_accounts", OCT, {}),
+    ("target_interest_accounts", "target_interest_accounts", OCT, {}),
+    ("person_labels", "person_labels", OCT, {}),
+    ("allocations", "allocations", OCT, {}),
+    ("payment_detail", "payment_detail", OCT, {}),
+    ("account_summary", "account_summary", OCT, {}),
+    ("account_trace", "account_trace", AUGUST, {"account": SPONSOR_ACCOUNT}),
+    ("fee_detail_distinct", "fee_detail_distinct", SEPTEMBER, {}),
+    ("detail_with_reposts", "detail_with_reposts", AUGUST, {}),
+    ("detail_extended", "detail_extended", OCT, {}),
+    ("fee_summary", "fee_summary", AUGUST_TO_SEPTEMBER, {}),
+    ("summary_with_reposts", "summary_with_reposts", THIRD_OF_OCTOBER, {}),
+    ("net_cancellations", "net_cancellations", OCT, {}),
+    ("interest_attribution", "interest_attribution", OCT, {}),
+    ("unresolved_allocations", "unresolved_allocations", OCT, {}),
+    ("title_summary", "title_summary", OCT, {}),
+    ("allocation_fee_account_totals", "allocation_fee_account_totals", OCT, {}),
+    ("allocation_account_pair_totals", "allocation_account_pair_totals", OCT, {}),
+    ("repost_policy_compare", "repost_policy_compare", OCT, {}),
+    ("policy_control_totals", "policy_control_totals", OCT, {}),
+    ("reconcile_payments", "reconcile_payments", OCT, {}),
+    ("payer_statement", "payer_statement", OCT, {}),
+    ("open_payments", "open_payments", OCT, {}),
+    ("bank_receipts_by_day", "bank_receipts_by_day", OCT, {}),
+    ("monthly_account_summary", "monthly_account_summary", OCT, {}),
+    ("audit_ledger", "audit_ledger", OCT, {}),
+    ("repost_chain_follow", "repost_chain_follow", OCT, {}),
+    ("ledger_ingest", "ledger_ingest", OCT, {}),
+    ("period_close", "account_summary", OCT, {}),
+    ("report_export_tsv", "account_summary", OCT, {}),
+]
+
+
+@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
+@pytest.mark.parametrize("job,sql,period,params", CASES, ids=[c[0] for c in CASES])
+def test_job_matches_reference_sql(spark, folder, job, sql, period, params):
+    source = os.path.join(data_root(), folder)
+    got = getattr(jobs, job)(spark, source).collect()
+    want = duck(source, reference_sql(sql, period, **params))
+    assert_same_bag(got, want, f"{job} on {folder}")
+
+
+@pytest.mark.parametrize("job", ["allocations", "account_summary", "reconcile_payments", "audit_ledger", "repost_chain_follow"])
+def test_larger_ledger(spark, job):
+    source = os.path.join(data_root(), "sf0.01")
+    got = getattr(jobs, job)(spark, source).collect()
+    want = duck(source, reference_sql(job, OCT))
+    assert_same_bag(got, want, job)
+
+
+@pytest.mark.parametrize("policy,sql", [("with_reposts", "allocations_with_reposts"), ("fees_only", "allocations_fees_only")])
+def test_allocation_policies(spark, policy, sql):
+    source = os.path.join(data_root(), "odd")
+    got = jobs.allocations(spark, source, policy=policy).collect()
+    assert_same_bag(got, duck(source, reference_sql(sql, OCT)), policy)
+
+
+def test_the_whole_period_range(spark):
+    # every bank payment of the ledger, not just a fortnight
+    source = os.path.join(data_root(), "sf0.01")
+    start, end = "2019-10-01 00:00:00", "2025-09-30 23:59:59"
+    from ledgerflow.config import Period
+
+    got = jobs.account_summary(spark, source, start=start, end=end).collect()
+    want = duck(source, reference_sql("account_summary", Period(start, end)))
+    assert_same_bag(got, want, "whole range")
