@@ -129,8 +129,16 @@ def join_target(df: DataFrame, transactions: DataFrame, with_code: bool = False)
 
 
 def join_fee_optional(df: DataFrame, fee_proposals: DataFrame) -> DataFrame:
-    """Left: the fee account of the target's proposal; targets without one stay."""
-    return df.join(fee_rows(fee_proposals), "proposal_id", "left")
+    """Left: the fee account of the target's proposal; targets without one stay.
+
+    Interest and other charges name no proposal.  Their rows would all hash to
+    one partition of the join, so they bypass it with a NULL fee account and
+    only rows with a proposal are shuffled on ``proposal_id``.
+    """
+    key = F.col("proposal_id")
+    named = df.filter(key.isNotNull()).join(fee_rows(fee_proposals), "proposal_id", "left")
+    unnamed = df.filter(key.isNull()).withColumn("fee_account", F.lit(None).cast("string"))
+    return named.unionByName(unnamed)
 
 
 def join_fee_required(df: DataFrame, fee_proposals: DataFrame) -> DataFrame:

@@ -46,10 +46,18 @@ def normalize_blanks(df: DataFrame) -> DataFrame:
     )
 
 
+# (application, path, declared schema) already checked in this process.  Reading
+# a stored schema runs a small Spark job, so a session checks each table once.
+_CHECKED: set[tuple[str, str, str]] = set()
+
+
 def read_table(spark: SparkSession, path: str, schema, check: bool = True) -> DataFrame:
     """Read one stored table with its declared schema, blanks as NULL."""
     if check:
-        check_schema(spark.read.parquet(path).schema, schema, path)
+        key = (spark.sparkContext.applicationId, path, schema.json())
+        if key not in _CHECKED:
+            check_schema(spark.read.parquet(path).schema, schema, path)
+            _CHECKED.add(key)
     return normalize_blanks(spark.read.schema(schema).parquet(path))
 
 
