@@ -11,8 +11,12 @@ from ledgerflow.functions.expressions import (
     person_label,
     resolve_account,
 )
+from ledgerflow.functions.labels import REPORT_LABELS, labelled, project_labels
 
 __all__ = [
+    "REPORT_LABELS",
+    "labelled",
+    "project_labels",
     "blank_to_null",
     "first_chars",
     "flag_repost",

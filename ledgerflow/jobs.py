@@ -340,3 +340,13 @@ def repost_chain_follow(spark, source, start=None, end=None, rules: LedgerRules
     ensure_checkpoint_dir(spark)
     led = load_ledger(spark, source, TRACE_TABLES)
     return C.repost_chain_follow(led, _period(FIRST_HALF_OF_OCTOBER, start, end), rules)
+
+
+def charge_settlements(spark, source, rules: LedgerRules = DEFAULT_RULES):
+    """Per charge: the payments that settled it, settled, cancelled and net."""
+    return C.charge_settlements(load_ledger(spark, source, TRACE_TABLES), rules)
+
+
+def fee_account_month_totals(spark, source, rules: LedgerRules = DEFAULT_RULES):
+    """Net amount per fee account and calendar month."""
+    return C.fee_account_month_totals(load_ledger(spark, source, TRACE_TABLES), rules)

@@ -131,14 +131,19 @@ def join_target(df: DataFrame, transactions: DataFrame, with_code: bool = False)
 def join_fee_optional(df: DataFrame, fee_proposals: DataFrame) -> DataFrame:
     """Left: the fee account of the target's proposal; targets without one stay.
 
-    Interest and other charges name no proposal.  Their rows would all hash to
-    one partition of the join, so they bypass it with a NULL fee account and
-    only rows with a proposal are shuffled on ``proposal_id``.
+    Interest and other charges name no proposal, and NULL keys all hash to one
+    partition of a shuffled join.  Those rows join on their target id instead,
+    with a flag that no proposal row carries, so they spread over the
+    partitions and find no match.
     """
-    key = F.col("proposal_id")
-    named = df.filter(key.isNotNull()).join(fee_rows(fee_proposals), "proposal_id", "left")
-    unnamed = df.filter(key.isNull()).withColumn("fee_account", F.lit(None).cast("string"))
-    return named.unionByName(unnamed)
+    named = F.col("proposal_id").isNotNull()
+    left = df.withColumns(
+        {"__fee_key": F.coalesce(F.col("proposal_id"), F.col("target_id")), "__named": named}
+    )
+    right = fee_rows(fee_proposals).select(
+        F.col("proposal_id").alias("__fee_key"), F.lit(True).alias("__named"), "fee_account"
+    )
+    return left.join(right, ["__fee_key", "__named"], "left").drop("__fee_key", "__named")
 
 
 def join_fee_required(df: DataFrame, fee_proposals: DataFrame) -> DataFrame:

@@ -337,3 +337,37 @@ def repost_chain_follow(ledger: Ledger, period: Period, rules: LedgerRules = DEF
         "payment_id", "document_id", "amount", "target_id"
     )
     return follow_reposts(starts, ledger.entries, rules)
+
+
+def charge_settlements(ledger: Ledger, rules: LedgerRules = DEFAULT_RULES) -> DataFrame:
+    """Per charge over the whole ledger: the payments that settled it and the net.
+
+    A charge with ``payments > 1`` and a net above what one settlement pays was
+    settled twice.  Summed per (charge, payment) first and then per charge, both
+    map-side, so no distinct count crosses a shuffle.
+    """
+    pay = J.payment_rows(ledger.transactions, None, rules)
+    alloc = allocations(ledger, None, Policy.FINAL, rules, payments=pay)
+    amount = F.col("amount")
+    per_payment = alloc.groupBy("target_id", "payment_id").agg(
+        F.sum(F.when(amount > 0, amount)).alias("settled"),
+        F.sum(F.when(amount < 0, amount)).alias("cancelled"),
+        F.sum(amount).alias("net"),
+        F.count(F.lit(1)).alias("rows"),
+    )
+    return per_payment.groupBy("target_id").agg(
+        F.count(F.lit(1)).alias("payments"),
+        _sum0(F.col("settled")).alias("settled"),
+        _sum0(F.col("cancelled")).alias("cancelled"),
+        _sum0(F.col("net")).alias("net"),
+        F.sum("rows").cast("bigint").alias("rows"),
+    )
+
+
+def fee_account_month_totals(ledger: Ledger, rules: LedgerRules = DEFAULT_RULES) -> DataFrame:
+    """Net amount of final allocations per fee account and calendar month of payment."""
+    pay = J.payment_rows(ledger.transactions, None, rules).filter(F.col("paid_at").isNotNull())
+    alloc = allocations(ledger, None, Policy.FINAL, rules, payments=pay)
+    return alloc.groupBy(F.trunc("paid_at", "month").alias("month"), "fee_account").agg(
+        F.count(F.lit(1)).alias("rows"), F.sum("amount").alias("total")
+    )

@@ -69,6 +69,8 @@ CASES = [
     ("ledger_ingest", "ledger_ingest", OCT, {}),
     ("period_close", "account_summary", OCT, {}),
     ("report_export_tsv", "account_summary", OCT, {}),
+    ("charge_settlements", "charge_settlements", OCT, {}),
+    ("fee_account_month_totals", "fee_account_month_totals", OCT, {}),
 ]
 
 
