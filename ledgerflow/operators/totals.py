@@ -74,17 +74,29 @@ def total_over_account_pair(df: DataFrame, name: str = "pair_total") -> DataFram
     return total_over_keys(df, ["fee_account", "interest_account"], name=name)
 
 
-def sort_by_date(df: DataFrame) -> DataFrame:
-    return df.orderBy(F.asc_nulls_last("paid_at"))
+def _sort(df: DataFrame, key: str, ties) -> DataFrame:
+    """Sort by ``key`` (NULL last); the ``ties`` columns only break ties.
+
+    A global sort range-partitions on its columns, and equal keys cannot be
+    split over partitions: many payments share a midnight timestamp, and a
+    single-payer trail has one payer account.  Tie columns let the range
+    partitioner spread equal keys; the order by ``key`` stays as required.
+    """
+    cols = [F.asc_nulls_last(key)] + [F.asc_nulls_last(c) for c in ties if c in df.columns and c != key]
+    return df.orderBy(*cols)
+
+
+def sort_by_date(df: DataFrame, ties=("payment_id", "document_id", "target_id", "person", "account_name", "amount")) -> DataFrame:
+    return _sort(df, "paid_at", ties)
 
 
-def sort_by_ledger_account(df: DataFrame) -> DataFrame:
-    return df.orderBy(F.asc_nulls_last("ledger_account"))
+def sort_by_ledger_account(df: DataFrame, ties=("total",)) -> DataFrame:
+    return _sort(df, "ledger_account", ties)
 
 
-def sort_by_payer_account(df: DataFrame) -> DataFrame:
-    return df.orderBy(F.asc_nulls_last("payer_account"))
+def sort_by_payer_account(df: DataFrame, ties=("paid_at", "document_id", "target_id", "amount")) -> DataFrame:
+    return _sort(df, "payer_account", ties)
 
 
-def sort_by_fee_account(df: DataFrame) -> DataFrame:
-    return df.orderBy(F.asc_nulls_last("fee_account"))
+def sort_by_fee_account(df: DataFrame, ties=("total",)) -> DataFrame:
+    return _sort(df, "fee_account", ties)

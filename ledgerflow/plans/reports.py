@@ -47,8 +47,11 @@ def payment_detail(ledger: Ledger, period: Period, rules: LedgerRules = DEFAULT_
         normalize_title("spend_text", rules).alias("title"),
         "amount",
         "ledger_account",
+        "payment_id",
+        "document_id",
+        "target_id",
     )
-    return T.sort_by_date(df)
+    return T.sort_by_date(df).select("paid_at", "person", "title", "amount", "ledger_account")
 
 
 def account_summary(ledger: Ledger, period: Period, rules: LedgerRules = DEFAULT_RULES) -> DataFrame:
@@ -100,8 +103,8 @@ def _known_payer(df: DataFrame, ledger: Ledger) -> DataFrame:
 def fee_detail_distinct(ledger: Ledger, period: Period, rules: LedgerRules = DEFAULT_RULES) -> DataFrame:
     """Fee allocations of known payers, identical rows merged, by date."""
     df = _known_payer(allocations(ledger, period, Policy.FEES_ONLY, rules), ledger)
-    df = T.group_dedup(df, ["paid_at", "account_name", "spend_text", "amount", "fee_account"])
-    return T.sort_by_date(df)
+    cols = ["paid_at", "account_name", "spend_text", "amount", "fee_account"]
+    return T.sort_by_date(T.group_dedup(df, cols), ties=cols[1:])
 
 
 def _wide_detail(df: DataFrame, ledger: Ledger, rules: LedgerRules) -> DataFrame:
