@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Column -> label of the worksheet's reports: person (OSOBA), title (TYTUŁ),
+# Column -> label the finance office uses: person (OSOBA), title (TYTUŁ),
 # amount (KWOTA), account (KONTO), total (SUMA), payment id (ID TRANS),
 # counterpart document (DOKKS_ID), its amount (DD.MA) and transaction (DD.UF_TRA_ID).
 REPORT_LABELS = {
@@ -48,7 +48,7 @@ def project_labels(df: DataFrame, labels: dict[str, str]) -> DataFrame:
 
 
 def labelled(df: DataFrame, report: str) -> DataFrame:
-    """A report's columns under the worksheet's labels."""
+    """A report's columns under the finance office's labels."""
     return project_labels(df, REPORT_LABELS.get(report, {}))
 
 

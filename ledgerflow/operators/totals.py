@@ -1,7 +1,7 @@
 """Totals, distinct rows and report orderings.
 
-The summaries in the fees worksheet are written as a window sum per account
-pair followed by DISTINCT.  Catalyst does not turn that into an aggregate: a
+A summary is defined as a window sum per account pair followed by
+DISTINCT.  Catalyst does not turn that into an aggregate: a
 window sorts every row inside one partition per key, and with a few hundred,
 skewed product accounts that puts most rows on a few tasks.  Here the same
 result comes from a hash aggregate with map-side partial sums (A3), and the

@@ -1,15 +1,15 @@
 -- Audit trail of one payer account: spend and counterpart of each document,
 -- repostings flagged; counterparts of the with-reposts policy, no interest join.
 SELECT s.paid_at, s.payer_account, k.account_name, s.description, s.spend_text,
-       s.document_id, s.spend_amount, dd.document_id AS counterpart_document_id,
-       dd.credit AS amount, dd.txn_id AS target_id, tt.proposal_id,
+       s.document_id, s.spend_amount, cp.document_id AS counterpart_document_id,
+       cp.credit AS amount, cp.txn_id AS target_id, tg.proposal_id,
        CASE WHEN s.spend_text = 'Przeksięgowanie wpłaty' THEN 'PRZEKSIĘGOWANIE!'
-            ELSE f.account_symbol END AS ledger_account
+            ELSE fee.account_symbol END AS ledger_account
 FROM spend s
 JOIN la k ON k.account_symbol = s.payer_account
-JOIN je dd ON dd.document_id = s.document_id
-          AND ((dd.credit > 0 AND dd.entry_text <> 'Anulowanie rozliczenia')
-               OR (dd.credit < 0 AND dd.entry_text = 'Anulowanie rozliczenia'))
-JOIN tx tt ON tt.txn_id = dd.txn_id
-LEFT JOIN fp f ON f.proposal_id = tt.proposal_id
+JOIN je cp ON cp.document_id = s.document_id
+          AND ((cp.credit > 0 AND cp.entry_text <> 'Anulowanie rozliczenia')
+               OR (cp.credit < 0 AND cp.entry_text = 'Anulowanie rozliczenia'))
+JOIN tx tg ON tg.txn_id = cp.txn_id
+LEFT JOIN fp fee ON fee.proposal_id = tg.proposal_id
 WHERE s.payer_account = '${account}'

@@ -1,8 +1,8 @@
 -- Per day: number of bank payments and the money they brought in.
 , per_payment AS (
     SELECT p.payment_id, CAST(p.paid_at AS DATE) AS day,
-           SUM(d.credit) FILTER (WHERE d.credit > 0 AND NOT COALESCE(starts_with(d.entry_text, 'Anulowanie'), false)) AS received
-    FROM pay p LEFT JOIN je d ON d.txn_id = p.payment_id
+           SUM(sp.credit) FILTER (WHERE sp.credit > 0 AND NOT COALESCE(starts_with(sp.entry_text, 'Anulowanie'), false)) AS received
+    FROM pay p LEFT JOIN je sp ON sp.txn_id = p.payment_id
     GROUP BY 1, 2
 )
 SELECT day, COUNT(*) AS payments, COALESCE(SUM(received), 0) AS received

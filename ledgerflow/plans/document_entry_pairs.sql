@@ -1,5 +1,5 @@
 -- Each spend with every entry of its document.
-SELECT s.payment_id, s.document_id, s.spend_text, dd.txn_id AS other_txn_id,
-       dd.credit AS other_credit, dd.entry_text AS other_text
+SELECT s.payment_id, s.document_id, s.spend_text, cp.txn_id AS other_txn_id,
+       cp.credit AS other_credit, cp.entry_text AS other_text
 FROM spend s
-JOIN je dd ON dd.document_id = s.document_id
+JOIN je cp ON cp.document_id = s.document_id

@@ -1,5 +1,5 @@
 -- Bank payments of the period whose entries do not net to zero.
-SELECT p.payment_id, p.paid_at, p.payer_account, COALESCE(SUM(d.credit), 0) AS unsettled
-FROM pay p LEFT JOIN je d ON d.txn_id = p.payment_id
+SELECT p.payment_id, p.paid_at, p.payer_account, COALESCE(SUM(sp.credit), 0) AS unsettled
+FROM pay p LEFT JOIN je sp ON sp.txn_id = p.payment_id
 GROUP BY p.payment_id, p.paid_at, p.payer_account
-HAVING COALESCE(SUM(d.credit), 0) <> 0
+HAVING COALESCE(SUM(sp.credit), 0) <> 0

@@ -1,9 +1,9 @@
 -- Per payer account: the reconciliation of its payments.
 , e AS (
     SELECT p.payment_id, p.payer_account,
-           COALESCE(SUM(d.credit) FILTER (WHERE d.credit > 0 AND NOT COALESCE(starts_with(d.entry_text, 'Anulowanie'), false)), 0) AS received,
-           COALESCE(SUM(d.credit), 0) AS unsettled
-    FROM pay p LEFT JOIN je d ON d.txn_id = p.payment_id
+           COALESCE(SUM(sp.credit) FILTER (WHERE sp.credit > 0 AND NOT COALESCE(starts_with(sp.entry_text, 'Anulowanie'), false)), 0) AS received,
+           COALESCE(SUM(sp.credit), 0) AS unsettled
+    FROM pay p LEFT JOIN je sp ON sp.txn_id = p.payment_id
     GROUP BY p.payment_id, p.payer_account
 ),
 f AS (SELECT payment_id, SUM(amount) AS t FROM alloc_final GROUP BY 1),

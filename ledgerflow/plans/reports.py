@@ -1,4 +1,4 @@
-"""The reports of the fees worksheet, on the allocation relation.
+"""The finance office's reports, on the allocation relation.
 
 | report                | policy        | payer joins                 | output                          |
 | --------------------- | ------------- | --------------------------- | ------------------------------- |

@@ -1,9 +1,9 @@
 -- Final spend-counterpart pairs with the transaction paid off.
-SELECT s.payment_id, s.document_id, dd.txn_id AS target_id, dd.credit AS amount,
-       tt.txn_code AS target_code, tt.proposal_id
+SELECT s.payment_id, s.document_id, cp.txn_id AS target_id, cp.credit AS amount,
+       tg.txn_code AS target_code, tg.proposal_id
 FROM spend s
-JOIN je dd ON dd.document_id = s.document_id
-          AND ((dd.credit > 0 AND dd.entry_text <> 'Anulowanie rozliczenia'
-                              AND dd.entry_text <> 'Przeksięgowanie wpłaty')
-               OR (dd.credit < 0 AND dd.entry_text = 'Anulowanie rozliczenia'))
-JOIN tx tt ON tt.txn_id = dd.txn_id
+JOIN je cp ON cp.document_id = s.document_id
+          AND ((cp.credit > 0 AND cp.entry_text <> 'Anulowanie rozliczenia'
+                              AND cp.entry_text <> 'Przeksięgowanie wpłaty')
+               OR (cp.credit < 0 AND cp.entry_text = 'Anulowanie rozliczenia'))
+JOIN tx tg ON tg.txn_id = cp.txn_id

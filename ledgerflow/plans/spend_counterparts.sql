@@ -1,8 +1,8 @@
 -- Each spend with the final counterparts of its document.
-SELECT s.payment_id, s.document_id, s.spend_text, dd.txn_id AS target_id,
-       dd.credit AS amount, dd.entry_text AS counterpart_text
+SELECT s.payment_id, s.document_id, s.spend_text, cp.txn_id AS target_id,
+       cp.credit AS amount, cp.entry_text AS counterpart_text
 FROM spend s
-JOIN je dd ON dd.document_id = s.document_id
-          AND ((dd.credit > 0 AND dd.entry_text <> 'Anulowanie rozliczenia'
-                              AND dd.entry_text <> 'Przeksięgowanie wpłaty')
-               OR (dd.credit < 0 AND dd.entry_text = 'Anulowanie rozliczenia'))
+JOIN je cp ON cp.document_id = s.document_id
+          AND ((cp.credit > 0 AND cp.entry_text <> 'Anulowanie rozliczenia'
+                              AND cp.entry_text <> 'Przeksięgowanie wpłaty')
+               OR (cp.credit < 0 AND cp.entry_text = 'Anulowanie rozliczenia'))

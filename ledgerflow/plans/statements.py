@@ -1,8 +1,8 @@
-"""Reference SQL (DuckDB dialect) stating what each job returns.
+"""SQL statements (DuckDB dialect) stating what each job returns.
 
 Each ``<job>.sql`` file beside this module is one SELECT over the relations of
 ``ledger_views.sql`` (the cleaned tables, the period's payments and the
-allocation relation under each policy).  ``reference_sql`` joins the two and
+allocation relation under each policy).  ``job_sql`` joins the two and
 fills in the parameters.  The statements are the plain-SQL form of the jobs'
 definitions; the tests run them on DuckDB over the same Parquet tables and
 compare the rows with the Spark jobs.
@@ -22,12 +22,12 @@ def sql_file(name: str) -> str:
     return resources.files(_PACKAGE).joinpath(f"{name}.sql").read_text(encoding="utf-8")
 
 
-def has_reference_sql(name: str) -> bool:
+def has_job_sql(name: str) -> bool:
     return resources.files(_PACKAGE).joinpath(f"{name}.sql").is_file()
 
 
-def reference_sql(name: str, period: Period = FIRST_HALF_OF_OCTOBER, **params) -> str:
-    """The reference statement of job ``name`` with its parameters filled in."""
+def job_sql(name: str, period: Period = FIRST_HALF_OF_OCTOBER, **params) -> str:
+    """The statement of job ``name`` with its parameters filled in."""
     text = sql_file("ledger_views") + "\n" + sql_file(name)
     values = {"start": period.start, "end": period.end}
     values.update({k: str(v) for k, v in params.items()})

@@ -1,6 +1,6 @@
 -- The fee account of every transaction that names a proposal.
-SELECT t.txn_id, t.proposal_id, f.account_symbol AS fee_account,
-       f.proposal_id IS NOT NULL AS has_proposal
+SELECT t.txn_id, t.proposal_id, fee.account_symbol AS fee_account,
+       fee.proposal_id IS NOT NULL AS has_proposal
 FROM tx t
-LEFT JOIN fp f ON f.proposal_id = t.proposal_id
+LEFT JOIN fp fee ON fee.proposal_id = t.proposal_id
 WHERE t.proposal_id IS NOT NULL

@@ -1,4 +1,4 @@
-"""Each job against its reference SQL, run on DuckDB over the same tables."""
+"""Each job against its SQL statement, run on DuckDB over the same tables."""
 
 import os
 
@@ -13,13 +13,13 @@ from ledgerflow.config import (
     SPONSOR_ACCOUNT,
     THIRD_OF_OCTOBER,
 )
-from ledgerflow.plans.reference import reference_sql
+from ledgerflow.plans.statements import job_sql
 from tests.conftest import data_root
 from tests.rows import assert_same_bag, duck
 
 OCT = FIRST_HALF_OF_OCTOBER
 
-# job name, reference statement, its period, its parameters
+# job name, statement, its period, its parameters
 CASES = [
     ("load_transactions", "load_transactions", OCT, {}),
     ("load_entries", "load_entries", OCT, {}),
@@ -76,10 +76,10 @@ CASES = [
 
 @pytest.mark.parametrize("folder", ["sf0.001", "odd"])
 @pytest.mark.parametrize("job,sql,period,params", CASES, ids=[c[0] for c in CASES])
-def test_job_matches_reference_sql(spark, folder, job, sql, period, params):
+def test_job_matches_job_sql(spark, folder, job, sql, period, params):
     source = os.path.join(data_root(), folder)
     got = getattr(jobs, job)(spark, source).collect()
-    want = duck(source, reference_sql(sql, period, **params))
+    want = duck(source, job_sql(sql, period, **params))
     assert_same_bag(got, want, f"{job} on {folder}")
 
 
@@ -87,7 +87,7 @@ def test_job_matches_reference_sql(spark, folder, job, sql, period, params):
 def test_larger_ledger(spark, job):
     source = os.path.join(data_root(), "sf0.01")
     got = getattr(jobs, job)(spark, source).collect()
-    want = duck(source, reference_sql(job, OCT))
+    want = duck(source, job_sql(job, OCT))
     assert_same_bag(got, want, job)
 
 
@@ -95,7 +95,7 @@ def test_larger_ledger(spark, job):
 def test_allocation_policies(spark, policy, sql):
     source = os.path.join(data_root(), "odd")
     got = jobs.allocations(spark, source, policy=policy).collect()
-    assert_same_bag(got, duck(source, reference_sql(sql, OCT)), policy)
+    assert_same_bag(got, duck(source, job_sql(sql, OCT)), policy)
 
 
 def test_the_whole_period_range(spark):
@@ -105,5 +105,5 @@ def test_the_whole_period_range(spark):
     from ledgerflow.config import Period
 
     got = jobs.account_summary(spark, source, start=start, end=end).collect()
-    want = duck(source, reference_sql("account_summary", Period(start, end)))
+    want = duck(source, job_sql("account_summary", Period(start, end)))
     assert_same_bag(got, want, "whole range")
