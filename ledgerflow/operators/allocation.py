@@ -56,13 +56,15 @@ def allocations(
     policy: Policy = Policy.FINAL,
     rules: LedgerRules = DEFAULT_RULES,
     payments: DataFrame | None = None,
+    interest_source: DataFrame | None = None,
 ) -> DataFrame:
     """Trace the period's bank payments to ledger accounts (the allocation relation).
 
     ``payments`` may replace the period's bank transfers with another set of
     payment rows (``payment_id, paid_at, payer_account, description``), for
     example one payer's; ``period`` is then ignored.  ``period=None`` means all
-    bank transfers.
+    bank transfers.  ``interest_source`` may supply the entries searched for
+    interest entries when they are stored apart from the others.
     """
     policy = Policy(policy)
     pay = payments if payments is not None else J.payment_rows(ledger.transactions, period, rules)
@@ -70,7 +72,7 @@ def allocations(
     df = J.join_counterparts(df, ledger.entries, policy, rules)
     df = J.join_target(df, ledger.transactions)
     if policy.joins_interest:
-        df = J.join_interest(df, ledger.entries, rules)
+        df = J.join_interest(df, ledger.entries if interest_source is None else interest_source, rules)
     else:
         df = df.withColumn("interest_account", F.lit(None).cast("string"))
     if policy.requires_fee:

@@ -1,35 +1,42 @@
 """A stored FINAL allocation table kept current as journal entries arrive.
 
-Journal entries arrive in batches, each with an id.  ``apply(batch, id)``
+Journal entries arrive in batches, each with an id.  The store keeps
 
-1. stores the batch's entries under ``entries/batch=<id>`` (replacing that
-   folder, so a batch applied twice is stored once);
-2. finds the documents the batch touches: those holding one of its entries,
-   and those whose counterpart's transaction got a new interest entry (the
-   interest account of their rows changes);
-3. recomputes the allocations of every document in the touched document
-   buckets from all stored entries, and replaces those buckets of
-   ``allocations/`` (dynamic partition overwrite); other buckets stay.
+    entries/bucket=<b>/batch=<id>/   every entry, by the bucket of its document
+    interest/batch=<id>/             the interest entries again, for the interest join
+    allocations/bucket=<b>/          the allocation rows of the documents of bucket b
+
+``apply(batch, id)``
+
+1. stores the batch (replacing exactly the partitions of that batch id, so a
+   batch applied twice is stored once);
+2. finds the touched buckets: those of the batch's documents, and those whose
+   stored allocation rows point at a transaction that got a new interest entry
+   (the interest account of those rows changes);
+3. recomputes the allocations of the touched buckets from their stored
+   entries (partition pruning reads only those buckets) and the interest
+   store, and replaces those buckets of ``allocations/`` (dynamic partition
+   overwrite); other buckets stay.
 
 A bucket's rows are a function of the stored entries alone, so applying a
 batch again, or again after a stop at any point, leaves the same table.
 Adding entries never removes a (spend, counterpart) pair, so a bucket that
-held rows always gets rows back.  After the last batch the table equals
-``allocations`` over all entries.  The work per batch grows with the share of
-buckets it touches, not with the whole ledger; choose ``buckets`` so that one
-bucket of allocations is a comfortable task (for example a few thousand at
-full scale).
+held rows always gets rows back.  A document whose spend or counterpart has not
+arrived yet has no rows; it is computed when the missing entry arrives, with
+the interest entries stored by then.  After the last batch the table equals
+``allocations`` over all entries.  The work of a batch grows with the buckets
+it touches; choose ``buckets`` so that one bucket of allocations is a
+comfortable task.
 """
 
 from __future__ import annotations
 
 from pyspark import StorageLevel
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.errors import AnalysisException
 
 from ledgerflow.config import DEFAULT_RULES, LedgerRules, Period, Policy
-from ledgerflow.operators import joins as J
 from ledgerflow.operators import predicates as P
 from ledgerflow.operators.allocation import ALLOCATION_COLUMNS, allocations
 from ledgerflow.sources import schemas as S
@@ -67,6 +74,10 @@ class AllocationStore:
     def entries_path(self) -> str:
         return f"{self.root}/entries"
 
+    @property
+    def interest_path(self) -> str:
+        return f"{self.root}/interest"
+
     @property
     def allocations_path(self) -> str:
         return f"{self.root}/allocations"
@@ -77,52 +88,66 @@ class AllocationStore:
         except AnalysisException:
             return None
 
+    def _entries(self, path: str) -> DataFrame:
+        df = self._read(path)
+        return self.spark.createDataFrame([], S.ENTRIES) if df is None else df
+
     def stored_entries(self) -> DataFrame:
         """All entries applied so far (a bag, as the journal is)."""
-        df = self._read(self.entries_path)
-        if df is None:
-            return self.spark.createDataFrame([], S.ENTRIES)
-        return df.select(*ENTRY_COLUMNS)
+        return self._entries(self.entries_path).select(*ENTRY_COLUMNS)
 
     def _ledger(self, entries: DataFrame) -> Ledger:
         return Ledger(transactions=self.transactions, entries=entries, fee_proposals=self.fee_proposals)
 
+    def _stored_rows(self) -> DataFrame | None:
+        return self._read(self.allocations_path)
+
     def table(self) -> DataFrame:
         """The stored allocation rows, with the columns of ``allocations``."""
-        df = self._read(self.allocations_path)
+        df = self._stored_rows()
         if df is None:
             empty = self.spark.createDataFrame([], S.ENTRIES)
             shape = allocations(self._ledger(empty), self.period, Policy.FINAL, self.rules).schema
             return self.spark.createDataFrame([], shape)
         return df.select(*ALLOCATION_COLUMNS)
 
-    def touched_buckets(self, batch: DataFrame, entries: DataFrame) -> list[int]:
-        """Buckets of the documents whose allocation rows the batch can change.
+    def touched_buckets(self, batch: DataFrame) -> list[int]:
+        """Buckets whose allocation rows the batch can change.
 
         At most ``buckets`` small integers come back to the driver.
         """
-        direct = batch.select("document_id")
-        new_interest = P.interest_entries(batch, self.rules).select(F.col("txn_id").alias("target_id"))
-        via_interest = (
-            J.counterpart_rows(entries, Policy.FINAL, self.rules)
-            .join(new_interest, "target_id", "left_semi")
-            .select("document_id")
+        direct = batch.filter(F.col("document_id").isNotNull()).select(
+            document_bucket(self.buckets).alias("bucket")
         )
-        docs = direct.unionByName(via_interest).filter(F.col("document_id").isNotNull())
-        rows = docs.select(document_bucket(self.buckets).alias("b")).distinct().collect()
-        return sorted(int(r.b) for r in rows)
+        stored = self._stored_rows()
+        if stored is not None:
+            new_interest = P.interest_entries(batch, self.rules).select(F.col("txn_id").alias("target_id"))
+            via_interest = stored.join(new_interest, "target_id", "left_semi").select("bucket")
+            direct = direct.unionByName(via_interest)
+        return sorted(int(r.bucket) for r in direct.distinct().collect())
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         """Merge one batch of journal entries; applying it again changes nothing."""
         batch = batch.select(*ENTRY_COLUMNS).persist(StorageLevel.MEMORY_AND_DISK)
         try:
-            batch.write.mode("overwrite").parquet(f"{self.entries_path}/batch={int(batch_id)}")
-            entries = self.stored_entries()
-            touched = self.touched_buckets(batch, entries)
+            (
+                batch.withColumns({"bucket": document_bucket(self.buckets), "batch": F.lit(int(batch_id))})
+                .write.mode("overwrite")
+                .option("partitionOverwriteMode", "dynamic")
+                .partitionBy("bucket", "batch")
+                .parquet(self.entries_path)
+            )
+            P.interest_entries(batch, self.rules).write.mode("overwrite").parquet(
+                f"{self.interest_path}/batch={int(batch_id)}"
+            )
+            touched = self.touched_buckets(batch)
             if not touched:
                 return
-            rows = allocations(self._ledger(entries), self.period, Policy.FINAL, self.rules)
-            rows = rows.withColumn("bucket", document_bucket(self.buckets)).filter(F.col("bucket").isin(touched))
+            entries = self._entries(self.entries_path).filter(F.col("bucket").isin(touched)).select(*ENTRY_COLUMNS)
+            interest = self._entries(self.interest_path).select(*ENTRY_COLUMNS)
+            rows = allocations(
+                self._ledger(entries), self.period, Policy.FINAL, self.rules, interest_source=interest
+            ).withColumn("bucket", document_bucket(self.buckets))
             (
                 rows.write.mode("overwrite")
                 .option("partitionOverwriteMode", "dynamic")
