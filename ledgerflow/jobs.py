@@ -32,7 +32,7 @@ from ledgerflow.plans import controls as C
 from ledgerflow.plans import maintenance as M
 from ledgerflow.plans import reports as R
 from ledgerflow.plans import steps as S
-from ledgerflow.session import ensure_checkpoint_dir, job_folder, run_id
+from ledgerflow.session import job_folder, run_id
 from ledgerflow.sources.tables import (
     load_ledger,
     scan_accounts,
@@ -337,7 +337,6 @@ def report_export_tsv(spark, source, output_dir=None, start=None, end=None, rule
 
 def repost_chain_follow(spark, source, start=None, end=None, rules: LedgerRules = DEFAULT_RULES):
     """Where the money of each reposted payment of a period ended up."""
-    ensure_checkpoint_dir(spark)
     led = load_ledger(spark, source, TRACE_TABLES)
     return C.repost_chain_follow(led, _period(FIRST_HALF_OF_OCTOBER, start, end), rules)
 

@@ -23,6 +23,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerflow.config import DEFAULT_RULES, LedgerRules
+from ledgerflow.session import ensure_checkpoint_dir
 
 
 def repost_hops(entries: DataFrame, rules: LedgerRules = DEFAULT_RULES) -> DataFrame:
@@ -39,6 +40,7 @@ def walk_paths(roots: DataFrame, hops: DataFrame, max_rounds: int = 10_000) -> D
     ``roots`` has one column ``root``; ``hops`` has ``src, dst``.  ``hops`` is
     1 for a path that ends at its root.
     """
+    ensure_checkpoint_dir(roots.sparkSession)
     hops = hops.persist(StorageLevel.MEMORY_AND_DISK)
     frontier = roots.select(F.array(F.col("root")).alias("path")).distinct().checkpoint()
     ended = []

@@ -74,6 +74,11 @@ def close_period(
 
 
 def export_summary_tsv(spark: SparkSession, summary: DataFrame, target: str) -> DataFrame:
-    """Export an account summary as TSV into the new folder ``target`` and read it back."""
-    export_tsv(summary, target)
+    """Export an account summary as one TSV file in the new folder ``target``; read it back.
+
+    A summary has at most one row per (fee account, interest account) pair,
+    and the product and interest accounts are a fixed chart of accounts, so
+    the rows fit one task and make one file with one header line, in order.
+    """
+    export_tsv(summary.coalesce(1), target)
     return read_tsv(spark, target, SUMMARY_SCHEMA)
