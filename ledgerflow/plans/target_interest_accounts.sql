@@ -1,6 +1,6 @@
 -- Per transaction with interest entries: their count and distinct accounts.
 SELECT txn_id, COUNT(*) AS interest_entries,
-       list_sort(list_distinct(list(account_symbol) FILTER (WHERE account_symbol IS NOT NULL))) AS interest_accounts
+       COALESCE(list_sort(list_distinct(list(account_symbol) FILTER (WHERE account_symbol IS NOT NULL))), []) AS interest_accounts
 FROM je
 WHERE entry_text = 'Odsetki'
 GROUP BY txn_id
