@@ -1,0 +1,13 @@
+-- One payer's final allocations with the account and owner of each charge paid.
+SELECT a.payment_id, a.paid_at, a.document_id, a.target_id, tg.account_symbol AS student_account,
+       CASE WHEN o.last_name IS NOT NULL
+            THEN concat_ws('', o.last_name, ' ', o.first_name, ' (', s.index_no, ')') END AS person,
+       CASE WHEN starts_with(a.spend_text, 'Odsetki od należności')
+            THEN substr(a.spend_text, 1, 21) ELSE a.spend_text END AS title,
+       a.amount, a.ledger_account
+FROM alloc_final a
+JOIN tx tg ON tg.txn_id = a.target_id
+LEFT JOIN la k ON k.account_symbol = tg.account_symbol
+LEFT JOIN pe o ON o.person_id = k.person_id
+LEFT JOIN main_sn s ON s.person_id = o.person_id
+WHERE a.payer_account = '${account}'

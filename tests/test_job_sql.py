@@ -71,6 +71,7 @@ CASES = [
     ("report_export_tsv", "account_summary", OCT, {}),
     ("charge_settlements", "charge_settlements", OCT, {}),
     ("fee_account_month_totals", "fee_account_month_totals", OCT, {}),
+    ("sponsor_statement", "sponsor_statement", AUGUST, {"account": SPONSOR_ACCOUNT}),
 ]
 
 
