@@ -49,6 +49,13 @@ def pair_summary(df: DataFrame, value: str = "amount") -> DataFrame:
     )
 
 
+def merged_pair_totals(folded: DataFrame) -> DataFrame:
+    """(total, ledger_account) from totals already summed per account pair, merged."""
+    return select_distinct(
+        folded.select("total", resolve_account("fee_account", "interest_account").alias("ledger_account"))
+    )
+
+
 def total_over_keys(df: DataFrame, keys, value: str = "amount", name: str = "total") -> DataFrame:
     """Each row with the total of ``value`` over all rows of its key (NULL = NULL).
 

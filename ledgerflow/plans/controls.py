@@ -19,6 +19,7 @@ from ledgerflow.operators import predicates as P
 from ledgerflow.operators import totals as T
 from ledgerflow.operators.allocation import allocations, is_final_row, net_cancellations as _net
 from ledgerflow.operators.chains import follow_reposts
+from ledgerflow.operators.folding import fold_allocations, spend_rows_of
 from ledgerflow.sources.schemas import MONEY_SUM
 from ledgerflow.sources.tables import Ledger
 
@@ -70,10 +71,12 @@ def unresolved_allocations(ledger: Ledger, period: Period, rules: LedgerRules =
 
 def title_summary(ledger: Ledger, period: Period, rules: LedgerRules = DEFAULT_RULES) -> DataFrame:
     """Net amount of final allocations per payment title, interest titles merged."""
-    df = allocations(ledger, period, Policy.FINAL, rules).withColumn(
-        "title", normalize_title("spend_text", rules)
+    pay = J.payment_rows(ledger.transactions, period, rules)
+    spends = spend_rows_of(pay, ledger, rules, title=normalize_title("spend_text", rules))
+    folded = fold_allocations(spends, ledger, Policy.FINAL, rules)
+    return folded.groupBy("title").agg(
+        F.sum("rows").cast("bigint").alias("rows"), F.sum("total").cast(MONEY_SUM).alias("total")
     )
-    return df.groupBy("title").agg(F.count(F.lit(1)).alias("rows"), F.sum("amount").alias("total"))
 
 
 def allocation_fee_account_totals(ledger: Ledger, period: Period, rules: LedgerRules = DEFAULT_RULES) -> DataFrame:
@@ -98,79 +101,51 @@ def repost_policy_compare(ledger: Ledger, period: Period, rules: LedgerRules = D
     FINAL rows are a subset of WITH_REPOSTS rows, so every account of either
     policy is a group of the WITH_REPOSTS rows.
     """
-    df = allocations(ledger, period, Policy.WITH_REPOSTS, rules)
-    out = df.groupBy("ledger_account").agg(
-        _sum0(F.when(is_final_row(rules), F.col("amount"))).alias("final_total"),
-        _sum0(F.col("amount")).alias("with_reposts_total"),
+    folded = _fold_both_policies(ledger, J.payment_rows(ledger.transactions, period, rules), rules)
+    out = folded.groupBy(resolve_account("fee_account", "interest_account").alias("ledger_account")).agg(
+        _sum0(F.when(F.col("final"), F.col("total"))).alias("final_total"),
+        _sum0(F.col("total")).alias("with_reposts_total"),
     )
     return out.withColumn("reposted", (F.col("with_reposts_total") - F.col("final_total")).cast(MONEY_SUM))
 
 
+def _fold_both_policies(ledger: Ledger, payments: DataFrame, rules: LedgerRules, **keys) -> DataFrame:
+    """Folded WITH_REPOSTS totals with a ``final`` flag: FINAL is the flagged part."""
+    spends = spend_rows_of(payments, ledger, rules, **keys)
+    return fold_allocations(spends, ledger, Policy.WITH_REPOSTS, rules, {"final": is_final_row(rules)})
+
+
 def policy_control_totals(ledger: Ledger, period: Period, rules: LedgerRules = DEFAULT_RULES) -> DataFrame:
-    """Rows and total of the period's allocations under each policy, in one pass.
-
-    Instead of building the three relations, every spend is paired once with
-    every entry of its document and its target; each pair then counts under
-    each policy whose counterpart test it passes, weighted by the number of
-    rows the interest join would make (the target's interest entries, at
-    least one).  The interest entries are pre-counted per transaction, so no
-    row is multiplied.
+    """Rows and total of the period's allocations under each policy.
+
+    FINAL and WITH_REPOSTS come from one folded pass (FINAL is its flagged
+    part), FEES_ONLY from another; neither builds the allocation rows.  Every
+    policy gets a row, with 0 when it has no allocations.
     """
     pay = J.payment_rows(ledger.transactions, period, rules)
-    pairs = J.join_spends(pay, ledger.entries, rules)
-    pairs = pairs.join(
-        ledger.entries.select(
-            "document_id",
-            F.col("txn_id").alias("target_id"),
-            F.col("credit").alias("amount"),
-            F.col("entry_text").alias("counterpart_text"),
-        ),
-        "document_id",
+    both = _fold_both_policies(ledger, pay, rules).select(
+        F.explode(
+            F.when(F.col("final"), F.array(F.lit(Policy.FINAL.value), F.lit(Policy.WITH_REPOSTS.value))).otherwise(
+                F.array(F.lit(Policy.WITH_REPOSTS.value))
+            )
+        ).alias("policy"),
+        "rows",
+        "total",
     )
-    pairs = J.join_target(pairs, ledger.transactions)
-    interest_counts = (
-        P.interest_entries(ledger.entries, rules)
-        .groupBy(F.col("txn_id").alias("target_id"))
-        .agg(F.count(F.lit(1)).alias("n_interest"))
+    fees = fold_allocations(spend_rows_of(pay, ledger, rules), ledger, Policy.FEES_ONLY, rules).select(
+        F.lit(Policy.FEES_ONLY.value).alias("policy"), "rows", "total"
     )
-    pairs = pairs.join(interest_counts, "target_id", "left")
-    proposals = ledger.fee_proposals.select("proposal_id", F.lit(True).alias("has_proposal"))
-    pairs = pairs.join(proposals, "proposal_id", "left")
-
-    weight = F.greatest(F.coalesce(F.col("n_interest"), F.lit(0)), F.lit(1))
-    final = F.coalesce(P.is_final_counterpart(rules, "amount", "counterpart_text"), F.lit(False))
-    reposts = F.coalesce(P.is_repost_counterpart(rules, "amount", "counterpart_text"), F.lit(False))
-    fees = F.col("has_proposal").isNotNull()
-    amount = F.col("amount")
-
-    def rows(test):
-        return F.coalesce(F.sum(F.when(test, weight)), F.lit(0)).cast("bigint")
-
-    def total(test, w):
-        return _sum0(F.when(test, amount * w))
-
-    agg = pairs.agg(
-        rows(final).alias("final_rows"),
-        total(final, weight).alias("final_total"),
-        rows(reposts).alias("with_reposts_rows"),
-        total(reposts, weight).alias("with_reposts_total"),
-        F.coalesce(F.sum(F.when(fees, F.lit(1))), F.lit(0)).cast("bigint").alias("fees_only_rows"),
-        total(fees, F.lit(1)).alias("fees_only_total"),
+    sums = both.unionByName(fees).groupBy("policy").agg(F.sum("rows").alias("rows"), F.sum("total").alias("total"))
+    names = pay.sparkSession.range(1).select(
+        F.explode(F.array(*[F.lit(p.value) for p in (Policy.FINAL, Policy.WITH_REPOSTS, Policy.FEES_ONLY)])).alias(
+            "policy"
+        )
+    )
+    return names.join(sums, "policy", "left").select(
+        "policy",
+        F.coalesce(F.col("rows"), F.lit(0)).cast("bigint").alias("rows"),
+        F.coalesce(F.col("total"), _zero()).cast(MONEY_SUM).alias("total"),
     )
-    return agg.select(
-        F.explode(
-            F.array(
-                *[
-                    F.struct(
-                        F.lit(p.value).alias("policy"),
-                        F.col(f"{p.value}_rows").alias("rows"),
-                        F.col(f"{p.value}_total").alias("total"),
-                    )
-                    for p in (Policy.FINAL, Policy.WITH_REPOSTS, Policy.FEES_ONLY)
-                ]
-            )
-        ).alias("t")
-    ).select("t.policy", "t.rows", "t.total")
 
 
 # Payments and money received ------------------------------------------------------
@@ -191,10 +166,10 @@ def reconciliation(ledger: Ledger, period: Period, rules: LedgerRules = DEFAULT_
     """``reconcile_payments`` with each payment's payer account."""
     pay = J.payment_rows(ledger.transactions, period, rules)
     sums = _entry_sums(pay, ledger.entries, rules)
-    alloc = allocations(ledger, None, Policy.WITH_REPOSTS, rules, payments=pay)
-    alloc_sums = alloc.groupBy("payment_id").agg(
-        F.sum(F.when(is_final_row(rules), F.col("amount"))).alias("allocated"),
-        F.sum(F.when(~is_final_row(rules), F.col("amount"))).alias("reposted"),
+    folded = _fold_both_policies(ledger, pay, rules, payment_id=F.col("payment_id"))
+    alloc_sums = folded.groupBy("payment_id").agg(
+        F.sum(F.when(F.col("final"), F.col("total"))).alias("allocated"),
+        F.sum(F.when(~F.col("final"), F.col("total"))).alias("reposted"),
     )
     df = pay.select("payment_id", "payer_account").join(sums, "payment_id", "left").join(
         alloc_sums, "payment_id", "left"
@@ -264,9 +239,8 @@ def monthly_account_summary(ledger: Ledger, rules: LedgerRules = DEFAULT_RULES)
     grouping key, so no month needs a job of its own.
     """
     pay = J.payment_rows(ledger.transactions, None, rules).filter(F.col("paid_at").isNotNull())
-    df = allocations(ledger, None, Policy.FINAL, rules, payments=pay)
-    df = df.withColumn("month", F.trunc("paid_at", "month"))
-    totals = df.groupBy("month", "fee_account", "interest_account").agg(F.sum("amount").alias("total"))
+    spends = spend_rows_of(pay, ledger, rules, month=F.trunc("paid_at", "month"))
+    totals = fold_allocations(spends, ledger, Policy.FINAL, rules)
     return totals.select(
         "month", "total", resolve_account("fee_account", "interest_account").alias("ledger_account")
     ).distinct()

@@ -27,6 +27,8 @@ from ledgerflow.operators import joins as J
 from ledgerflow.operators import predicates as P
 from ledgerflow.operators import totals as T
 from ledgerflow.operators.allocation import allocations
+from ledgerflow.operators.folding import fold_allocations, spend_rows_of
+from ledgerflow.sources.schemas import MONEY_SUM
 from ledgerflow.sources.tables import Ledger
 
 
@@ -58,14 +60,21 @@ def account_summary(ledger: Ledger, period: Period, rules: LedgerRules = DEFAULT
     """Net amount of the period's bank payments per ledger account.
 
     Summed per (fee account, interest account) pair, then identical
-    (total, ledger_account) rows merged; sorted by account, NULL last.
+    (total, ledger_account) rows merged; sorted by account, NULL last.  The
+    sums are folded per document and charge (``fold_allocations``), so no
+    spend x counterpart rows are built.
     """
-    return T.sort_by_ledger_account(T.pair_summary(allocations(ledger, period, Policy.FINAL, rules)))
+    return _pair_report(ledger, period, Policy.FINAL, rules)
 
 
 def summary_with_reposts(ledger: Ledger, period: Period, rules: LedgerRules = DEFAULT_RULES) -> DataFrame:
     """As ``account_summary``, counting reposted payments."""
-    return T.sort_by_ledger_account(T.pair_summary(allocations(ledger, period, Policy.WITH_REPOSTS, rules)))
+    return _pair_report(ledger, period, Policy.WITH_REPOSTS, rules)
+
+
+def _pair_report(ledger: Ledger, period: Period, policy: Policy, rules: LedgerRules) -> DataFrame:
+    spends = spend_rows_of(J.payment_rows(ledger.transactions, period, rules), ledger, rules)
+    return T.sort_by_ledger_account(T.merged_pair_totals(fold_allocations(spends, ledger, policy, rules)))
 
 
 def account_trace(
@@ -139,8 +148,10 @@ def fee_summary(ledger: Ledger, period: Period, rules: LedgerRules = DEFAULT_RUL
     The account test is a semi join: it only asks whether the payer exists.
     """
     acc = ledger.accounts.select(F.col("account_symbol").alias("payer_account"))
-    df = allocations(ledger, period, Policy.FEES_ONLY, rules).join(acc, "payer_account", "left_semi")
-    return T.sort_by_fee_account(T.grouped_total(df, ["fee_account"]).select("fee_account", "total"))
+    pay = J.payment_rows(ledger.transactions, period, rules).join(acc, "payer_account", "left_semi")
+    folded = fold_allocations(spend_rows_of(pay, ledger, rules), ledger, Policy.FEES_ONLY, rules)
+    totals = folded.groupBy("fee_account").agg(F.sum("total").cast(MONEY_SUM).alias("total"))
+    return T.sort_by_fee_account(totals)
 
 
 def sponsor_statement(
