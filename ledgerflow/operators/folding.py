@@ -7,12 +7,12 @@ their amounts.  An allocation row is a spend x counterpart pair of one document
     rows(group)  = sum over documents of  spends(doc) x counterparts(doc, target)
     total(group) = sum over documents of  spends(doc) x amount(doc, target)
 
-where the spends are counted per document and the counterparts summed per
-(document, target) before the two meet.  The join then pairs one row per
-document with one row per (document, target): no spend x counterpart pairs are
-formed, so a document holding a huge share of the entries costs linear work,
-and both sides are pre-aggregated map-side before any shuffle.  The interest
-and fee joins then run on one row per target instead of one per pair.
+where the spends are counted per document before they meet the counterpart
+entries.  The join pairs each counterpart entry with one row per document (per
+grouping key): no spend x counterpart pairs are formed, so a document holding
+a huge share of the entries costs linear work.  The weighted amounts are then
+summed per target with map-side partial sums, and the target, interest and fee
+joins run on one row per target instead of one per pair.
 """
 
 from __future__ import annotations
@@ -47,20 +47,15 @@ def fold_allocations(
     ckeys = dict(counterpart_keys or {})
     per_doc = spends.groupBy("document_id", *keys).agg(F.count(F.lit(1)).alias("__spends"))
 
-    cp = J.counterpart_rows(ledger.entries, policy, rules).join(
-        per_doc.select("document_id"), "document_id", "left_semi"
-    )
+    cp = J.counterpart_rows(ledger.entries, policy, rules)
     if ckeys:
         cp = cp.withColumns(ckeys)
-    cp = J.join_target(cp, ledger.transactions)
-    per_target = cp.groupBy("document_id", "target_id", "proposal_id", *ckeys).agg(
-        F.sum("amount").alias("__amount"), F.count(F.lit(1)).alias("__rows")
-    )
     weight = F.col("__spends").cast("decimal(20,0)")
-    met = per_target.join(per_doc, "document_id").groupBy(*keys, *ckeys, "target_id", "proposal_id").agg(
-        F.sum(F.col("__amount") * weight).alias("__amount"),
-        F.sum(F.col("__rows") * F.col("__spends")).alias("__rows"),
+    met = cp.join(per_doc, "document_id").groupBy(*keys, *ckeys, "target_id").agg(
+        F.sum(F.col("amount") * weight).alias("__amount"),
+        F.sum("__spends").alias("__rows"),
     )
+    met = J.join_target(met, ledger.transactions)
     if policy.joins_interest:
         met = J.join_interest(met, ledger.entries, rules)
     else:

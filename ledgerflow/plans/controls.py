@@ -116,36 +116,71 @@ def _fold_both_policies(ledger: Ledger, payments: DataFrame, rules: LedgerRules,
 
 
 def policy_control_totals(ledger: Ledger, period: Period, rules: LedgerRules = DEFAULT_RULES) -> DataFrame:
-    """Rows and total of the period's allocations under each policy.
-
-    FINAL and WITH_REPOSTS come from one folded pass (FINAL is its flagged
-    part), FEES_ONLY from another; neither builds the allocation rows.  Every
-    policy gets a row, with 0 when it has no allocations.
+    """Rows and total of the period's allocations under each policy, in one pass.
+
+    Every entry of a spend's document is a FEES_ONLY counterpart; it is also a
+    FINAL or WITH_REPOSTS counterpart when it passes their tests.  Entries meet
+    the spends counted per document (no spend x counterpart rows), are summed
+    per target and flag, and each target then counts once per interest entry
+    (at least once) under FINAL and WITH_REPOSTS, and once under FEES_ONLY when
+    its proposal exists.  Every policy gets a row, with 0 when it has none.
     """
     pay = J.payment_rows(ledger.transactions, period, rules)
-    both = _fold_both_policies(ledger, pay, rules).select(
-        F.explode(
-            F.when(F.col("final"), F.array(F.lit(Policy.FINAL.value), F.lit(Policy.WITH_REPOSTS.value))).otherwise(
-                F.array(F.lit(Policy.WITH_REPOSTS.value))
-            )
-        ).alias("policy"),
-        "rows",
-        "total",
+    per_doc = spend_rows_of(pay, ledger, rules).groupBy("document_id").agg(F.count(F.lit(1)).alias("spends"))
+    flags = {
+        "final": F.coalesce(P.is_final_counterpart(rules, "amount", "counterpart_text"), F.lit(False)),
+        "reposts": F.coalesce(P.is_repost_counterpart(rules, "amount", "counterpart_text"), F.lit(False)),
+    }
+    cp = J.counterpart_rows(ledger.entries, Policy.FEES_ONLY, rules).withColumns(flags)
+    weight = F.col("spends").cast("decimal(20,0)")
+    met = cp.join(per_doc, "document_id").groupBy("target_id", "final", "reposts").agg(
+        F.sum(F.col("amount") * weight).alias("amount"), F.sum("spends").alias("rows")
     )
-    fees = fold_allocations(spend_rows_of(pay, ledger, rules), ledger, Policy.FEES_ONLY, rules).select(
-        F.lit(Policy.FEES_ONLY.value).alias("policy"), "rows", "total"
+    met = J.join_target(met, ledger.transactions)
+    interest_counts = (
+        P.interest_entries(ledger.entries, rules)
+        .groupBy(F.col("txn_id").alias("target_id"))
+        .agg(F.count(F.lit(1)).alias("n_interest"))
     )
-    sums = both.unionByName(fees).groupBy("policy").agg(F.sum("rows").alias("rows"), F.sum("total").alias("total"))
-    names = pay.sparkSession.range(1).select(
-        F.explode(F.array(*[F.lit(p.value) for p in (Policy.FINAL, Policy.WITH_REPOSTS, Policy.FEES_ONLY)])).alias(
-            "policy"
-        )
+    met = met.join(interest_counts, "target_id", "left")
+    proposals = ledger.fee_proposals.select("proposal_id", F.lit(True).alias("has_proposal"))
+    named = F.col("proposal_id").isNotNull()
+    met = met.withColumns({"__key": F.coalesce(F.col("proposal_id"), F.col("target_id")), "__named": named}).join(
+        proposals.select(F.col("proposal_id").alias("__key"), F.lit(True).alias("__named"), "has_proposal"),
+        ["__key", "__named"],
+        "left",
     )
-    return names.join(sums, "policy", "left").select(
-        "policy",
-        F.coalesce(F.col("rows"), F.lit(0)).cast("bigint").alias("rows"),
-        F.coalesce(F.col("total"), _zero()).cast(MONEY_SUM).alias("total"),
+    times = F.greatest(F.coalesce(F.col("n_interest"), F.lit(0)), F.lit(1))
+    fees = F.col("has_proposal").isNotNull()
+
+    def rows(test, w):
+        return F.coalesce(F.sum(F.when(test, F.col("rows") * w)), F.lit(0)).cast("bigint")
+
+    def total(test, w):
+        return _sum0(F.when(test, F.col("amount") * w.cast("decimal(20,0)")))
+
+    agg = met.agg(
+        rows(F.col("final"), times).alias("final_rows"),
+        total(F.col("final"), times).alias("final_total"),
+        rows(F.col("reposts"), times).alias("with_reposts_rows"),
+        total(F.col("reposts"), times).alias("with_reposts_total"),
+        rows(fees, F.lit(1)).alias("fees_only_rows"),
+        total(fees, F.lit(1)).alias("fees_only_total"),
     )
+    return agg.select(
+        F.explode(
+            F.array(
+                *[
+                    F.struct(
+                        F.lit(p.value).alias("policy"),
+                        F.col(f"{p.value}_rows").alias("rows"),
+                        F.col(f"{p.value}_total").alias("total"),
+                    )
+                    for p in (Policy.FINAL, Policy.WITH_REPOSTS, Policy.FEES_ONLY)
+                ]
+            )
+        ).alias("t")
+    ).select("t.policy", "t.rows", "t.total")
 
 
 # Payments and money received ------------------------------------------------------
