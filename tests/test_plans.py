@@ -53,6 +53,27 @@ def test_scans_read_only_used_columns(spark):
     assert "account_name" not in text
 
 
+def test_bloom_filter_prunes_entries_for_one_payer(spark):
+    keys = {
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.optimizer.runtime.bloomFilter.enabled": "true",
+        "spark.sql.optimizer.runtime.bloomFilter.applicationSideScanSizeThreshold": "1KB",
+        "spark.sql.optimizer.runtime.bloomFilter.creationSideThreshold": "1GB",
+    }
+    before = {k: spark.conf.get(k, None) for k in keys}
+    try:
+        for k, v in keys.items():
+            spark.conf.set(k, v)
+        text = plan_text(jobs.account_trace(spark, os.path.join(data_root(), "sf0.001")))
+    finally:
+        for k, v in before.items():
+            if v is None:
+                spark.conf.unset(k)
+            else:
+                spark.conf.set(k, v)
+    assert "might_contain" in text
+
+
 def is_sorted(values):
     key = [(v is None, v) for v in values]
     return key == sorted(key)
