@@ -24,6 +24,7 @@ def new_dir():
 
 
 def test_tsv_round_trip(spark):
+    # made-up summary rows: a Polish label with a tab in it, a negative total, a NULL account
     rows = [(Decimal("540.00"), "700-A"), (Decimal("-0.50"), "Żółć\tkonto"), (Decimal("12.50"), None)]
     df = spark.createDataFrame(rows, M.SUMMARY_SCHEMA)
     path = os.path.join(new_dir(), "out")
@@ -68,6 +69,7 @@ def test_ingest_counts_and_blanks(spark):
 
 
 def test_schema_mismatch_fails(spark):
+    # a made-up fee_proposals table whose key is stored as text
     path = os.path.join(new_dir(), "bad.parquet")
     spark.createDataFrame([("1", "x")], "proposal_id string, account_symbol string").write.parquet(path)
     with pytest.raises(SchemaMismatch):
