@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from ledgerflow.config import DEFAULT_RULES, LedgerRules, Period, Policy
 from ledgerflow.operators import predicates as P
+from ledgerflow.operators.skew import hot_keys, spread_join
 
 
 # Role projections -------------------------------------------------------------
@@ -78,12 +79,15 @@ def main_student_rows(students: DataFrame, rules: LedgerRules = DEFAULT_RULES) -
 # Joins ------------------------------------------------------------------------
 
 
-def join_account(df: DataFrame, accounts: DataFrame) -> DataFrame:
-    """Inner, N:1: the payer's ledger account; payments from unknown accounts drop."""
+def join_account(df: DataFrame, accounts: DataFrame, hot=()) -> DataFrame:
+    """Inner, N:1: the payer's ledger account; payments from unknown accounts drop.
+
+    ``hot`` lists payer accounts to spread over several tasks (see ``hot_payers``).
+    """
     acc = accounts.select(
         F.col("account_symbol").alias("payer_account"), "account_name", "person_id"
     )
-    return df.join(acc, "payer_account", "inner")
+    return spread_join(df, acc, "payer_account", "inner", hot, spread_by=_row_ids(df))
 
 
 def join_person(df: DataFrame, persons: DataFrame) -> DataFrame:
@@ -96,6 +100,39 @@ def join_student(df: DataFrame, students: DataFrame, rules: LedgerRules = DEFAUL
     return df.join(main_student_rows(students, rules), "person_id", "left")
 
 
+def payer_rows(
+    accounts: DataFrame, persons: DataFrame, students: DataFrame, rules: LedgerRules = DEFAULT_RULES
+) -> DataFrame:
+    """The payer side of the detail reports, one row per payer account and main
+    student number of its owner: account, then person (inner), then numbers (left).
+
+    Joining the payer tables to each other first lets a report's rows meet
+    them in one join on the payer account instead of one join per table; the
+    result is the same, as the person and number joins use only account and
+    person columns.
+    """
+    acc = accounts.select(
+        F.col("account_symbol").alias("payer_account"), "account_name", "person_id"
+    )
+    return join_student(join_person(acc, persons), students, rules)
+
+
+def hot_payers(payments: DataFrame) -> list[tuple[object, int]]:
+    """Payer accounts that make more than an average partition's share of ``payments``."""
+    return hot_keys(payments, "payer_account")
+
+
+def join_payer(df: DataFrame, payers: DataFrame, hot=()) -> DataFrame:
+    """Inner: each row with its payer (``payer_rows``), hot payer accounts spread."""
+    return spread_join(df, payers, "payer_account", "inner", hot, spread_by=_row_ids(df))
+
+
+def _row_ids(df: DataFrame) -> list[str] | None:
+    """Id columns that tell a payer's rows apart, to pick each row's part by."""
+    ids = [c for c in ("payment_id", "document_id", "target_id", "interest_account") if c in df.columns]
+    return ids or None
+
+
 def join_spends(payments: DataFrame, entries: DataFrame, rules: LedgerRules = DEFAULT_RULES) -> DataFrame:
     """Inner, 1:N: each payment with its spend entries."""
     return payments.join(spend_rows(entries, rules), "payment_id", "inner")

@@ -11,6 +11,7 @@ from pyspark.sql import types as T
 
 from ledgerflow.config import DEFAULT_RULES, LedgerRules, Period, Policy
 from ledgerflow.functions.expressions import normalize_title
+from ledgerflow.operators import joins as J
 from ledgerflow.operators import totals as TT
 from ledgerflow.operators.allocation import allocations
 from ledgerflow.plans.reports import with_payer
@@ -44,9 +45,9 @@ def ingest_tables(spark: SparkSession, source: str, target: str) -> DataFrame:
     return reduce(DataFrame.unionByName, counts)
 
 
-def detail_rows(alloc: DataFrame, ledger: Ledger, rules: LedgerRules) -> DataFrame:
-    """The payment_detail projection of FINAL allocation rows."""
-    df = with_payer(alloc, ledger, rules)
+def detail_rows(alloc: DataFrame, ledger: Ledger, payments: DataFrame, rules: LedgerRules) -> DataFrame:
+    """The payment_detail projection of FINAL allocation rows of ``payments``."""
+    df = with_payer(alloc, ledger, payments, rules)
     return df.select(
         "paid_at", "person", normalize_title("spend_text", rules).alias("title"), "amount", "ledger_account"
     )
@@ -62,9 +63,10 @@ def close_period(
     partition.  The export goes to ``summary_tsv/<period>/<run>``, a new folder
     per run.  Returns the period's summary rows read from the stored table.
     """
-    alloc = allocations(ledger, period, Policy.FINAL, rules).persist(StorageLevel.MEMORY_AND_DISK)
+    payments = J.payment_rows(ledger.transactions, period, rules)
+    alloc = allocations(ledger, period, Policy.FINAL, rules, payments=payments).persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        write_period(detail_rows(alloc, ledger, rules), f"{target}/payment_detail", period)
+        write_period(detail_rows(alloc, ledger, payments, rules), f"{target}/payment_detail", period)
         write_period(TT.pair_summary(alloc), f"{target}/account_summary", period)
     finally:
         alloc.unpersist()

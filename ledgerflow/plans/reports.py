@@ -32,17 +32,23 @@ from ledgerflow.sources.schemas import MONEY_SUM
 from ledgerflow.sources.tables import Ledger
 
 
-def with_payer(df: DataFrame, ledger: Ledger, rules: LedgerRules = DEFAULT_RULES) -> DataFrame:
-    """Name the payer: account (inner), person (inner), main student numbers (left)."""
-    df = J.join_account(df, ledger.accounts)
-    df = J.join_person(df, ledger.persons)
-    df = J.join_student(df, ledger.students, rules)
+def with_payer(df: DataFrame, ledger: Ledger, payments: DataFrame, rules: LedgerRules = DEFAULT_RULES) -> DataFrame:
+    """Name the payer: account (inner), person (inner), main student numbers (left).
+
+    The payer tables are joined to each other first (``payer_rows``), so the
+    report's rows take part in one shuffle on the payer account.  Payer accounts
+    that make more than an average partition's share of ``payments`` (the
+    payments the rows come from) are spread over several tasks.
+    """
+    payers = J.payer_rows(ledger.accounts, ledger.persons, ledger.students, rules)
+    df = J.join_payer(df, payers, J.hot_payers(payments))
     return df.withColumn("person", person_label("last_name", "first_name", "index_no"))
 
 
 def payment_detail(ledger: Ledger, period: Period, rules: LedgerRules = DEFAULT_RULES) -> DataFrame:
     """Each final allocation with date, person, title, amount and ledger account."""
-    df = with_payer(allocations(ledger, period, Policy.FINAL, rules), ledger, rules)
+    payments = J.payment_rows(ledger.transactions, period, rules)
+    df = with_payer(allocations(ledger, period, Policy.FINAL, rules, payments=payments), ledger, payments, rules)
     df = df.select(
         "paid_at",
         "person",
@@ -87,7 +93,7 @@ def account_trace(
     """
     payments = P.for_account(J.payment_rows(ledger.transactions, period, rules), account)
     df = allocations(ledger, None, Policy.TRACE, rules, payments=payments)
-    df = J.join_account(df, ledger.accounts)
+    df = J.join_account(df, ledger.accounts, J.hot_payers(payments))
     df = df.select(
         "paid_at",
         "payer_account",
@@ -105,19 +111,18 @@ def account_trace(
     return T.sort_by_payer_account(df)
 
 
-def _known_payer(df: DataFrame, ledger: Ledger) -> DataFrame:
-    return J.join_account(df, ledger.accounts)
-
-
 def fee_detail_distinct(ledger: Ledger, period: Period, rules: LedgerRules = DEFAULT_RULES) -> DataFrame:
     """Fee allocations of known payers, identical rows merged, by date."""
-    df = _known_payer(allocations(ledger, period, Policy.FEES_ONLY, rules), ledger)
+    payments = J.payment_rows(ledger.transactions, period, rules)
+    df = allocations(ledger, period, Policy.FEES_ONLY, rules, payments=payments)
+    df = J.join_account(df, ledger.accounts, J.hot_payers(payments))
     cols = ["paid_at", "account_name", "spend_text", "amount", "fee_account"]
     return T.sort_by_date(T.group_dedup(df, cols), ties=cols[1:])
 
 
-def _wide_detail(df: DataFrame, ledger: Ledger, rules: LedgerRules) -> DataFrame:
-    df = with_payer(df, ledger, rules)
+def _wide_detail(ledger: Ledger, period: Period, policy: Policy, rules: LedgerRules) -> DataFrame:
+    payments = J.payment_rows(ledger.transactions, period, rules)
+    df = with_payer(allocations(ledger, period, policy, rules, payments=payments), ledger, payments, rules)
     df = df.select(
         "paid_at",
         "account_name",
@@ -134,12 +139,12 @@ def _wide_detail(df: DataFrame, ledger: Ledger, rules: LedgerRules) -> DataFrame
 
 def detail_with_reposts(ledger: Ledger, period: Period, rules: LedgerRules = DEFAULT_RULES) -> DataFrame:
     """Wide detail over WITH_REPOSTS allocations, with payment and target ids."""
-    return _wide_detail(allocations(ledger, period, Policy.WITH_REPOSTS, rules), ledger, rules)
+    return _wide_detail(ledger, period, Policy.WITH_REPOSTS, rules)
 
 
 def detail_extended(ledger: Ledger, period: Period, rules: LedgerRules = DEFAULT_RULES) -> DataFrame:
     """The rows of ``payment_detail`` with the wide columns."""
-    return _wide_detail(allocations(ledger, period, Policy.FINAL, rules), ledger, rules)
+    return _wide_detail(ledger, period, Policy.FINAL, rules)
 
 
 def fee_summary(ledger: Ledger, period: Period, rules: LedgerRules = DEFAULT_RULES) -> DataFrame:
