@@ -17,7 +17,7 @@ from __future__ import annotations
 import math
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -45,13 +45,20 @@ def hot_keys(df: DataFrame, key: str, parts: int | None = None) -> list[tuple[ob
     match in a join and are left out.
     """
     parts = parts or shuffle_parts(df.sparkSession)
-    keyed = df.select(key).where(F.col(key).isNotNull())
-    total = keyed.count()
-    if total == 0 or parts <= 1:
+    if parts <= 1:
+        return []
+    # One job: the row count is observed on the way into the aggregate, and
+    # since at most ``parts`` keys can pass the test, the ``parts`` largest
+    # keys hold them all.  The count only sets the threshold, so a map task
+    # that is run twice can move it a little without changing any result.
+    seen = Observation("key_rows")
+    keyed = df.select(key).where(F.col(key).isNotNull()).observe(seen, F.count(F.lit(1)).alias("rows"))
+    top = keyed.groupBy(key).count().orderBy(F.desc("count")).limit(parts).collect()
+    total = seen.get["rows"] if top else 0
+    if total == 0:
         return []
     share = total / parts
-    heavy = keyed.groupBy(key).count().where(F.col("count") > F.lit(share)).collect()
-    return [(r[key], min(parts, math.ceil(r["count"] / share))) for r in heavy]
+    return [(r[key], min(parts, math.ceil(r["count"] / share))) for r in top if r["count"] > share]
 
 
 def spread_join(
