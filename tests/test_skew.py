@@ -7,11 +7,15 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
+from ledgerflow import jobs
+from ledgerflow.config import AUGUST, FIRST_HALF_OF_OCTOBER, SEPTEMBER, SPONSOR_ACCOUNT
 from ledgerflow.operators import joins as J
 from ledgerflow.operators.skew import hot_keys, spread_join
+from ledgerflow.plans.statements import job_sql
 from ledgerflow.sources.tables import load_ledger
 
 from .conftest import data_root
+from .rows import assert_same_bag, duck
 
 
 def bag(df):
@@ -98,3 +102,31 @@ def test_payer_join_with_forced_hot_payer(spark):
     # The payer side equals joining account, person and numbers one after another.
     chained = J.join_student(J.join_person(J.join_account(payments, ledger.accounts), ledger.persons), ledger.students)
     assert bag(plain.select(cols)) == bag(chained.select(cols))
+
+
+@pytest.mark.parametrize(
+    "job,period,params",
+    [
+        ("payment_detail", FIRST_HALF_OF_OCTOBER, {}),
+        ("payment_payers", FIRST_HALF_OF_OCTOBER, {}),
+        ("detail_with_reposts", AUGUST, {}),
+        ("fee_detail_distinct", SEPTEMBER, {}),
+        ("account_trace", AUGUST, {"account": SPONSOR_ACCOUNT}),
+    ],
+)
+def test_reports_with_hot_payers_match_sql(spark, job, period, params):
+    # With many shuffle partitions the sponsor's share of payments is above
+    # one partition's, so these reports take the spread join.
+    source = os.path.join(data_root(), "sf0.001")
+    ledger = load_ledger(spark, source)
+    saved = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", "64")
+    try:
+        payments = J.payment_rows(ledger.transactions, period)
+        if "account" in params:
+            payments = payments.where(F.col("payer_account") == params["account"])
+        assert J.hot_payers(payments)
+        got = getattr(jobs, job)(spark, source).collect()
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", saved)
+    assert_same_bag(got, duck(source, job_sql(job, period, **params)), job)
