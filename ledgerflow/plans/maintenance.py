@@ -71,16 +71,19 @@ def close_period(
     finally:
         alloc.unpersist()
     stored = read_period(spark, f"{target}/account_summary", period)
-    export_tsv(stored.coalesce(1), f"{target}/summary_tsv/{period_key(period)}/{run or 'export'}")
-    return TT.sort_by_ledger_account(stored.select("total", "ledger_account"))
+    summary = TT.sort_by_ledger_account(stored.select("total", "ledger_account"))
+    export_tsv(summary, f"{target}/summary_tsv/{period_key(period)}/{run or 'export'}")
+    return summary
 
 
 def export_summary_tsv(spark: SparkSession, summary: DataFrame, target: str) -> DataFrame:
-    """Export an account summary as one TSV file in the new folder ``target``; read it back.
+    """Export an account summary as TSV into the new folder ``target``; read it back.
 
-    A summary has at most one row per (fee account, interest account) pair,
-    and the product and interest accounts are a fixed chart of accounts, so
-    the rows fit one task and make one file with one header line, in order.
+    The rows are written in ledger account order, one file per partition of
+    the sorted summary, each with its header line.  Adaptive execution merges
+    the small partitions a sort leaves behind, so a summary of a few hundred
+    accounts makes one file, while a larger one is written by several tasks
+    instead of passing through one.
     """
-    export_tsv(summary.coalesce(1), target)
+    export_tsv(TT.sort_by_ledger_account(summary), target)
     return read_tsv(spark, target, SUMMARY_SCHEMA)

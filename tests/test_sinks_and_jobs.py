@@ -39,6 +39,21 @@ def test_tsv_round_trip(spark):
     assert "12.50\t" in lines
 
 
+def test_tsv_round_trip_over_several_files(spark):
+    # made-up summary rows spread over three partitions, so three files with a header each
+    rows = [(Decimal(f"{i}.25"), f"703-{i:02d}") for i in range(30)] + [(Decimal("-3.00"), None)]
+    df = spark.createDataFrame(rows, M.SUMMARY_SCHEMA).repartition(3)
+    path = os.path.join(new_dir(), "out")
+    export_tsv(df, path)
+    parts = glob.glob(os.path.join(path, "part-*"))
+    assert len(parts) == 3
+    for part in parts:
+        with open(part, encoding="utf-8") as fh:
+            assert fh.readline().rstrip("\n") == "total\tledger_account"
+    back = read_tsv(spark, path, M.SUMMARY_SCHEMA).collect()
+    assert sorted(map(tuple, back), key=str) == sorted(rows, key=str)
+
+
 def test_export_never_replaces(spark):
     df = spark.createDataFrame([(Decimal("1.00"), "x")], M.SUMMARY_SCHEMA)
     path = os.path.join(new_dir(), "out")
