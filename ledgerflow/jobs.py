@@ -302,6 +302,12 @@ def bank_receipts_by_day(spark, source, start=None, end=None, rules: LedgerRules
     return C.bank_receipts_by_day(led, _period(FIRST_HALF_OF_OCTOBER, start, end), rules)
 
 
+def duplicate_payments(spark, source, start=None, end=None, rules: LedgerRules = DEFAULT_RULES):
+    """Bank payments repeating another of the same payer, day and amount."""
+    led = load_ledger(spark, source, ["transactions", "entries"])
+    return C.duplicate_payments(led, _period(FIRST_HALF_OF_OCTOBER, start, end), rules)
+
+
 def monthly_account_summary(spark, source, rules: LedgerRules = DEFAULT_RULES):
     """The account summary of every calendar month of the ledger."""
     return C.monthly_account_summary(load_ledger(spark, source, TRACE_TABLES), rules)

@@ -20,6 +20,7 @@ from ledgerflow.operators import totals as T
 from ledgerflow.operators.allocation import allocations, is_final_row, net_cancellations as _net
 from ledgerflow.operators.chains import follow_reposts
 from ledgerflow.operators.folding import fold_allocations, spend_rows_of
+from ledgerflow.operators.skew import hot_keys, spread_join
 from ledgerflow.sources.schemas import MONEY_SUM
 from ledgerflow.sources.tables import Ledger
 
@@ -380,3 +381,33 @@ def fee_account_month_totals(ledger: Ledger, rules: LedgerRules = DEFAULT_RULES)
     return alloc.groupBy(F.trunc("paid_at", "month").alias("month"), "fee_account").agg(
         F.count(F.lit(1)).alias("rows"), F.sum("amount").alias("total")
     )
+
+
+def duplicate_payments(ledger: Ledger, period: Period, rules: LedgerRules = DEFAULT_RULES) -> DataFrame:
+    """Bank payments of the period that repeat another: same payer account, same
+    day, same amount received.
+
+    One row per such payment with ``copies``, the number of payments in its
+    group, so the finance office can check for double payments before a refund.
+    Payments without a payer account or without money received are left out.
+    Copies are counted by a map-side combined aggregate and only the repeating
+    groups join back to their payments; a sponsor paying many equal fees on one
+    day makes one large group, which the join spreads over several tasks.
+    """
+    pay = J.payment_rows(ledger.transactions, period, rules).where(F.col("payer_account").isNotNull())
+    receipts = ledger.entries.filter(is_receipt(rules)).select(F.col("txn_id").alias("payment_id"), "credit")
+    received = (
+        pay.select("payment_id", "paid_at", "payer_account")
+        .join(receipts, "payment_id")
+        .groupBy("payment_id", "paid_at", "payer_account")
+        .agg(F.sum("credit").cast(MONEY_SUM).alias("received"))
+        .where(F.col("received") != 0)
+    )
+    keyed = received.withColumn(
+        "dup_key", F.struct("payer_account", F.to_date("paid_at").alias("day"), "received")
+    )
+    groups = keyed.groupBy("dup_key").agg(F.count(F.lit(1)).alias("copies")).where(F.col("copies") > 1)
+    out = spread_join(keyed, groups, "dup_key", "inner", hot_keys(keyed, "dup_key"), spread_by=["payment_id"])
+    return out.select(
+        "payer_account", F.col("dup_key.day").alias("day"), "received", "payment_id", "paid_at", "copies"
+    )

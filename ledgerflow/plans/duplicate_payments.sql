@@ -1,0 +1,15 @@
+-- Bank payments of the period repeating another: same payer account, day and amount received.
+, received AS (
+    SELECT p.payment_id, p.paid_at, p.payer_account, CAST(p.paid_at AS DATE) AS day,
+           CAST(SUM(e.credit) AS DECIMAL(28,2)) AS received
+    FROM pay p JOIN je e ON e.txn_id = p.payment_id
+    WHERE p.payer_account IS NOT NULL
+      AND e.credit > 0 AND NOT COALESCE(starts_with(e.entry_text, 'Anulowanie'), false)
+    GROUP BY p.payment_id, p.paid_at, p.payer_account
+    HAVING SUM(e.credit) <> 0
+), groups AS (
+    SELECT payer_account, day, received, COUNT(*) AS copies
+    FROM received GROUP BY payer_account, day, received HAVING COUNT(*) > 1
+)
+SELECT r.payer_account, r.day, r.received, r.payment_id, r.paid_at, g.copies
+FROM received r JOIN groups g USING (payer_account, day, received)

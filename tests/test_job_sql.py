@@ -63,6 +63,7 @@ CASES = [
     ("payer_statement", "payer_statement", OCT, {}),
     ("open_payments", "open_payments", OCT, {}),
     ("bank_receipts_by_day", "bank_receipts_by_day", OCT, {}),
+    ("duplicate_payments", "duplicate_payments", OCT, {}),
     ("monthly_account_summary", "monthly_account_summary", OCT, {}),
     ("audit_ledger", "audit_ledger", OCT, {}),
     ("repost_chain_follow", "repost_chain_follow", OCT, {}),
