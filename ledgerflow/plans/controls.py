@@ -407,7 +407,12 @@ def duplicate_payments(ledger: Ledger, period: Period, rules: LedgerRules = DEFA
         "dup_key", F.struct("payer_account", F.to_date("paid_at").alias("day"), "received")
     )
     groups = keyed.groupBy("dup_key").agg(F.count(F.lit(1)).alias("copies")).where(F.col("copies") > 1)
-    out = spread_join(keyed, groups, "dup_key", "inner", hot_keys(keyed, "dup_key"), spread_by=["payment_id"])
+    # A group has no more rows than its payer has payments, so groups are
+    # counted (a second pass over the receipts) only when some payer is hot in
+    # the period's payments.  Payments without receipts make this test looser;
+    # what it misses is left to adaptive execution's skew-join splitting.
+    hot = hot_keys(keyed, "dup_key") if J.hot_payers(pay) else []
+    out = spread_join(keyed, groups, "dup_key", "inner", hot, spread_by=["payment_id"])
     return out.select(
         "payer_account", F.col("dup_key.day").alias("day"), "received", "payment_id", "paid_at", "copies"
     )
