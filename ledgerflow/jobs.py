@@ -308,6 +308,11 @@ def duplicate_payments(spark, source, start=None, end=None, rules: LedgerRules =
     return C.duplicate_payments(led, _period(FIRST_HALF_OF_OCTOBER, start, end), rules)
 
 
+def student_year_settlements(spark, source, rules: LedgerRules = DEFAULT_RULES):
+    """Per charge account, academic year and ledger account: own and others' settlements."""
+    return C.student_year_settlements(load_ledger(spark, source, TRACE_TABLES), rules)
+
+
 def monthly_account_summary(spark, source, rules: LedgerRules = DEFAULT_RULES):
     """The account summary of every calendar month of the ledger."""
     return C.monthly_account_summary(load_ledger(spark, source, TRACE_TABLES), rules)

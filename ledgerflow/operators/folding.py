@@ -32,6 +32,7 @@ def fold_allocations(
     policy: Policy,
     rules: LedgerRules = DEFAULT_RULES,
     counterpart_keys: dict[str, Column] | None = None,
+    target_columns: dict[str, str] | None = None,
 ) -> DataFrame:
     """``rows`` and ``total`` of the allocations per group, from spend rows.
 
@@ -39,7 +40,8 @@ def fold_allocations(
     ``document_id`` and any grouping keys taken from the payment or the spend
     (a month, a payment id, a title).  ``counterpart_keys`` adds grouping keys
     computed on the counterpart entry (columns ``amount``, ``counterpart_text``).
-    The result has the keys, ``fee_account``, ``interest_account``, ``rows`` and
+    ``target_columns`` maps more grouping keys to columns of the transaction
+    that was paid (such as its ``account_symbol``).  The result has the keys, ``fee_account``, ``interest_account``, ``rows`` and
     ``total`` (``decimal(28,2)``).
     """
     policy = Policy(policy)
@@ -55,7 +57,14 @@ def fold_allocations(
         F.sum(F.col("amount") * weight).alias("__amount"),
         F.sum("__spends").alias("__rows"),
     )
-    met = J.join_target(met, ledger.transactions)
+    tcols = dict(target_columns or {})
+    if tcols:
+        targets = ledger.transactions.select(
+            F.col("txn_id").alias("target_id"), "proposal_id", *[F.col(c).alias(n) for n, c in tcols.items()]
+        )
+        met = met.join(targets, "target_id", "inner")
+    else:
+        met = J.join_target(met, ledger.transactions)
     if policy.joins_interest:
         met = J.join_interest(met, ledger.entries, rules)
     else:
@@ -64,7 +73,7 @@ def fold_allocations(
         met = J.join_fee_required(met, ledger.fee_proposals)
     else:
         met = J.join_fee_optional(met, ledger.fee_proposals)
-    return met.groupBy(*keys, *ckeys, "fee_account", "interest_account").agg(
+    return met.groupBy(*keys, *ckeys, *tcols, "fee_account", "interest_account").agg(
         F.sum("__rows").cast("bigint").alias("rows"),
         F.sum("__amount").cast(MONEY_SUM).alias("total"),
     )

@@ -282,6 +282,39 @@ def monthly_account_summary(ledger: Ledger, rules: LedgerRules = DEFAULT_RULES)
     ).distinct()
 
 
+def academic_year(ts: str) -> Column:
+    """The academic year (October to September) of a timestamp, as ``2023/24``."""
+    start = F.year(F.add_months(F.col(ts), -9))
+    return F.concat(start.cast("string"), F.lit("/"), F.lpad(((start + 1) % 100).cast("string"), 2, "0"))
+
+
+def student_year_settlements(ledger: Ledger, rules: LedgerRules = DEFAULT_RULES) -> DataFrame:
+    """Per account of the charges paid, academic year of payment and ledger account:
+    what the account's own bank payments settled, what other payers (a sponsor,
+    a parent) settled, and the number of final allocation rows.
+
+    The account is the charge's own (the student's); the year is that of the
+    bank payment.  All bank payments with a date are traced once and folded
+    (``fold_allocations``), grouped by payer and charge account, so no
+    spend x counterpart rows are built; the split into own and others' money
+    is a second small aggregate.
+    """
+    pay = J.payment_rows(ledger.transactions, None, rules).filter(F.col("paid_at").isNotNull())
+    spends = spend_rows_of(
+        pay, ledger, rules, payer_account=F.col("payer_account"), academic_year=academic_year("paid_at")
+    )
+    folded = fold_allocations(
+        spends, ledger, Policy.FINAL, rules, target_columns={"student_account": "account_symbol"}
+    )
+    own = F.coalesce(F.col("payer_account") == F.col("student_account"), F.lit(False))
+    df = folded.withColumn("ledger_account", resolve_account("fee_account", "interest_account"))
+    return df.groupBy("student_account", "academic_year", "ledger_account").agg(
+        _sum0(F.when(own, F.col("total"))).alias("own_paid"),
+        _sum0(F.when(~own, F.col("total"))).alias("paid_by_others"),
+        F.sum("rows").cast("bigint").alias("allocations"),
+    )
+
+
 # Audit -------------------------------------------------------------------------------
 
 

@@ -65,6 +65,7 @@ CASES = [
     ("bank_receipts_by_day", "bank_receipts_by_day", OCT, {}),
     ("duplicate_payments", "duplicate_payments", OCT, {}),
     ("monthly_account_summary", "monthly_account_summary", OCT, {}),
+    ("student_year_settlements", "student_year_settlements", OCT, {}),
     ("audit_ledger", "audit_ledger", OCT, {}),
     ("repost_chain_follow", "repost_chain_follow", OCT, {}),
     ("ledger_ingest", "ledger_ingest", OCT, {}),

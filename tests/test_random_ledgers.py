@@ -77,8 +77,9 @@ PERIOD_JOBS = [
     "reconcile_payments",
     "policy_control_totals",
     "repost_chain_follow",
+    "duplicate_payments",
 ]
-WHOLE_JOBS = ["audit_ledger", "target_interest_accounts"]
+WHOLE_JOBS = ["audit_ledger", "target_interest_accounts", "student_year_settlements"]
 
 
 @pytest.mark.parametrize("seed", range(6))
