@@ -28,6 +28,7 @@ from ledgerflow.operators import predicates as P
 from ledgerflow.operators import totals as T
 from ledgerflow.operators.allocation import allocations
 from ledgerflow.operators.folding import fold_allocations, spend_rows_of
+from ledgerflow.operators.skew import shuffle_parts
 from ledgerflow.sources.schemas import MONEY_SUM
 from ledgerflow.sources.tables import Ledger
 
@@ -93,7 +94,8 @@ def account_trace(
     """
     payments = P.for_account(J.payment_rows(ledger.transactions, period, rules), account)
     df = allocations(ledger, None, Policy.TRACE, rules, payments=payments)
-    df = J.join_account(df, ledger.accounts, J.hot_payers(payments))
+    # Every row has the one payer account: spread it over all shuffle partitions.
+    df = J.join_account(df, ledger.accounts, [(account, shuffle_parts(ledger.transactions.sparkSession))])
     df = df.select(
         "paid_at",
         "payer_account",
