@@ -28,7 +28,7 @@ from ledgerflow.operators import predicates as P
 from ledgerflow.operators import totals as T
 from ledgerflow.operators.allocation import allocations
 from ledgerflow.operators.folding import fold_allocations, spend_rows_of
-from ledgerflow.operators.skew import shuffle_parts
+from ledgerflow.operators.skew import shuffle_parts, spread_join
 from ledgerflow.sources.schemas import MONEY_SUM
 from ledgerflow.sources.tables import Ledger
 
@@ -152,10 +152,13 @@ def detail_extended(ledger: Ledger, period: Period, rules: LedgerRules = DEFAULT
 def fee_summary(ledger: Ledger, period: Period, rules: LedgerRules = DEFAULT_RULES) -> DataFrame:
     """Net amount per fee account, fees only, payers with a known account.
 
-    The account test is a semi join: it only asks whether the payer exists.
+    The account test only asks whether the payer exists.  It is an inner join
+    with the distinct account symbols, which keeps the same payments as a semi
+    join and lets a hot payer account spread over several tasks.
     """
-    acc = ledger.accounts.select(F.col("account_symbol").alias("payer_account"))
-    pay = J.payment_rows(ledger.transactions, period, rules).join(acc, "payer_account", "left_semi")
+    acc = ledger.accounts.select(F.col("account_symbol").alias("payer_account")).distinct()
+    pay = J.payment_rows(ledger.transactions, period, rules)
+    pay = spread_join(pay, acc, "payer_account", "inner", J.hot_payers(pay), spread_by=["payment_id"])
     folded = fold_allocations(spend_rows_of(pay, ledger, rules), ledger, Policy.FEES_ONLY, rules)
     totals = folded.groupBy("fee_account").agg(F.sum("total").cast(MONEY_SUM).alias("total"))
     return T.sort_by_fee_account(totals)

@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from ledgerflow import jobs
-from ledgerflow.config import AUGUST, FIRST_HALF_OF_OCTOBER, SEPTEMBER, SPONSOR_ACCOUNT
+from ledgerflow.config import AUGUST, AUGUST_TO_SEPTEMBER, FIRST_HALF_OF_OCTOBER, SEPTEMBER, SPONSOR_ACCOUNT
 from ledgerflow.operators import joins as J
 from ledgerflow.operators.skew import hot_keys, spread_join
 from ledgerflow.plans.statements import job_sql
@@ -111,6 +111,7 @@ def test_payer_join_with_forced_hot_payer(spark):
         ("payment_payers", FIRST_HALF_OF_OCTOBER, {}),
         ("detail_with_reposts", AUGUST, {}),
         ("fee_detail_distinct", SEPTEMBER, {}),
+        ("fee_summary", AUGUST_TO_SEPTEMBER, {}),
         ("account_trace", AUGUST, {"account": SPONSOR_ACCOUNT}),
     ],
 )
