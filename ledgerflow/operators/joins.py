@@ -84,10 +84,7 @@ def join_account(df: DataFrame, accounts: DataFrame, hot=()) -> DataFrame:
 
     ``hot`` lists payer accounts to spread over several tasks (see ``hot_payers``).
     """
-    acc = accounts.select(
-        F.col("account_symbol").alias("payer_account"), "account_name", "person_id"
-    )
-    return spread_join(df, acc, "payer_account", "inner", hot, spread_by=_row_ids(df))
+    return spread_join(df, _payer_accounts(accounts), "payer_account", "inner", hot, spread_by=_row_ids(df))
 
 
 def join_person(df: DataFrame, persons: DataFrame) -> DataFrame:
@@ -111,10 +108,7 @@ def payer_rows(
     result is the same, as the person and number joins use only account and
     person columns.
     """
-    acc = accounts.select(
-        F.col("account_symbol").alias("payer_account"), "account_name", "person_id"
-    )
-    return join_student(join_person(acc, persons), students, rules)
+    return join_student(join_person(_payer_accounts(accounts), persons), students, rules)
 
 
 def hot_payers(payments: DataFrame) -> list[tuple[object, int]]:
@@ -127,6 +121,10 @@ def join_payer(df: DataFrame, payers: DataFrame, hot=()) -> DataFrame:
     return spread_join(df, payers, "payer_account", "inner", hot, spread_by=_row_ids(df))
 
 
+def _payer_accounts(accounts: DataFrame) -> DataFrame:
+    return accounts.select(F.col("account_symbol").alias("payer_account"), "account_name", "person_id")
+
+
 def _row_ids(df: DataFrame) -> list[str] | None:
     """Id columns that tell a payer's rows apart, to pick each row's part by."""
     ids = [c for c in ("payment_id", "document_id", "target_id", "interest_account") if c in df.columns]
