@@ -26,11 +26,18 @@ _SPREAD_PARTS = "__spread_parts"
 
 
 def shuffle_parts(spark: SparkSession) -> int:
-    """The session's number of shuffle partitions."""
-    try:
-        return max(1, int(spark.conf.get("spark.sql.shuffle.partitions")))
-    except (TypeError, ValueError):
-        return 200
+    """The number of partitions a shuffle starts with in this session.
+
+    With adaptive execution that is ``initialPartitionNum`` when it is set
+    (small partitions are merged later), else ``spark.sql.shuffle.partitions``.
+    """
+    conf = spark.conf
+    adaptive = conf.get("spark.sql.adaptive.enabled", "true") == "true"
+    initial = conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None) if adaptive else None
+    for value in (initial, conf.get("spark.sql.shuffle.partitions", None)):
+        if value and str(value).isdigit():
+            return max(1, int(value))
+    return 200
 
 
 def hot_keys(df: DataFrame, key: str, parts: int | None = None) -> list[tuple[object, int]]:

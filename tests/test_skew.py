@@ -131,3 +131,32 @@ def test_reports_with_hot_payers_match_sql(spark, job, period, params):
     finally:
         spark.conf.set("spark.sql.shuffle.partitions", saved)
     assert_same_bag(got, duck(source, job_sql(job, period, **params)), job)
+
+
+def test_shuffle_parts_follows_the_session(spark):
+    from ledgerflow.operators.skew import shuffle_parts
+
+    saved = spark.conf.get("spark.sql.shuffle.partitions")
+    try:
+        spark.conf.set("spark.sql.shuffle.partitions", "24")
+        assert shuffle_parts(spark) == 24
+        spark.conf.set("spark.sql.adaptive.coalescePartitions.initialPartitionNum", "40")
+        assert shuffle_parts(spark) == 40
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.initialPartitionNum")
+        spark.conf.set("spark.sql.shuffle.partitions", saved)
+
+
+def test_report_rows_take_one_shuffle_on_the_payer(spark):
+    source = os.path.join(data_root(), "sf0.001")
+    saved = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", "64")
+    try:
+        plan = jobs.payment_detail(spark, source)._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", saved)
+    lines = plan.splitlines()
+    # The report rows and the payer rows are shuffled once each, by account and spread number.
+    assert sum("hashpartitioning(payer_account" in line and "__spread" in line for line in lines) == 2
+    assert not any("hashpartitioning(person_id" in line and "__spread" in line for line in lines)
+    assert any("Generate explode(sequence(0" in line for line in lines)
