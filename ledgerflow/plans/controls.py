@@ -386,17 +386,26 @@ def charge_settlements(ledger: Ledger, rules: LedgerRules = DEFAULT_RULES) -> Da
     """Per charge over the whole ledger: the payments that settled it and the net.
 
     A charge with ``payments > 1`` and a net above what one settlement pays was
-    settled twice.  Summed per (charge, payment) first and then per charge, both
+    settled twice.  The allocations are folded (``fold_allocations``) per
+    payment, sign of the settled amount and charge, so no spend x counterpart
+    rows are built; then summed per (charge, payment) and per charge, both
     map-side, so no distinct count crosses a shuffle.
     """
     pay = J.payment_rows(ledger.transactions, None, rules)
-    alloc = allocations(ledger, None, Policy.FINAL, rules, payments=pay)
-    amount = F.col("amount")
-    per_payment = alloc.groupBy("target_id", "payment_id").agg(
-        F.sum(F.when(amount > 0, amount)).alias("settled"),
-        F.sum(F.when(amount < 0, amount)).alias("cancelled"),
-        F.sum(amount).alias("net"),
-        F.count(F.lit(1)).alias("rows"),
+    folded = fold_allocations(
+        spend_rows_of(pay, ledger, rules, payment_id=F.col("payment_id")),
+        ledger,
+        Policy.FINAL,
+        rules,
+        counterpart_keys={"positive": F.col("amount") > 0},
+        target_columns={"charge_id": "txn_id"},
+    )
+    total = F.col("total")
+    per_payment = folded.groupBy(F.col("charge_id").alias("target_id"), "payment_id").agg(
+        F.sum(F.when(F.col("positive"), total)).alias("settled"),
+        F.sum(F.when(~F.col("positive"), total)).alias("cancelled"),
+        F.sum(total).alias("net"),
+        F.sum("rows").alias("rows"),
     )
     return per_payment.groupBy("target_id").agg(
         F.count(F.lit(1)).alias("payments"),
@@ -408,11 +417,13 @@ def charge_settlements(ledger: Ledger, rules: LedgerRules = DEFAULT_RULES) -> Da
 
 
 def fee_account_month_totals(ledger: Ledger, rules: LedgerRules = DEFAULT_RULES) -> DataFrame:
-    """Net amount of final allocations per fee account and calendar month of payment."""
+    """Rows and net amount of final allocations per fee account and calendar month
+    of payment, folded (``fold_allocations``) with the month as a key."""
     pay = J.payment_rows(ledger.transactions, None, rules).filter(F.col("paid_at").isNotNull())
-    alloc = allocations(ledger, None, Policy.FINAL, rules, payments=pay)
-    return alloc.groupBy(F.trunc("paid_at", "month").alias("month"), "fee_account").agg(
-        F.count(F.lit(1)).alias("rows"), F.sum("amount").alias("total")
+    spends = spend_rows_of(pay, ledger, rules, month=F.trunc("paid_at", "month"))
+    folded = fold_allocations(spends, ledger, Policy.FINAL, rules)
+    return folded.groupBy("month", "fee_account").agg(
+        F.sum("rows").cast("bigint").alias("rows"), F.sum("total").cast(MONEY_SUM).alias("total")
     )
 
 

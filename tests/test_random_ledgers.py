@@ -79,7 +79,8 @@ PERIOD_JOBS = [
     "repost_chain_follow",
     "duplicate_payments",
 ]
-WHOLE_JOBS = ["audit_ledger", "target_interest_accounts", "student_year_settlements"]
+WHOLE_JOBS = ["audit_ledger", "target_interest_accounts", "student_year_settlements", "charge_settlements",
+              "fee_account_month_totals"]
 
 
 @pytest.mark.parametrize("seed", range(6))
