@@ -17,7 +17,7 @@ from ledgerflow.functions.expressions import has_prefix, normalize_title, resolv
 from ledgerflow.operators import joins as J
 from ledgerflow.operators import predicates as P
 from ledgerflow.operators import totals as T
-from ledgerflow.operators.allocation import allocations, is_final_row, net_cancellations as _net
+from ledgerflow.operators.allocation import allocations, is_final_row
 from ledgerflow.operators.chains import follow_reposts
 from ledgerflow.operators.folding import fold_allocations, spend_rows_of
 from ledgerflow.operators.skew import hot_keys, spread_join
@@ -41,10 +41,34 @@ def is_receipt(rules: LedgerRules = DEFAULT_RULES) -> Column:
 # Over the allocation relation ---------------------------------------------------
 
 
+def _payment_charge_totals(ledger: Ledger, pay: DataFrame, rules: LedgerRules) -> DataFrame:
+    """Final allocations of ``pay`` folded per payment, charge and sign of the amount:
+    ``payment_id, target_id, positive, fee_account, interest_account, rows, total``."""
+    folded = fold_allocations(
+        spend_rows_of(pay, ledger, rules, payment_id=F.col("payment_id")),
+        ledger,
+        Policy.FINAL,
+        rules,
+        counterpart_keys={"positive": F.col("amount") > 0},
+        target_columns={"charge_id": "txn_id"},
+    )
+    return folded.withColumnRenamed("charge_id", "target_id")
+
+
 def net_cancellations(ledger: Ledger, period: Period, rules: LedgerRules = DEFAULT_RULES) -> DataFrame:
-    """Per (payment, charge): settled, cancelled, net and the number of rows."""
-    return _net(allocations(ledger, period, Policy.FINAL, rules)).select(
-        "payment_id", "target_id", "settled", "cancelled", "net", "rows"
+    """Per (payment, charge): settled, cancelled, net and the number of rows.
+
+    The allocation rows are folded per payment, charge and sign of the amount
+    (``fold_allocations``), which gives the same sums as netting the rows
+    (``operators.allocation.net_cancellations``) without building them.
+    """
+    folded = _payment_charge_totals(ledger, J.payment_rows(ledger.transactions, period, rules), rules)
+    total = F.col("total")
+    return folded.groupBy("payment_id", "target_id").agg(
+        _sum0(F.when(F.col("positive"), total)).alias("settled"),
+        _sum0(F.when(~F.col("positive"), total)).alias("cancelled"),
+        _sum0(total).alias("net"),
+        F.sum("rows").cast("bigint").alias("rows"),
     )
 
 
@@ -342,11 +366,13 @@ def audit_ledger(ledger: Ledger, rules: LedgerRules = DEFAULT_RULES) -> DataFram
         .select(F.lit("document_not_pair").alias("check_name"), F.col("document_id").alias("key"), "n")
     )
 
-    alloc = allocations(ledger, None, Policy.FINAL, rules, payments=J.payment_rows(ledger.transactions, None, rules))
+    # Final allocations folded per charge and account pair: no spend x counterpart rows.
+    spends = spend_rows_of(J.payment_rows(ledger.transactions, None, rules), ledger, rules)
+    per_target = fold_allocations(spends, ledger, Policy.FINAL, rules, target_columns={"charge_id": "txn_id"})
     both = F.col("fee_account").isNotNull() == F.col("interest_account").isNotNull()
     targets = (
-        alloc.groupBy("target_id")
-        .agg(F.count(F.lit(1)).alias("n"), F.max(both.cast("int")).alias("bad"))
+        per_target.groupBy(F.col("charge_id").alias("target_id"))
+        .agg(F.sum("rows").cast("bigint").alias("n"), F.max(both.cast("int")).alias("bad"))
         .filter(F.col("bad") == 1)
         .select(F.lit("target_accounts").alias("check_name"), F.col("target_id").alias("key"), "n")
     )
@@ -391,17 +417,9 @@ def charge_settlements(ledger: Ledger, rules: LedgerRules = DEFAULT_RULES) -> Da
     rows are built; then summed per (charge, payment) and per charge, both
     map-side, so no distinct count crosses a shuffle.
     """
-    pay = J.payment_rows(ledger.transactions, None, rules)
-    folded = fold_allocations(
-        spend_rows_of(pay, ledger, rules, payment_id=F.col("payment_id")),
-        ledger,
-        Policy.FINAL,
-        rules,
-        counterpart_keys={"positive": F.col("amount") > 0},
-        target_columns={"charge_id": "txn_id"},
-    )
+    folded = _payment_charge_totals(ledger, J.payment_rows(ledger.transactions, None, rules), rules)
     total = F.col("total")
-    per_payment = folded.groupBy(F.col("charge_id").alias("target_id"), "payment_id").agg(
+    per_payment = folded.groupBy("target_id", "payment_id").agg(
         F.sum(F.when(F.col("positive"), total)).alias("settled"),
         F.sum(F.when(~F.col("positive"), total)).alias("cancelled"),
         F.sum(total).alias("net"),
