@@ -50,6 +50,30 @@ def test_fold_equals_rows(spark):
         assert bag(folded.select("fee_account", "interest_account", "rows", "total")) == bag(rows), policy
 
 
+def test_fold_with_charge_and_sign_keys_equals_rows(spark):
+    led = build(spark)
+    pay = J.payment_rows(led.transactions, PERIOD)
+    folded = fold_allocations(
+        spend_rows_of(pay, led, payment_id=F.col("payment_id")),
+        led,
+        Policy.FINAL,
+        counterpart_keys={"positive": F.col("amount") > 0},
+        target_columns={"charge_id": "txn_id", "charge_account": "account_symbol"},
+    )
+    keys = ["payment_id", "positive", "charge_id", "charge_account", "fee_account", "interest_account"]
+    charges = led.transactions.select(
+        F.col("txn_id").alias("target_id"), F.col("account_symbol").alias("charge_account")
+    )
+    rows = (
+        allocations(led, PERIOD, Policy.FINAL)
+        .join(charges, "target_id")
+        .withColumns({"positive": F.col("amount") > 0, "charge_id": F.col("target_id")})
+        .groupBy(*keys)
+        .agg(F.count(F.lit(1)).alias("rows"), F.sum("amount").alias("total"))
+    )
+    assert bag(folded.select(*keys, "rows", "total")) == bag(rows.select(*keys, "rows", "total"))
+
+
 def test_role_filters(spark):
     led = build(spark)
     spends = P.spend_entries(led.entries).collect()
