@@ -180,10 +180,12 @@ def sponsor_statement(
         F.col("txn_id").alias("target_id"), F.col("account_symbol").alias("student_account")
     )
     df = df.join(charge_accounts, "target_id", "inner")
+    # The owner side (account, person, main numbers; all left joins) is built
+    # first, so the report rows take one join on the student's account.
     owners = ledger.accounts.select(F.col("account_symbol").alias("student_account"), "person_id")
+    owners = owners.join(ledger.persons.select("person_id", "last_name", "first_name"), "person_id", "left")
+    owners = J.join_student(owners, ledger.students, rules)
     df = df.join(owners, "student_account", "left")
-    df = df.join(ledger.persons.select("person_id", "last_name", "first_name"), "person_id", "left")
-    df = J.join_student(df, ledger.students, rules)
     df = df.select(
         "payment_id",
         "paid_at",
