@@ -46,3 +46,13 @@ def mix(a: np.ndarray, b: np.ndarray) -> np.ndarray:
     x = (a * MIX) ^ (b + MIX + (a << np.uint64(6)) + (a >> np.uint64(2)))
     x = (x ^ (x >> np.uint64(31))) * np.uint64(0xBF58476D1CE4E5B9)
     return x ^ (x >> np.uint64(29))
+
+
+def concatenate(pieces: list[bytes], codes: np.ndarray, item: str) -> tuple[np.ndarray, np.ndarray]:
+    """The pieces named by ``codes`` one after the other, as an array of type ``item``,
+    and the places between them (one more than there are codes)."""
+    items = np.frombuffer(b"".join(pieces), item)
+    sizes = np.array([len(p) for p in pieces], np.int64) // items.itemsize
+    lengths = sizes[codes]
+    ends = np.concatenate([[0], np.cumsum(lengths)])
+    return items[np.repeat((np.cumsum(sizes) - sizes)[codes] - ends[:-1], lengths) + np.arange(ends[-1])], ends
