@@ -95,7 +95,8 @@ def disclosing_terms(
     def contexts(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             seen = {c for t in batch.text if t for c in neighbours(t, entity_spans(t))}
-            yield pd.DataFrame({"words": [list(c) for c in seen if c]})
+            if any(seen):
+                yield pd.DataFrame({"words": [list(c) for c in seen if c]})
 
     surroundings = docs.select(F.col(text).alias("text")).mapInPandas(contexts, "words array<string>").distinct()
     near = surroundings.select(F.explode(F.array_distinct("words")).alias("word")).groupBy("word").count()
