@@ -17,7 +17,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerflow.llm.components import connected_components
@@ -47,7 +47,7 @@ def shingle_sets(texts: pa.Array, words: int) -> list[np.ndarray]:
     return out
 
 
-def common_elements(docs: DataFrame, words: int, share: float = 0.0005) -> np.ndarray:
+def common_elements(docs: DataFrame, words: int, share: float = 0.0001) -> np.ndarray:
     """Elements that at least ``share`` of the texts hold: at most 1 / share times a text's
     mean number of them.  They decide only the order, so a missing one does no harm."""
 
@@ -80,24 +80,52 @@ def fingerprints(docs: DataFrame, words: int, percent: int, common: np.ndarray)
                 if len(late) and size:
                     last = (late[np.searchsorted(late, elements).clip(max=len(late) - 1)] == elements).astype(np.uint64)
                 for order, found in zip(ORDERS, firsts):
-                    ranks = mix(elements, np.full(size, order)) >> np.uint64(1) | last << np.uint64(63)
+                    ranks = mix(elements, np.full(size, order)) >> np.uint64(2) | last << np.uint64(62)
                     found.append((np.partition(ranks, take - 1)[:take] if take < size else ranks).view(np.int64))
+                firsts[1][-1] = (firsts[1][-1] >> 32).astype(np.int32)  # only compared, so half of the bits will do
             digests = [hashlib.blake2b(e.tobytes(), digest_size=16).digest() for e in sets]
             yield pa.RecordBatch.from_arrays(
                 [batch.column(0), pa.array([len(e) for e in sets], pa.int64()), pa.array(digests, pa.binary())]
-                + [pa.array(f, pa.list_(pa.int64())) for f in firsts], names=["doc_id", "n", "digest", "first", "second"],
+                + [pa.array(f, pa.list_(t)) for f, t in zip(firsts, (pa.int64(), pa.int32()))], names=["doc_id", "n", "digest", "first", "second"],
             )
 
-    schema = "doc_id long, n long, digest binary, first array<long>, second array<long>"
+    schema = "doc_id long, n long, digest binary, first array<long>, second array<int>"
     return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(read, schema)
 
 
+def _possible(percent: int) -> Column:
+    """Whether texts a and b can be similar by their first elements, under both orders.
+
+    An element of one text that comes before the last of the other's first elements,
+    and is not among them, is missing there; too many of these rule the pair out."""
+    least = F.ceil(percent * (F.col("n_a") + F.col("n_b")) / (100 + percent))
+    passes = F.arrays_overlap("second_a", "second_b")
+    for order in ("first", "second"):
+        a, b = F.col(f"{order}_a"), F.col(f"{order}_b")
+        known = F.least(F.array_max(a), F.array_max(b))
+        for mine, other, size in ((a, b, "n_a"), (b, a, "n_b")):
+            missing = F.size(F.array_except(F.filter(mine, lambda x: x < known), other))
+            passes = passes & (missing <= F.col(size) - least)
+    return passes
+
+
+def _among(docs: DataFrame, wanted: DataFrame, bits: int = 1 << 26) -> DataFrame:
+    """Texts whose id may be wanted, by a bitmap of hashed ids of fixed size (8 MB), so
+    that the other texts are not shuffled."""
+    place = F.pmod(F.xxhash64("doc_id"), F.lit(bits)) + 1
+    maps = wanted.select(place.alias("place")).groupBy(F.bitmap_bucket_number("place").alias("bucket")).agg(
+        F.bitmap_construct_agg(F.bitmap_bit_position("place")).alias("map")
+    )
+    position = F.bitmap_bit_position(place)
+    byte = F.conv(F.hex(F.substring("map", (position / 8).cast("int") + 1, F.lit(1))), 16, 10).cast("long")
+    marked = byte.bitwiseAND(F.pow(F.lit(2), position % 8).cast("long")) > 0
+    return docs.withColumn("bucket", F.bitmap_bucket_number(place)).join(F.broadcast(maps), "bucket").where(marked).select("doc_id", "text")
+
+
 def _verified(pairs: DataFrame, sets: DataFrame, docs: DataFrame, words: int, percent: int) -> DataFrame:
-    """Of the pairs (a, b), those that also share a first element under the second order
-    and are similar by their whole sets."""
-    second = sets.select("doc_id", "second")
-    left, right = (second.select(F.col("doc_id").alias(x), F.col("second").alias(f"second_{x}")) for x in "ab")
-    passed = stored(pairs.join(left, "a").join(right, "b").where(F.arrays_overlap("second_a", "second_b")).select("a", "b"), "candidates")
+    """Of the pairs (a, b), those that pass both orders and are similar by their whole sets."""
+    left, right = (sets.select(F.col("doc_id").alias(x), *(F.col(c).alias(f"{c}_{x}") for c in ("n", "first", "second"))) for x in "ab")
+    passed = stored(pairs.join(left, "a").join(right, "b").where(_possible(percent)).select("a", "b"), "candidates")
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -105,7 +133,7 @@ def _verified(pairs: DataFrame, sets: DataFrame, docs: DataFrame, words: int, pe
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(found, pa.list_(pa.int64()))], names=["doc_id", "elements"])
 
     wanted = passed.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
-    texts = docs.select(F.col("doc_id").cast("long"), "text").join(wanted, "doc_id").dropDuplicates(["doc_id"])
+    texts = _among(docs.select(F.col("doc_id").cast("long"), "text"), wanted).join(wanted, "doc_id").dropDuplicates(["doc_id"])
     whole = stored(texts.mapInArrow(read, "doc_id long, elements array<long>"), "sets")
     left, right = (whole.select(F.col("doc_id").alias(x), F.col("elements").alias(f"set_{x}")) for x in "ab")
     shared = F.size(F.array_intersect("set_a", "set_b"))
