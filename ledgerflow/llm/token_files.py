@@ -110,7 +110,7 @@ def write_tokens(
         if tokenizer not in _kept:
             _kept[tokenizer] = WordEncoder(tokenizer)
         part, chunk, offset = TaskContext.get().partitionId(), 0, 0
-        for batch in batches:
+        for batch in (whole.slice(i, 2500) for whole in batches for i in range(0, whole.num_rows, 2500)):
             ids, counts = _kept[tokenizer].encode(batch.column(1), end_id)
             ends, first, at = np.cumsum(counts), 0, 0
             while first < len(counts):
