@@ -136,7 +136,7 @@ class Corpus:
         self.text = np.repeat(np.arange(len(sizes)), sizes)
         self.places = np.arange(len(self.codes)) - self.starts[:-1][self.text]
         self.hashes, self.symbols = hashes, symbols[self.codes]
-        self.unknown = np.flatnonzero(symbols == UNKNOWN)
+        self.unknown = np.flatnonzero((symbols == UNKNOWN) & (np.bincount(self.codes, minlength=len(hashes)) > 0))
         self.spelled = words.dictionary.take(pa.array(self.unknown)).to_pylist()
 
 

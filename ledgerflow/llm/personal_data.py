@@ -69,12 +69,11 @@ def entity_spans(text: str) -> list[Span]:
 
 
 def neighbours(text: str, spans: list[Span], reach: int = 3) -> Iterator[tuple[str, ...]]:
-    """For each entity, the lower-cased words at most ``reach`` away that hold a letter."""
+    """For each entity, the lower-cased words at most ``reach`` away."""
     for _, start, end in spans:
         before = WORD.findall(text[max(0, start - 200) : start])[-reach:]
         after = WORD.findall(text[end : end + 200])[:reach]
-        words = [_plain(w) for w in before + after]
-        yield tuple(w for w in words if len(w) > 1 and w.isalpha())
+        yield tuple(map(_plain, before + after))
 
 
 def _plain(word: str) -> str:
@@ -86,7 +85,7 @@ def disclosing_terms(
 ) -> dict[str, float]:
     """Words that disclose an entity beside them, with the bits of information they give.
 
-    A word counts once for each different surrounding of an entity, so copied
+    Only words of letters are weighed.  A word counts once for each different surrounding of an entity, so copied
     texts add nothing.  It is weighed if it has ``min_contexts`` surroundings and
     ``min_share`` of all (which bounds the number of words), and discloses if
     those make up ``min_disclosure`` of its occurrences in the corpus.
@@ -99,7 +98,7 @@ def disclosing_terms(
                 yield pd.DataFrame({"words": [list(c) for c in seen if c]})
 
     surroundings = docs.select(F.col(text).alias("text")).mapInPandas(contexts, "words array<string>").distinct()
-    near = surroundings.select(F.explode(F.array_distinct("words")).alias("word")).groupBy("word").count()
+    near = surroundings.select(F.explode(F.array_distinct("words")).alias("word")).where(r"word rlike '^\\p{L}{2,}$'").groupBy("word").count()
     near = near.where(F.col("count") >= min_contexts).toArrow()
     counts = dict(zip(near["word"].to_pylist(), near["count"].to_pylist()))
     floor = min_share * sum(counts.values())
