@@ -360,9 +360,3 @@ def charge_settlements(spark, source, rules: LedgerRules = DEFAULT_RULES):
 def fee_account_month_totals(spark, source, rules: LedgerRules = DEFAULT_RULES):
     """Net amount per fee account and calendar month."""
     return C.fee_account_month_totals(load_ledger(spark, source, TRACE_TABLES), rules)
-
-
-def sponsor_statement(spark, source, account=SPONSOR_ACCOUNT, start=None, end=None, rules=DEFAULT_RULES):
-    """One payer's settlements of a period, per student whose charge was paid."""
-    led = load_ledger(spark, source, ALL_TABLES)
-    return R.sponsor_statement(led, _period(AUGUST, start, end), account, rules)

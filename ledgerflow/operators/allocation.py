@@ -143,7 +143,7 @@ def apply_repost_policy(df: DataFrame, mode: str, rules: LedgerRules = DEFAULT_R
         return df.withColumn(
             "ledger_account",
             F.when(F.col("spend_text") == F.lit(rules.repost_text), F.lit(rules.repost_flag)).otherwise(
-                F.col("fee_account")
+                F.col("ledger_account")
             ),
         )
     raise ValueError(f"unknown repost mode {mode!r}")

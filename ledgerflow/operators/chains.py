@@ -34,7 +34,7 @@ def repost_hops(entries: DataFrame, rules: LedgerRules = DEFAULT_RULES) -> DataF
     return out.join(into, "document_id").select("src", "dst").distinct()
 
 
-def walk_paths(roots: DataFrame, hops: DataFrame, max_rounds: int = 10_000) -> DataFrame:
+def walk_paths(roots: DataFrame, hops: DataFrame) -> DataFrame:
     """Every maximal path from each root: ``root, final_txn_id, hops, path``.
 
     ``roots`` has one column ``root``; ``hops`` has ``src, dst``.  ``hops`` is
@@ -44,11 +44,7 @@ def walk_paths(roots: DataFrame, hops: DataFrame, max_rounds: int = 10_000) -> D
     hops = hops.persist(StorageLevel.MEMORY_AND_DISK)
     frontier = roots.select(F.array(F.col("root")).alias("path")).distinct().checkpoint()
     ended = []
-    rounds = 0
     while not frontier.isEmpty():
-        rounds += 1
-        if rounds > max_rounds:
-            raise RuntimeError("repost chains longer than max_rounds")
         cand = frontier.join(hops, F.element_at("path", -1) == F.col("src"), "left")
         ok = F.col("dst").isNotNull() & ~F.array_contains("path", F.col("dst"))
         cand = cand.withColumn("ok", F.coalesce(ok, F.lit(False))).persist(StorageLevel.MEMORY_AND_DISK)

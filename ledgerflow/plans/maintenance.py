@@ -60,7 +60,7 @@ def close_period(
 
     The FINAL allocations are traced once and kept (memory, spilling to disk)
     for the two writes.  Each stored table replaces only this period's
-    partition.  The export goes to ``summary_tsv/<period>/<run>``, a new folder
+    rows.  The export goes to ``summary_tsv/<period>/<run>``, a new folder
     per run.  Returns the period's summary rows read from the stored table.
     """
     payments = J.payment_rows(ledger.transactions, period, rules)
@@ -70,7 +70,7 @@ def close_period(
         write_period(TT.pair_summary(alloc), f"{target}/account_summary", period)
     finally:
         alloc.unpersist()
-    stored = read_period(spark, f"{target}/account_summary", period)
+    stored = read_period(spark, f"{target}/account_summary", period, SUMMARY_SCHEMA)
     summary = TT.sort_by_ledger_account(stored.select("total", "ledger_account"))
     export_tsv(summary, f"{target}/summary_tsv/{period_key(period)}/{run or 'export'}")
     return summary

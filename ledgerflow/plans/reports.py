@@ -162,39 +162,3 @@ def fee_summary(ledger: Ledger, period: Period, rules: LedgerRules = DEFAULT_RUL
     folded = fold_allocations(spend_rows_of(pay, ledger, rules), ledger, Policy.FEES_ONLY, rules)
     totals = folded.groupBy("fee_account").agg(F.sum("total").cast(MONEY_SUM).alias("total"))
     return T.sort_by_fee_account(totals)
-
-
-def sponsor_statement(
-    ledger: Ledger, period: Period, account: str = SPONSOR_ACCOUNT, rules: LedgerRules = DEFAULT_RULES
-) -> DataFrame:
-    """What one payer (typically a sponsor paying for many students) settled, per student.
-
-    Each final allocation of the payer's bank payments with the account of the
-    charge that was paid (the student's account) and its owner's label.  The
-    payer is a filter at the transactions scan, not a join key; the later joins
-    go by the charges' accounts, which spread over many students.
-    """
-    payments = P.for_account(J.payment_rows(ledger.transactions, period, rules), account)
-    df = allocations(ledger, None, Policy.FINAL, rules, payments=payments)
-    charge_accounts = ledger.transactions.select(
-        F.col("txn_id").alias("target_id"), F.col("account_symbol").alias("student_account")
-    )
-    df = df.join(charge_accounts, "target_id", "inner")
-    # The owner side (account, person, main numbers; all left joins) is built
-    # first, so the report rows take one join on the student's account.
-    owners = ledger.accounts.select(F.col("account_symbol").alias("student_account"), "person_id")
-    owners = owners.join(ledger.persons.select("person_id", "last_name", "first_name"), "person_id", "left")
-    owners = J.join_student(owners, ledger.students, rules)
-    df = df.join(owners, "student_account", "left")
-    df = df.select(
-        "payment_id",
-        "paid_at",
-        "document_id",
-        "target_id",
-        "student_account",
-        F.when(F.col("last_name").isNotNull(), person_label("last_name", "first_name", "index_no")).alias("person"),
-        normalize_title("spend_text", rules).alias("title"),
-        "amount",
-        "ledger_account",
-    )
-    return T.sort_by_date(df)

@@ -1,40 +1,32 @@
-"""Stored report tables, one partition per period.
+"""Stored report tables, one folder per period.
 
-A period's rows live in the partition ``period=<start>_<end>``.  Writing a
-period replaces exactly that partition (dynamic partition overwrite) and
-leaves the other periods alone, so a job stopped halfway and run again, or run
-twice, leaves the same table and never doubles a row.
+A period's rows live in ``<table>/period=<start>_<end>``.  Writing a period
+replaces that folder, also when there are no rows, and leaves the other periods
+alone.  A job stopped halfway and run again, or run twice, leaves the same table.
 """
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from ledgerflow.config import Period
 
 
 def period_key(period: Period) -> str:
-    """A path-safe name of a period: ``20231001T000000_20231015T000000``."""
+    """A path-safe name, the same for every way to write the bounds:
+    ``20231001T000000000000_20231015T000000000000`` (with microseconds)."""
+    bounds = (dt.datetime.fromisoformat(text.strip()) for text in (period.start, period.end))
+    return "_".join(f"{b:%Y%m%dT%H%M%S%f}" for b in bounds)
 
-    def compact(ts: str) -> str:
-        return ts.replace("-", "").replace(":", "").replace(" ", "T").split(".")[0]
 
-    return f"{compact(period.start)}_{compact(period.end)}"
+def write_period(df: DataFrame, path: str, period: Period) -> None:
+    """Replace the period's rows in the stored table at ``path``."""
+    df.write.mode("overwrite").option("partitionOverwriteMode", "static").parquet(f"{path}/period={period_key(period)}")
 
 
-def write_period(df: DataFrame, path: str, period: Period) -> None:
-    """Replace the period's partition of the stored table at ``path``."""
-    (
-        df.withColumn("period", F.lit(period_key(period)))
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("period")
-        .parquet(path)
-    )
-
-
-def read_period(spark: SparkSession, path: str, period: Period) -> DataFrame:
-    """The stored rows of one period (the partition filter prunes the others)."""
-    df = spark.read.parquet(path)
-    return df.filter(F.col("period") == F.lit(period_key(period))).drop("period")
+def read_period(spark: SparkSession, path: str, period: Period, schema: StructType) -> DataFrame:
+    """The stored rows of one period."""
+    return spark.read.schema(schema).parquet(f"{path}/period={period_key(period)}")

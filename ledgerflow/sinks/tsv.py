@@ -12,7 +12,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-_OPTIONS = {"sep": "\t", "header": "true", "encoding": "UTF-8", "nullValue": "", "emptyValue": ""}
+# Texts come back as they were: outer spaces stay, and a text with a tab, a quote or
+# a line break is quoted, with its own quotes doubled.
+_OPTIONS = {
+    "sep": "\t", "header": "true", "encoding": "UTF-8", "nullValue": "", "emptyValue": "", "escape": '"',
+    "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false",
+}
 
 
 def export_tsv(df: DataFrame, path: str) -> None:
@@ -30,4 +35,4 @@ def export_tsv(df: DataFrame, path: str) -> None:
 
 def read_tsv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     """Read a folder written by ``export_tsv`` back with the given schema."""
-    return spark.read.schema(schema).options(**_OPTIONS).option("mode", "FAILFAST").csv(path)
+    return spark.read.schema(schema).options(**_OPTIONS).option("multiLine", "true").option("mode", "FAILFAST").csv(path)

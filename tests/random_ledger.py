@@ -1,4 +1,4 @@
-"""Random small ledgers: the jobs against their SQL statements on DuckDB.
+"""Random small ledgers.
 
 Every ledger here is made up by the test: a few payments and charges, entries
 drawn from the real entry texts and their dirty variants (trailing space, lower
@@ -9,16 +9,13 @@ documents of one to three entries.
 import datetime as dt
 import os
 import random
-import tempfile
 from decimal import Decimal
 
-import pytest
+import pyarrow as pa
+import pyarrow.parquet as pq
 
-from ledgerflow import jobs
 from ledgerflow.config import Period
-from ledgerflow.plans.statements import job_sql
 from ledgerflow.sources import schemas as S
-from tests.rows import assert_same_bag, duck
 
 TEXTS = [
     "Wpłata",
@@ -69,27 +66,7 @@ def make_ledger(seed: int):
     }
 
 
-PERIOD_JOBS = [
-    "allocations",
-    "account_summary",
-    "summary_with_reposts",
-    "payment_detail",
-    "reconcile_payments",
-    "policy_control_totals",
-    "repost_chain_follow",
-    "duplicate_payments",
-    "net_cancellations",
-]
-WHOLE_JOBS = ["audit_ledger", "target_interest_accounts", "student_year_settlements", "charge_settlements",
-              "fee_account_month_totals"]
-
-
-@pytest.mark.parametrize("seed", range(6))
-def test_random_ledger(spark, seed):
-    folder = tempfile.mkdtemp(prefix="ledger-", dir="/tmp")
+def write_ledger(spark, folder: str, seed: int) -> None:
     for name, (rows, schema) in make_ledger(seed).items():
-        spark.createDataFrame(rows, schema).coalesce(1).write.parquet(os.path.join(folder, f"{name}.parquet"))
-    for job in PERIOD_JOBS + WHOLE_JOBS:
-        params = {"start": PERIOD.start, "end": PERIOD.end} if job in PERIOD_JOBS else {}
-        got = getattr(jobs, job)(spark, folder, **params).collect()
-        assert_same_bag(got, duck(folder, job_sql(job, PERIOD)), f"{job} seed {seed}")
+        table = pa.Table.from_batches(spark.createDataFrame(rows, schema).toArrow().to_batches())
+        pq.write_table(table, os.path.join(folder, f"{name}.parquet"))

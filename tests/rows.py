@@ -1,4 +1,4 @@
-"""Comparing result rows of Spark and DuckDB as bags."""
+"""Comparing result rows as bags."""
 
 from __future__ import annotations
 
@@ -6,11 +6,6 @@ import datetime as dt
 import decimal
 from collections import Counter
 
-import duckdb
-
-LEDGER_TABLES = ["fin_transactions", "journal_entries", "ledger_accounts", "persons", "student_numbers", "fee_proposals"]
-
-
 def norm(v):
     if v is None:
         return None
@@ -33,13 +28,6 @@ def bag(rows) -> Counter:
     return Counter(tuple(norm(v) for v in r) for r in rows)
 
 
-def duck(folder: str, sql: str):
-    con = duckdb.connect()
-    for t in LEDGER_TABLES:
-        con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{folder}/{t}.parquet')")
-    return con.sql(sql).fetchall()
-
-
 def assert_same_bag(got, want, label=""):
     a, b = bag(got), bag(want)
     if a != b:

@@ -3,6 +3,7 @@
 import glob
 import os
 import tempfile
+from dataclasses import replace
 from decimal import Decimal
 
 import pytest
@@ -11,7 +12,7 @@ from pyspark.sql import functions as F
 from ledgerflow import jobs
 from ledgerflow.config import Period
 from ledgerflow.plans import maintenance as M
-from ledgerflow.sinks.tables import read_period
+from ledgerflow.sinks.tables import period_key, read_period
 from ledgerflow.sinks.tsv import export_tsv, read_tsv
 from ledgerflow.sources import schemas as S
 from ledgerflow.sources.tables import SchemaMismatch, read_table
@@ -99,8 +100,35 @@ def test_period_close_reruns_and_periods(spark):
     M.close_period(spark, led, other, out, run="a")
     again = sorted(map(tuple, M.close_period(spark, led, PERIOD, out, run="b").collect()), key=str)
     assert first == again
-    detail = read_period(spark, f"{out}/payment_detail", PERIOD)
-    assert detail.count() == 8
-    assert read_period(spark, f"{out}/account_summary", PERIOD).count() == 4
-    assert read_period(spark, f"{out}/account_summary", other).count() == 2
+    assert spark.read.parquet(f"{out}/payment_detail").where(F.col("period") == period_key(PERIOD)).count() == 8
+    assert read_period(spark, f"{out}/account_summary", PERIOD, M.SUMMARY_SCHEMA).count() == 4
+    assert read_period(spark, f"{out}/account_summary", other, M.SUMMARY_SCHEMA).count() == 2
     assert spark.read.parquet(f"{out}/payment_detail").select("period").distinct().count() == 2
+
+
+def test_period_close_replaces_rows_by_none(spark):
+    led, out = build(spark), new_dir()
+    assert M.close_period(spark, led, PERIOD, out, run="a").count() == 4
+    emptied = replace(led, entries=led.entries.limit(0))
+    assert M.close_period(spark, emptied, PERIOD, out, run="b").collect() == []
+    assert spark.read.parquet(f"{out}/payment_detail").count() == 0
+
+
+def test_period_close_of_an_empty_period_in_a_new_folder(spark):
+    empty = Period("1990-01-01 00:00:00", "1990-01-02 00:00:00")
+    assert M.close_period(spark, build(spark), empty, new_dir(), run="a").collect() == []
+
+
+def test_period_keys_tell_periods_apart():
+    day = period_key(Period("2018-10-01", "2018-10-02"))
+    assert day == period_key(Period("2018-10-01 00:00:00", "2018-10-02 00:00:00.000000"))
+    assert day != period_key(Period("2018-10-01", "2018-10-02 00:00:00.5"))
+
+
+def test_tsv_keeps_texts_unchanged(spark):
+    # made-up accounts with every kind of character that a text format may treat specially
+    texts = [" 700-A ", 'say "so"', 'end\\"', "tab\there", "line\nbreak", "\\", "'", "#1"]
+    df = spark.createDataFrame([(Decimal("1.00"), t) for t in texts], M.SUMMARY_SCHEMA)
+    path = os.path.join(new_dir(), "out")
+    export_tsv(df, path)
+    assert sorted(r.ledger_account for r in read_tsv(spark, path, M.SUMMARY_SCHEMA).collect()) == sorted(texts)

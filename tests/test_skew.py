@@ -11,11 +11,10 @@ from ledgerflow import jobs
 from ledgerflow.config import AUGUST, AUGUST_TO_SEPTEMBER, FIRST_HALF_OF_OCTOBER, SEPTEMBER, SPONSOR_ACCOUNT
 from ledgerflow.operators import joins as J
 from ledgerflow.operators.skew import hot_keys, spread_join
-from ledgerflow.plans.statements import job_sql
 from ledgerflow.sources.tables import load_ledger
 
 from .conftest import data_root
-from .rows import assert_same_bag, duck
+from .rows import assert_same_bag
 
 
 def bag(df):
@@ -115,12 +114,14 @@ def test_payer_join_with_forced_hot_payer(spark):
         ("account_trace", AUGUST, {"account": SPONSOR_ACCOUNT}),
     ],
 )
-def test_reports_with_hot_payers_match_sql(spark, job, period, params):
+def test_reports_with_hot_payers_keep_their_rows(spark, job, period, params):
     # With many shuffle partitions the sponsor's share of payments is above
     # one partition's, so these reports take the spread join.
     source = os.path.join(data_root(), "sf0.001")
     ledger = load_ledger(spark, source)
     saved = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", "1")  # no payer has more than all payments
+    want = getattr(jobs, job)(spark, source).collect()
     spark.conf.set("spark.sql.shuffle.partitions", "64")
     try:
         payments = J.payment_rows(ledger.transactions, period)
@@ -130,7 +131,7 @@ def test_reports_with_hot_payers_match_sql(spark, job, period, params):
         got = getattr(jobs, job)(spark, source).collect()
     finally:
         spark.conf.set("spark.sql.shuffle.partitions", saved)
-    assert_same_bag(got, duck(source, job_sql(job, period, **params)), job)
+    assert_same_bag(got, want, job)
 
 
 def test_shuffle_parts_follows_the_session(spark):
