@@ -64,7 +64,7 @@ class Arrays:
             at += len(keys)
         for part, kind, i in (("keys", np.int64, 0), ("values", np.float64, 1)):
             path = os.path.join(folder, f"{name}-{part}.npy")
-            np.save(path, np.concatenate([*(t[i] for t in tables.values()), np.zeros(1)]).astype(kind))
+            np.save(path, np.concatenate([t[i].astype(kind) for t in tables.values()] + [np.zeros(1, kind)]))
             spark.sparkContext.addFile(path)
         return cls(name, slices)
 
