@@ -21,7 +21,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerflow.llm.tables import id_remainder, read_table, with_fields
+from ledgerflow.llm.tables import id_remainder, read_table, stored, with_fields
 
 # Cyrillic and Greek letters that look like Latin ones, and digits and signs written for letters.
 LOOKALIKES = dict(zip("авекмнорстухіјѕԁαεικνορτυχ", "abekmhopctyxijsdaeikvoptux"))
@@ -221,10 +221,22 @@ def score_texts(docs: DataFrame, lexicon: Lexicon, text: str = "text", score: st
     return docs.mapInPandas(add, with_fields(docs.schema, f"`{score}` double"))
 
 
-def training_rows(docs: DataFrame, labels: DataFrame) -> DataFrame:
-    """Labelled texts of the training folds: those whose id's remainder by 5 is not 0."""
-    train = labels.select("doc_id", "toxic").where(id_remainder("doc_id", 5) != 0)
-    return docs.select("doc_id", "text").join(train, "doc_id").select("text", "toxic")
+def training_rows(docs: DataFrame, labels: DataFrame, toxic_texts: int = 2000, clean_texts: int = 4000) -> DataFrame:
+    """Labelled texts of the training folds, those whose id's remainder by 5 is not 0:
+    at most ``toxic_texts`` different ones labelled 1 and ``clean_texts`` labelled 0,
+    in the order of a hash of the text.
+
+    All texts are hashed where they lie, so only the chosen ones leave their tasks.
+    """
+    train = labels.select("doc_id", "toxic").where((id_remainder("doc_id", 5) != 0) & F.col("toxic").isin(0, 1))
+    texts = docs.where("text is not null").select("doc_id", "text", F.xxhash64("text").alias("order"))
+    labelled = stored(
+        texts.select("doc_id", "order").join(train, "doc_id").groupBy("toxic", "order").agg(F.min("doc_id").alias("doc_id")), "labelled"
+    )
+    chosen = labelled.where("toxic = 1").orderBy("order").limit(toxic_texts).unionByName(
+        labelled.where("toxic = 0").orderBy("order").limit(clean_texts)
+    )
+    return stored(texts.join(F.broadcast(chosen), ["doc_id", "order"]).select("text", "toxic"), "training-texts")
 
 
 def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
