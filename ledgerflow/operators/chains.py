@@ -6,7 +6,9 @@ hops repeatedly; a path ends where no hop leaves to a transaction the path has
 not visited yet.  Branches are separate paths.
 
 The walk is a frontier expansion: each round joins the open paths with the
-hops leaving their last transaction.  A path is an ``array<bigint>`` of the
+documents their last transaction leaves through, and those with the
+transactions the money enters.  A document's entries are never paired with each
+other beforehand, so one with many repostings costs only the paths through it.  A path is an ``array<bigint>`` of the
 transactions visited, so it is its own key and the visited test is an
 ``array_contains``.  The walk starts from the distinct start transactions
 only, and every round's frontier is checkpointed to the shared checkpoint
@@ -26,33 +28,36 @@ from ledgerflow.config import DEFAULT_RULES, LedgerRules
 from ledgerflow.session import ensure_checkpoint_dir
 
 
-def repost_hops(entries: DataFrame, rules: LedgerRules = DEFAULT_RULES) -> DataFrame:
-    """Distinct hops ``(src, dst)`` between transactions through reposting documents."""
+def repost_sides(entries: DataFrame, rules: LedgerRules = DEFAULT_RULES) -> tuple[DataFrame, DataFrame]:
+    """Both sides of the reposting documents: ``(src, document_id)`` for money that leaves
+    a transaction and ``(document_id, dst)`` for money that enters one."""
     repost = entries.filter(F.col("entry_text") == F.lit(rules.repost_text))
-    out = repost.filter(F.col("credit") < 0).select("document_id", F.col("txn_id").alias("src"))
-    into = repost.filter(F.col("credit") > 0).select("document_id", F.col("txn_id").alias("dst"))
-    return out.join(into, "document_id").select("src", "dst").distinct()
+    leaving = repost.filter(F.col("credit") < 0).select(F.col("txn_id").alias("src"), "document_id").distinct()
+    entering = repost.filter(F.col("credit") > 0).select("document_id", F.col("txn_id").alias("dst")).distinct()
+    return leaving, entering
 
 
-def walk_paths(roots: DataFrame, hops: DataFrame) -> DataFrame:
+def walk_paths(roots: DataFrame, leaving: DataFrame, entering: DataFrame) -> DataFrame:
     """Every maximal path from each root: ``root, final_txn_id, hops, path``.
 
-    ``roots`` has one column ``root``; ``hops`` has ``src, dst``.  ``hops`` is
-    1 for a path that ends at its root.
+    ``roots`` has one column ``root``; the sides are those of ``repost_sides``.
+    ``hops`` is 1 for a path that ends at its root.
     """
     ensure_checkpoint_dir(roots.sparkSession)
-    hops = hops.persist(StorageLevel.MEMORY_AND_DISK)
+    leaving, entering = (side.persist(StorageLevel.MEMORY_AND_DISK) for side in (leaving, entering))
     frontier = roots.select(F.array(F.col("root")).alias("path")).distinct().checkpoint()
     ended = []
     while not frontier.isEmpty():
-        cand = frontier.join(hops, F.element_at("path", -1) == F.col("src"), "left")
+        cand = frontier.join(leaving, F.element_at("path", -1) == F.col("src"), "left").join(entering, "document_id", "left")
+        cand = cand.select("path", "dst").distinct()
         ok = F.col("dst").isNotNull() & ~F.array_contains("path", F.col("dst"))
         cand = cand.withColumn("ok", F.coalesce(ok, F.lit(False))).persist(StorageLevel.MEMORY_AND_DISK)
         done = cand.groupBy("path").agg(F.max("ok").alias("any")).filter(~F.col("any")).select("path")
         ended.append(done.checkpoint())
         frontier = cand.filter("ok").select(F.concat("path", F.array("dst")).alias("path")).checkpoint()
         cand.unpersist()
-    hops.unpersist()
+    leaving.unpersist()
+    entering.unpersist()
     if not ended:
         ended = [frontier]
     paths = reduce(DataFrame.unionByName, ended)
@@ -71,11 +76,12 @@ def follow_reposts(starts: DataFrame, entries: DataFrame, rules: LedgerRules = D
     per start, repeats allowed).  Equal starts are walked once and their rows
     repeated afterwards.
     """
+    ensure_checkpoint_dir(starts.sparkSession)
     grouped = starts.groupBy("payment_id", "document_id", "amount", "target_id").agg(
         F.count(F.lit(1)).alias("times")
-    )
+    ).checkpoint()  # read for the roots and again for the result, but traced once
     roots = grouped.select(F.col("target_id").alias("root")).distinct()
-    walks = walk_paths(roots, repost_hops(entries, rules))
+    walks = walk_paths(roots, *repost_sides(entries, rules))
     out = grouped.join(walks, grouped["target_id"] == walks["root"])
     out = out.withColumn("copy", F.explode(F.array_repeat(F.lit(1), F.col("times").cast("int"))))
     return out.select("payment_id", "document_id", "amount", "final_txn_id", "hops")

@@ -4,7 +4,7 @@ from collections import Counter
 
 from pyspark.sql import functions as F
 
-from ledgerflow.operators.chains import follow_reposts, repost_hops, walk_paths
+from ledgerflow.operators.chains import follow_reposts, repost_sides, walk_paths
 from tests.small_ledger import ENTRIES, PERIOD, TRANSACTIONS, build
 
 REPOST = "Przeksięgowanie wpłaty"
@@ -25,7 +25,9 @@ def test_walk_with_branches_and_cycles(spark):
     # made-up hops: a branch at 2, a cycle 4 -> 5 -> 2, a self loop at 6
     hops = [(1, 2), (2, 3), (2, 4), (4, 5), (5, 2), (6, 6), (3, 7)]
     roots = [1, 4, 6, 9]
-    got = walk_paths(spark.createDataFrame([(r,) for r in roots], "root bigint"), spark.createDataFrame(hops, "src bigint, dst bigint"))
+    documents = spark.createDataFrame([(i, *hop) for i, hop in enumerate([*hops, hops[0]])], "document_id bigint, src bigint, dst bigint")
+    sides = documents.select("src", "document_id"), documents.select("document_id", "dst")
+    got = walk_paths(spark.createDataFrame([(r,) for r in roots], "root bigint"), *sides)
     got = Counter((r.root, r.final_txn_id, r.hops) for r in got.collect())
     want = Counter()
     for r in roots:
@@ -42,7 +44,8 @@ def test_hops_come_from_reposting_documents(spark):
         (101, 21, "100.00", "Rozliczenie", "200-01"),
     ]
     led = build(spark, transactions=TRANSACTIONS + [(201, "UNI-PRZ-WPL", None, None, None, "second reposting")], entries=entries)
-    hops = sorted(map(tuple, repost_hops(led.entries).collect()))
+    leaving, entering = repost_sides(led.entries)
+    hops = sorted(map(tuple, leaving.join(entering, "document_id").select("src", "dst").collect()))
     assert hops == [(3, 104), (104, 201)]
     starts = spark.createDataFrame([(3, 6, 100, 104), (3, 6, 100, 104)], "payment_id bigint, document_id bigint, amount int, target_id bigint")
     starts = starts.withColumn("amount", F.col("amount").cast("decimal(18,2)"))
