@@ -18,7 +18,7 @@ from ledgerflow.plans.reports import with_payer
 from ledgerflow.sinks.tables import period_key, read_period, write_period
 from ledgerflow.sinks.tsv import export_tsv, read_tsv
 from ledgerflow.sources.schemas import MONEY_SUM, SCHEMAS
-from ledgerflow.sources.tables import Ledger, read_table
+from ledgerflow.sources.tables import Ledger, check_files, read_table
 
 SUMMARY_SCHEMA = T.StructType(
     [T.StructField("total", MONEY_SUM), T.StructField("ledger_account", T.StringType())]
@@ -28,12 +28,15 @@ SUMMARY_SCHEMA = T.StructType(
 def ingest_tables(spark: SparkSession, source: str, target: str) -> DataFrame:
     """Read the six raw tables with their declared schemas and write curated copies.
 
-    Each table's stored schema is checked first; a missing column or another
-    type stops the job before anything is written.  Empty strings become NULL,
+    The schema of every file is checked first, on each run; a missing column or
+    another type stops the job before anything is written.  Empty strings become NULL,
     nothing else changes.  ``target`` is a new folder; the result counts the
     rows of each written table from the written files.
     """
-    tables = {name: read_table(spark, f"{source.rstrip('/')}/{name}.parquet", schema) for name, schema in SCHEMAS.items()}
+    paths = {name: f"{source.rstrip('/')}/{name}.parquet" for name in SCHEMAS}
+    for name, path in paths.items():
+        check_files(spark, path, SCHEMAS[name])
+    tables = {name: read_table(spark, path, SCHEMAS[name], check=False) for name, path in paths.items()}
     for name, df in tables.items():
         df.write.mode("errorifexists").parquet(f"{target}/{name}")
     counts = [

@@ -9,7 +9,9 @@ NULL; no other value changes, and repeated rows stay.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, replace
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -36,6 +38,17 @@ def check_schema(actual, declared, where: str) -> None:
         raise SchemaMismatch(f"{where}: " + "; ".join(problems))
 
 
+def check_files(spark: SparkSession, path: str, declared) -> None:
+    """Check every file of a stored table; a table's own schema is that of one file only.
+
+    A file's footer is read by a small Spark job, several at a time.
+    """
+    with ThreadPoolExecutor(16) as pool:
+        files = [unquote(file) for file in spark.read.schema(declared).parquet(path).inputFiles()]
+        for file, found in zip(files, pool.map(lambda f: spark.read.parquet(f).schema, files)):
+            check_schema(found, declared, file)
+
+
 def normalize_blanks(df: DataFrame) -> DataFrame:
     """Turn empty strings into NULL in every string column."""
     return df.select(

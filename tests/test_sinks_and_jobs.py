@@ -15,7 +15,7 @@ from ledgerflow.plans import maintenance as M
 from ledgerflow.sinks.tables import period_key, read_period
 from ledgerflow.sinks.tsv import export_tsv, read_tsv
 from ledgerflow.sources import schemas as S
-from ledgerflow.sources.tables import SchemaMismatch, read_table
+from ledgerflow.sources.tables import SchemaMismatch, check_files, read_table
 from tests.conftest import data_root
 from tests.small_ledger import PERIOD, build
 
@@ -92,6 +92,17 @@ def test_schema_mismatch_fails(spark):
         read_table(spark, path, S.FEE_PROPOSALS)
 
 
+def test_one_deviating_file_fails_every_time(spark):
+    # a made-up table of two files, one of which lacks a column
+    path = os.path.join(new_dir(), "fee proposals.parquet")
+    spark.createDataFrame([(1, "x")], S.FEE_PROPOSALS).write.parquet(path)
+    check_files(spark, path, S.FEE_PROPOSALS)
+    spark.createDataFrame([(2,)], "proposal_id bigint").write.mode("append").parquet(path)
+    for _ in range(2):
+        with pytest.raises(SchemaMismatch, match="account_symbol"):
+            check_files(spark, path, S.FEE_PROPOSALS)
+
+
 def test_period_close_reruns_and_periods(spark):
     led = build(spark)
     out = new_dir()
