@@ -47,12 +47,19 @@ def shingle_sets(texts: pa.Array, words: int) -> list[np.ndarray]:
     return out
 
 
+def _slices(batches: Iterator[pa.RecordBatch], rows: int = 2000) -> Iterator[pa.RecordBatch]:
+    """The batches in parts of at most ``rows`` rows, to hold fewer sets at a time."""
+    for batch in batches:
+        for start in range(0, batch.num_rows, rows):
+            yield batch.slice(start, rows)
+
+
 def common_elements(docs: DataFrame, words: int, share: float = 0.0001) -> np.ndarray:
     """Elements that at least ``share`` of the texts hold: at most 1 / share times a text's
     mean number of them.  They decide only the order, so a missing one does no harm."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in _slices(batches):
             sets = shingle_sets(batch.column(0), words)
             elements, counts = np.unique(np.concatenate([*sets, np.zeros(0, np.uint64)]), return_counts=True)
             often = counts >= max(2, share * len(sets))
@@ -64,13 +71,20 @@ def common_elements(docs: DataFrame, words: int, share: float = 0.0001) -> np.nd
     return np.sort(found.column(0).to_numpy().view(np.uint64))
 
 
+def parities(elements: np.ndarray) -> np.ndarray:
+    """Two 64-bit numbers that tell of 128 classes of elements whether the set has an odd
+    number of them.  Sets that differ in d elements differ in at most d of these bits."""
+    odd = np.bincount((elements >> np.uint64(20) & np.uint64(127)).astype(np.int64), minlength=128) & 1
+    return np.packbits(odd.astype(bool)).view(np.int64)
+
+
 def fingerprints(docs: DataFrame, words: int, percent: int, common: np.ndarray) -> DataFrame:
-    """For each text its set's size and digest, and its first elements under both orders."""
+    """For each text its set's size, digest and parities, and its first elements under both orders."""
     known = docs.sparkSession.sparkContext.broadcast(common)
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         late = known.value
-        for batch in batches:
+        for batch in _slices(batches):
             sets = shingle_sets(batch.column(1), words)
             firsts: list[list[np.ndarray]] = [[], []]
             for elements in sets:
@@ -84,22 +98,32 @@ def fingerprints(docs: DataFrame, words: int, percent: int, common: np.ndarray)
                     found.append((np.partition(ranks, take - 1)[:take] if take < size else ranks).view(np.int64))
                 firsts[1][-1] = (firsts[1][-1] >> 32).astype(np.int32)  # only compared, so half of the bits will do
             digests = [hashlib.blake2b(e.tobytes(), digest_size=16).digest() for e in sets]
+            odd = np.array([parities(e) for e in sets], np.int64).reshape(-1, 2)
             yield pa.RecordBatch.from_arrays(
-                [batch.column(0), pa.array([len(e) for e in sets], pa.int64()), pa.array(digests, pa.binary())]
-                + [pa.array(f, pa.list_(t)) for f, t in zip(firsts, (pa.int64(), pa.int32()))], names=["doc_id", "n", "digest", "first", "second"],
+                [batch.column(0), pa.array([len(e) for e in sets], pa.int64()), pa.array(digests, pa.binary()), pa.array(odd[:, 0]), pa.array(odd[:, 1])]
+                + [pa.array(f, pa.list_(t)) for f, t in zip(firsts, (pa.int64(), pa.int32()))],
+                names=["doc_id", "n", "digest", "odd0", "odd1", "first", "second"],
             )
 
-    schema = "doc_id long, n long, digest binary, first array<long>, second array<int>"
+    schema = "doc_id long, n long, digest binary, odd0 long, odd1 long, first array<long>, second array<int>"
     return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(read, schema)
 
 
+def _close(percent: int, a: str, b: str) -> Column:
+    """Whether sets can be similar by their sizes and parities; the columns of each have
+    the given ending."""
+    n, m = F.col(f"n{a}"), F.col(f"n{b}")
+    differing = sum(F.bit_count(F.col(f"{odd}{a}").bitwiseXOR(F.col(f"{odd}{b}"))) for odd in ("odd0", "odd1"))
+    return (100 * F.least(n, m) >= percent * F.greatest(n, m)) & ((100 + percent) * differing <= (100 - percent) * (n + m))
+
+
 def _possible(percent: int) -> Column:
     """Whether texts a and b can be similar by their first elements, under both orders.
 
     An element of one text that comes before the last of the other's first elements,
     and is not among them, is missing there; too many of these rule the pair out."""
     least = F.ceil(percent * (F.col("n_a") + F.col("n_b")) / (100 + percent))
-    passes = F.arrays_overlap("second_a", "second_b")
+    passes = _close(percent, "_a", "_b") & F.arrays_overlap("second_a", "second_b")
     for order in ("first", "second"):
         a, b = F.col(f"{order}_a"), F.col(f"{order}_b")
         known = F.least(F.array_max(a), F.array_max(b))
@@ -124,11 +148,11 @@ def _among(docs: DataFrame, wanted: DataFrame, bits: int = 1 << 26) -> DataFrame
 
 def _verified(pairs: DataFrame, sets: DataFrame, docs: DataFrame, words: int, percent: int) -> DataFrame:
     """Of the pairs (a, b), those that pass both orders and are similar by their whole sets."""
-    left, right = (sets.select(F.col("doc_id").alias(x), *(F.col(c).alias(f"{c}_{x}") for c in ("n", "first", "second"))) for x in "ab")
+    left, right = (sets.select(F.col("doc_id").alias(x), *(F.col(c).alias(f"{c}_{x}") for c in ("n", "odd0", "odd1", "first", "second"))) for x in "ab")
     passed = stored(pairs.join(left, "a").join(right, "b").where(_possible(percent)).select("a", "b"), "candidates")
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in _slices(batches):
             found = [s.view(np.int64) for s in shingle_sets(batch.column(1), words)]
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(found, pa.list_(pa.int64()))], names=["doc_id", "elements"])
 
@@ -151,27 +175,38 @@ def similar_groups(docs: DataFrame, words: int = 3, percent: int = 90) -> DataFr
     every = stored(fingerprints(docs, words, percent, common_elements(docs, words)), "fingerprints")
     sets = stored(
         every.where("n > 0").groupBy("digest").agg(
-            F.min("doc_id").alias("doc_id"), F.first("n").alias("n"), F.first("first").alias("first"), F.first("second").alias("second")
+            F.min("doc_id").alias("doc_id"), *(F.first(c).alias(c) for c in ("n", "odd0", "odd1", "first", "second"))
         ), "different-sets",
     )
     entries = sets.select("doc_id", "n", F.explode("first").alias("element"))
     fits = 100 * F.least("n", "m") >= percent * F.greatest("n", "m")
 
+    # Of most elements one text is the only holder; the others are kept for both steps.
     centers = entries.groupBy("element").agg(F.min(F.struct("doc_id", "n")).alias("c"), F.count("*").alias("texts")).where("texts > 1")
-    stars = entries.join(centers.select("element", F.col("c.doc_id").alias("a"), F.col("c.n").alias("m")), "element")
-    stars = stars.where((F.col("doc_id") > F.col("a")) & fits).select("a", F.col("doc_id").alias("b")).distinct()
+    entries = stored(entries.join(centers.select("element", F.col("c.doc_id").alias("a"), F.col("c.n").alias("m")), "element"), "shared-elements")
+    stars = entries.where((F.col("doc_id") > F.col("a")) & fits).select("a", F.col("doc_id").alias("b")).distinct()
+    one, two = (sets.select(F.col("doc_id").alias(x), *(F.col(c).alias(f"{c}_{x}") for c in ("n", "odd0", "odd1"))) for x in "ab")
+    stars = stars.join(one, "a").join(two, "b").where(_close(percent, "_a", "_b")).select("a", "b")
     links = stored(_verified(stars, sets, docs, words, percent), "star-links")
 
     groups = connected_components(links).withColumnRenamed("id", "doc_id")
-    shared = entries.join(centers.select("element"), "element").join(groups, "doc_id", "left")
-    shared = shared.withColumn("component", F.coalesce("component", "doc_id"))
+    placed = sets.select("doc_id", "odd0", "odd1").join(groups, "doc_id", "left").withColumn("component", F.coalesce("component", "doc_id"))
+    shared = entries.select("doc_id", "n", "element").join(placed, "doc_id")
     apart = shared.groupBy("element").agg(F.min("component").alias("x"), F.max("component").alias("y")).where("x < y")
     members = stored(shared.join(apart.select("element"), "element"), "still-apart")
-    held = members.select("element", "component").distinct()
-    meeting = held.join(held.select("element", F.col("component").alias("other")), "element").where("component < other")
-    pairs = meeting.join(members.select("element", "component", F.col("doc_id").alias("a"), "n"), ["element", "component"]).join(
-        members.select("element", F.col("component").alias("other"), F.col("doc_id").alias("b"), F.col("n").alias("m")), ["element", "other"]
-    ).where(fits).select("a", "b").distinct()
+    # Components that meet at an element; those of one text there are compared at once.
+    held = members.groupBy("element", "component").agg(
+        F.count("*").alias("texts"), F.min("n").alias("n"), F.max("n").alias("most"), F.min("odd0").alias("odd0"), F.min("odd1").alias("odd1")
+    )
+    one, two = (held.select("element", *(F.col(c).alias(f"{c}_{x}") for c in held.columns[1:])) for x in "ab")
+    sizes_fit = (100 * F.col("most_a") >= percent * F.col("n_b")) & (100 * F.col("most_b") >= percent * F.col("n_a"))
+    near = sizes_fit & ((F.col("texts_a") > 1) | (F.col("texts_b") > 1) | _close(percent, "_a", "_b"))
+    meeting = one.join(two, "element").where((F.col("component_a") < F.col("component_b")) & near).select("element", "component_a", "component_b")
+    left, right = (
+        members.select("element", F.col("component").alias(f"component_{x}"), F.col("doc_id").alias(x), *(F.col(c).alias(f"{c}_{x}") for c in ("n", "odd0", "odd1")))
+        for x in "ab"
+    )
+    pairs = meeting.join(left, ["element", "component_a"]).join(right, ["element", "component_b"]).where(_close(percent, "_a", "_b")).select("a", "b").distinct()
     links = links.unionByName(_verified(pairs, sets, docs, words, percent))
 
     groups = connected_components(links).withColumnRenamed("id", "doc_id")
