@@ -194,19 +194,22 @@ def similar_groups(docs: DataFrame, words: int = 3, percent: int = 90) -> DataFr
     shared = entries.select("doc_id", "n", "element").join(placed, "doc_id")
     apart = shared.groupBy("element").agg(F.min("component").alias("x"), F.max("component").alias("y")).where("x < y")
     members = stored(shared.join(apart.select("element"), "element"), "still-apart")
-    # Components that meet at an element; those of one text there are compared at once.
+    # Components that meet at an element; where each has one text there, these are the pair.
     held = members.groupBy("element", "component").agg(
-        F.count("*").alias("texts"), F.min("n").alias("n"), F.max("n").alias("most"), F.min("odd0").alias("odd0"), F.min("odd1").alias("odd1")
+        F.count("*").alias("texts"), F.min("doc_id").alias("text"), F.min("n").alias("n"), F.max("n").alias("most"), F.min("odd0").alias("odd0"), F.min("odd1").alias("odd1")
     )
     one, two = (held.select("element", *(F.col(c).alias(f"{c}_{x}") for c in held.columns[1:])) for x in "ab")
     sizes_fit = (100 * F.col("most_a") >= percent * F.col("n_b")) & (100 * F.col("most_b") >= percent * F.col("n_a"))
-    near = sizes_fit & ((F.col("texts_a") > 1) | (F.col("texts_b") > 1) | _close(percent, "_a", "_b"))
-    meeting = one.join(two, "element").where((F.col("component_a") < F.col("component_b")) & near).select("element", "component_a", "component_b")
+    met = one.join(two, "element").where((F.col("component_a") < F.col("component_b")) & sizes_fit)
+    single = (F.col("texts_a") == 1) & (F.col("texts_b") == 1)
+    pairs = met.where(single & _close(percent, "_a", "_b")).select(F.col("text_a").alias("a"), F.col("text_b").alias("b"))
+    meeting = met.where(~single).select("element", "component_a", "component_b")
     left, right = (
         members.select("element", F.col("component").alias(f"component_{x}"), F.col("doc_id").alias(x), *(F.col(c).alias(f"{c}_{x}") for c in ("n", "odd0", "odd1")))
         for x in "ab"
     )
-    pairs = meeting.join(left, ["element", "component_a"]).join(right, ["element", "component_b"]).where(_close(percent, "_a", "_b")).select("a", "b").distinct()
+    several = meeting.join(left, ["element", "component_a"]).join(right, ["element", "component_b"]).where(_close(percent, "_a", "_b"))
+    pairs = pairs.unionByName(several.select("a", "b")).distinct()
     links = links.unionByName(_verified(pairs, sets, docs, words, percent))
 
     groups = connected_components(links).withColumnRenamed("id", "doc_id")
