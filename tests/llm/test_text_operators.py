@@ -12,6 +12,7 @@ import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
+import corpus_pipeline
 from ledgerflow.llm import (
     chat,
     decontamination,
@@ -64,6 +65,12 @@ def test_similar_texts_of_empty_table(spark):
     assert similar_texts.similar_groups(spark.createDataFrame([], SCHEMA)).collect() == []
 
 
+def test_pipeline_drops_copies_with_added_text(spark):
+    text = sentence(1, 89)  # 85 runs of five words; 15 more in the copy
+    docs = spark.createDataFrame([(1, text), (2, f"{text} {sentence(2, 15)}"), (3, f"{text} {sentence(3, 30)}")], SCHEMA)
+    assert {r.doc_id for r in corpus_pipeline.drop_similar(spark, docs, "").collect()} == {1, 3}
+
+
 def test_toxicity_learns_words_and_their_disguise(spark):
     rows = [(sentence(i) + (" you zorkish fool" if i % 4 == 0 else ""), int(i % 4 == 0)) for i in range(120)]
     lexicon = toxicity.learn_lexicon(spark.createDataFrame(rows + [(None, 1), ("x", None)], "text string, toxic int"))
