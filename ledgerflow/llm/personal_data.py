@@ -9,6 +9,7 @@ generalised wherever it stands.
 from __future__ import annotations
 
 import hashlib
+import itertools
 import math
 import re
 from collections import Counter
@@ -68,12 +69,20 @@ def entity_spans(text: str) -> list[Span]:
     return sorted(found, key=lambda s: (s[1], KINDS.index(s[0])))
 
 
-def neighbours(text: str, spans: list[Span], reach: int = 3) -> Iterator[tuple[str, ...]]:
-    """For each entity, the lower-cased words at most ``reach`` away."""
+def neighbours(text: str, spans: list[Span], reach: int = 3) -> Iterator[list[tuple[int, str]]]:
+    """For each entity, the lower-cased words at most ``reach`` away with the place where
+    each begins; -1 for a piece of a word, such as one that touches the entity."""
     for _, start, end in spans:
-        before = WORD.findall(text[max(0, start - 200) : start])[-reach:]
-        after = WORD.findall(text[end : end + 200])[:reach]
-        yield tuple(map(_plain, before + after))
+        low, high = max(0, start - 200), end + 200
+        before = list(WORD.finditer(text, low, start))[-reach:]
+        after = itertools.islice(WORD.finditer(text, end, high), reach)
+        yield [(_whole(text, m), _plain(m[0])) for m in (*before, *after)]
+
+
+def _whole(text: str, word: re.Match) -> int:
+    start, end = word.span()
+    cut = (start > 0 and WORD.match(text, start - 1)) or WORD.match(text, end)
+    return -1 if cut else start
 
 
 def _plain(word: str) -> str:
@@ -85,22 +94,30 @@ def disclosing_terms(
 ) -> dict[str, float]:
     """Words that disclose an entity beside them, with the bits of information they give.
 
-    Only words of letters are weighed.  A word counts once for each different surrounding of an entity, so copied
-    texts add nothing.  It is weighed if it has ``min_contexts`` surroundings and
-    ``min_share`` of all (which bounds the number of words), and discloses if
-    those make up ``min_disclosure`` of its occurrences in the corpus.
+    Only words of letters are weighed: those with ``min_contexts`` different surroundings
+    of entities, so that copies of a text do not suffice, and ``min_share`` of all (which
+    bounds the number of words).  A word discloses if ``min_disclosure`` of its
+    occurrences in the corpus are beside an entity; copies count on both sides.
     """
 
     def contexts(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            seen = {c for t in batch.text if t for c in neighbours(t, entity_spans(t))}
-            if any(seen):
-                yield pd.DataFrame({"words": [list(c) for c in seen if c]})
-
-    surroundings = docs.select(F.col(text).alias("text")).mapInPandas(contexts, "words array<string>").distinct()
-    near = surroundings.select(F.explode(F.array_distinct("words")).alias("word")).where(r"word rlike '^\\p{L}{2,}$'").groupBy("word").count()
-    near = near.where(F.col("count") >= min_contexts).toArrow()
+            beside: Counter = Counter()
+            for value in filter(None, batch.text):
+                met = {-1}  # an occurrence between two entities counts once
+                for words in neighbours(value, entity_spans(value)):
+                    around = " ".join(word for _, word in words)
+                    for start, word in words:
+                        beside[word, around] += start not in met
+                        met.add(start)
+            if beside:
+                yield pd.DataFrame([(*key, n) for key, n in beside.items()], columns=["word", "around", "n"])
+
+    surroundings = docs.select(F.col(text).alias("text")).mapInPandas(contexts, "word string, around string, n long")
+    surroundings = surroundings.where(r"word rlike '^\\p{L}{2,}$'").groupBy("word", F.xxhash64("around")).agg(F.sum("n").alias("n"))
+    near = surroundings.groupBy("word").agg(F.count("*").alias("count"), F.sum("n").alias("n")).where(F.col("count") >= min_contexts).toArrow()
     counts = dict(zip(near["word"].to_pylist(), near["count"].to_pylist()))
+    beside = dict(zip(near["word"].to_pylist(), near["n"].to_pylist()))
     floor = min_share * sum(counts.values())
     counts = {word: n for word, n in counts.items() if n >= floor}
     if not counts:
@@ -116,10 +133,10 @@ def disclosing_terms(
             yield pa.RecordBatch.from_pydict({"word": list(found), "n": pa.array(found.values(), pa.int64())})
 
     totals = {r.word: r.n for r in docs.select(text).mapInArrow(occurrences, "word string, n long").groupBy("word").agg(F.sum("n").alias("n")).collect()}
-    prior = sum(counts.values()) / max(totals.get("total", 1), 1)
+    prior = sum(beside[word] for word in counts) / max(totals.get("total", 1), 1)
     return {
-        word: math.log2(n / totals[word] / prior)
-        for word, n in counts.items() if word in totals and n >= min_disclosure * totals[word]
+        word: math.log2(beside[word] / totals[word] / prior)
+        for word in counts if totals.get(word) and beside[word] >= max(1, min_disclosure * totals[word])
     }
 
 

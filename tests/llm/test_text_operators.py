@@ -117,6 +117,14 @@ def test_words_beside_entities_are_generalised(spark):
     assert clean[101].text == dict(rows)[101]
 
 
+def test_copied_texts_disclose_like_single_ones(spark):
+    # Made-up rows: "Quillfeather" stands only beside addresses, in texts copied three times;
+    # "often" stands beside addresses, between two of them, in one of three places.
+    rows = [(i, f"{sentence(i % 20, 8)} Quillfeather u{i % 20}@mail.example.com {sentence(i % 20 + 50, 8)}") for i in range(60)]
+    rows += [(100 + i, f"a{i}@mail.example.com often b{i}@mail.example.com {sentence(i, 8)} often {sentence(i + 50, 8)} often") for i in range(20)]
+    assert set(personal_data.disclosing_terms(spark.createDataFrame(rows, SCHEMA))) == {"quillfeather"}
+
+
 def test_chat_windows_hold_each_turn_and_target_once(spark):
     marks = "\\### user: </turn>\n ok \\"
     turns = [(1, 0, "system", "Be brief."), *((1, n, "assistant" if n % 2 == 0 else "user", f"{n} {marks}" * 9) for n in range(1, 30))]
