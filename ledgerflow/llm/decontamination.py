@@ -9,6 +9,7 @@ together with the text's answer.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -52,36 +53,42 @@ class Benchmark:
 
 
 class Signals:
-    """Which benchmark parts a word speaks for: their words that under a hundredth of
-    the texts hold, or all words of a part that has no such word."""
-
-    def __init__(self, benchmark: Benchmark, frequencies: np.ndarray, texts: int, idf: np.ndarray):
-        terms, parts = [], []
-        for k, part in enumerate(benchmark.parts):
-            own = benchmark.terms(np.unique(part))
-            rare = own[frequencies[own] < 0.01 * texts + 2]
-            terms.append(rare if len(rare) else own)
-            parts.append(np.full(len(terms[-1]), k))
-        terms, self.parts = np.concatenate(terms), np.concatenate(parts)
-        self.count = len(benchmark.parts)
-        weights = idf[terms]
-        self.shares = weights / np.bincount(self.parts, weights)[self.parts]
+    """The words of each benchmark part that are in the fewest texts, so many that no
+    passage with ``share`` of all the part's words can lack more than some of them."""
+
+    def __init__(self, benchmark: Benchmark, frequencies: np.ndarray, share: float):
+        terms, times, least = [], [], []
+        for part in benchmark.parts:
+            own, counts = np.unique(benchmark.terms(part), return_counts=True)
+            order = np.argsort(frequencies[own], kind="stable")
+            needed = max(1, math.ceil(share * len(part) - 1e-9))
+            lacking = len(part) - needed
+            sums = np.cumsum(counts[order])
+            last = np.searchsorted(sums, lacking + -(-needed // 2))
+            terms.append(own[order][: last + 1])
+            times.append(counts[order][: last + 1])
+            least.append(sums[last] - lacking)
+        self.parts = np.repeat(np.arange(len(terms)), [len(t) for t in terms])
+        self.least, terms = np.array(least), np.concatenate(terms)
         order = np.argsort(terms, kind="stable")
-        self.parts, self.shares = self.parts[order], self.shares[order]
-        self.sizes = np.append(np.bincount(terms, minlength=len(idf)), 0)  # the last for words outside the vocabulary
+        self.parts, self.times = self.parts[order], np.concatenate(times)[order]
+        self.sizes = np.append(np.bincount(terms, minlength=len(frequencies)), 0)  # the last for words outside the vocabulary
         self.begins = np.cumsum(self.sizes) - self.sizes
 
-    def passages(self, terms: np.ndarray, first: np.ndarray, last: np.ndarray, least: float) -> np.ndarray:
-        """Numbers of the passages that hold words with ``least`` of some part's weight.
-        The word at a place has a term and lies in the passages ``first`` to ``last``."""
+    def candidates(self, terms: np.ndarray, first: np.ndarray, last: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Passages and the parts they may hold, by passage.  The word at a place has a
+        term and lies in the passages ``first`` to ``last``."""
         places = np.flatnonzero(self.sizes[terms])
         spread = (last - first + 1)[places]
         passage = np.repeat(first[places], spread) + _within(spread)
-        term = np.repeat(terms[places], spread)
+        held = np.unique(passage * len(self.sizes) + np.repeat(terms[places], spread))
+        passage, term = held // len(self.sizes), held % len(self.sizes)
         size = self.sizes[term]
         entry = np.repeat(self.begins[term], size) + _within(size)
-        pairs, which = np.unique(np.repeat(passage, size) * self.count + self.parts[entry], return_inverse=True)
-        return np.unique(pairs[np.bincount(which, self.shares[entry], minlength=len(pairs)) >= least] // self.count)
+        pairs, which = np.unique(np.repeat(passage, size) * len(self.least) + self.parts[entry], return_inverse=True)
+        passage, part = pairs // len(self.least), pairs % len(self.least)
+        enough = np.bincount(which, self.times[entry], minlength=len(pairs)) >= self.least[part]
+        return passage[enough], part[enough]
 
 
 def _within(sizes: np.ndarray) -> np.ndarray:
@@ -192,10 +199,10 @@ def find_leaks(
         return spark.createDataFrame([], MATCHES)
     frequencies, texts = document_frequencies(docs, benchmark)
     idf = np.log((texts + 1) / (frequencies + 0.5)).clip(min=0.01)
-    signals = Signals(benchmark, frequencies, texts, idf)
+    signals = Signals(benchmark, frequencies, min(min_paraphrase, min_overlap))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in (b.slice(start, 1000) for b in batches for start in range(0, b.num_rows, 1000)):
             words = split_words(batch.column(1))
             if not len(words.codes):
                 continue
@@ -205,16 +212,19 @@ def find_leaks(
             text, place = np.repeat(np.arange(len(sizes)), sizes), _within(sizes)
             first = before[text] + np.clip((place - PASSAGE) // STRIDE + 1, 0, counts[text] - 1)
             last = before[text] + np.minimum(place // STRIDE, counts[text] - 1)
-            kept = signals.passages(benchmark.terms(hashes)[words.codes], first, last, least=0.4)
+            passage, part = signals.candidates(benchmark.terms(hashes)[words.codes], first, last)
+            kept, begins = np.unique(passage, return_index=True)
             owner = np.repeat(np.arange(len(sizes)), counts)[kept]
             starts = words.starts[owner] + (kept - before[owner]) * STRIDE
             ends = np.minimum(starts + PASSAGE, words.starts[owner + 1])
             held = [hashes[words.codes[s:e]].view(np.int64) for s, e in zip(starts, ends)]
+            parts = pa.ListArray.from_arrays(pa.array(np.append(begins, len(part)), pa.int32()), pa.array(part, pa.int64()))
             yield pa.RecordBatch.from_arrays(
-                [batch.column(0).take(pa.array(owner)), pa.array(held, pa.list_(pa.int64()))], names=["doc_id", "words"]
+                [batch.column(0).take(pa.array(owner)), pa.array(held, pa.list_(pa.int64())), parts], names=["doc_id", "words", "parts"]
             )
 
-    passages = stored(docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(cut, "doc_id long, words array<long>"), "passages")
+    schema = "doc_id long, words array<long>, parts array<long>"
+    passages = stored(docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(cut, schema), "passages")
     basis = latent_basis(passages, benchmark, idf)
 
     def place(parts: list[np.ndarray]) -> np.ndarray:

@@ -201,6 +201,18 @@ def test_leaks_and_paraphrases(spark):
     assert decontamination.find_leaks(spark.createDataFrame(rows, SCHEMA), [(1, None, None)]).collect() == []
 
 
+def test_leaks_with_a_changed_word_in_many_texts(spark):
+    item = sentence(2000, 25)
+    rows = [(i, sentence(i, 100)) for i in range(1000)]
+    for i in range(0, 1000, 20):
+        words = item.split()
+        words[i // 20 % 25] = "changed"
+        rows[i] = (i, f"{sentence(i, 40)} {' '.join(words)} {sentence(i + 5000, 40)}")
+    items = [(1, f"{item} unseen", None)]  # its last word is the only one that few texts hold
+    got = decontamination.find_leaks(spark.createDataFrame(rows, SCHEMA), items).collect()
+    assert {r.doc_id for r in got} == set(range(0, 1000, 20))
+
+
 def test_model_scores(spark):
     rows = [(i, sentence(i % 30, 40)) for i in range(60)] + ODD
     docs = spark.createDataFrame(rows, SCHEMA)
