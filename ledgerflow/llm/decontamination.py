@@ -1,10 +1,10 @@
 """Benchmark decontamination by latent semantic retrieval.
 
-Benchmark texts and passages of the corpus become TF-IDF vectors, and a
-distributed randomised singular value decomposition gives them a small common
-space.  Passages near a benchmark text there are candidates.  A candidate is a
-leak if it holds most of the text's words in their order, or fewer words
-together with the text's answer.
+Passages that hold enough words of a benchmark text to be a leak are candidates.  A
+candidate is a leak if it holds most of the text's words in their order, or fewer
+words together with the text's answer.  Words in order may be chance where they are
+scattered: then the passage must also be near the text in a small common space, which
+a distributed randomised singular value decomposition of TF-IDF vectors gives.
 """
 
 from __future__ import annotations
@@ -181,6 +181,14 @@ def common_subsequence(a: np.ndarray, b: np.ndarray) -> int:
     return len(a) - open_.bit_count()
 
 
+def compact_subsequence(part: np.ndarray, words: np.ndarray) -> int:
+    """The longest common subsequence within a stretch of twice the part's length.
+    Such stretches begin at every half length, so each of 1.5 lengths lies in one."""
+    size, step = 2 * len(part), max(1, len(part) // 2)
+    starts = range(0, max(1, len(words) - size + step), step)
+    return max(common_subsequence(part, words[s : s + size]) for s in starts)
+
+
 def find_leaks(
     docs: DataFrame, items: list[tuple[int, str | None, str | None]], min_cosine: float = 0.5,
     min_overlap: float = 0.75, min_paraphrase: float = 0.55, min_words: int = 5,
@@ -190,8 +198,11 @@ def find_leaks(
     ``overlap`` is the share of the benchmark text's words found in order in one
     passage.  From ``min_overlap`` it is a leak; from ``min_paraphrase`` it is one
     if the answer's words are there too (without an answer, the text's last
-    sentence).  Benchmark texts under ``min_words`` words never match, nor do null
-    and empty texts.  For a text in several parts the strongest counts.
+    sentence).  Where no stretch of about the text's length holds that many words, they
+    must also have a ``cosine`` of ``min_cosine`` to the text.  It compares only words of
+    the text itself, so neither the words around it nor other benchmark texts lower it.
+    Benchmark texts under ``min_words`` words never match, nor do null and empty texts.
+    For a text in several parts the strongest counts.
     """
     benchmark = Benchmark([i for i in items if len((i[1] or "").split()) >= min_words])
     spark = docs.sparkSession
@@ -235,16 +246,23 @@ def find_leaks(
 
     def match(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            held = [np.array(w, np.int64).view(np.uint64) for w in batch.words]
-            cosines, out = place(held) @ targets.T, []
-            for row, k in zip(*np.nonzero(cosines >= min_cosine)):
-                part, answer = benchmark.parts[k], benchmark.answers[k]
-                overlap = common_subsequence(part, held[row]) / len(part)
-                if overlap >= min_paraphrase:
-                    answered = len(answer) > 0 and common_subsequence(answer, held[row]) == len(answer)
-                    if answered or overlap >= min_overlap:
-                        out.append((batch.doc_id[row], benchmark.items[k], cosines[row, k], overlap, answered))
-            yield pd.DataFrame(out, columns=["doc_id", "item_id", "cosine", "overlap", "answered"])
+            out, common = [], []
+            for doc, words, parts in zip(batch.doc_id, batch.words, batch.parts):
+                held = np.array(words, np.int64).view(np.uint64)
+                for k in parts:
+                    part, answer = benchmark.parts[k], benchmark.answers[k]
+                    overlap = common_subsequence(part, held) / len(part)
+                    if overlap < min(min_paraphrase, min_overlap):
+                        continue
+                    answered = len(answer) > 0 and common_subsequence(answer, held) == len(answer)
+                    least = min(min_paraphrase, min_overlap) if answered else min_overlap
+                    if overlap >= least:
+                        compact = compact_subsequence(part, held) >= least * len(part)
+                        out.append((doc, benchmark.items[k], k, overlap, answered, compact))
+                        common.append(held[np.isin(held, part)])
+            found = pd.DataFrame(out, columns=["doc_id", "item_id", "part", "overlap", "answered", "compact"])
+            found["cosine"] = (place(common) * targets[found.part.to_numpy(int)]).sum(axis=1)
+            yield found.loc[found.compact.astype(bool) | (found.cosine >= min_cosine), ["doc_id", "item_id", "cosine", "overlap", "answered"]]
 
     return passages.mapInPandas(match, MATCHES).groupBy("doc_id", "item_id").agg(
         F.max("cosine").alias("cosine"), F.max("overlap").alias("overlap"), F.max("answered").alias("answered")

@@ -213,6 +213,13 @@ def test_leaks_with_a_changed_word_in_many_texts(spark):
     assert {r.doc_id for r in got} == set(range(0, 1000, 20))
 
 
+def test_copies_are_found_among_thousands_of_benchmark_texts(spark):
+    items = [(i, sentence(10000 + i, 12 + i % 20), None) for i in range(3000)]
+    rows = [(i, f"{sentence(i, 60)} {items[i * 7][1]} {sentence(i + 5000, 60)}") for i in range(400)]
+    got = decontamination.find_leaks(spark.createDataFrame(rows, SCHEMA), items).collect()
+    assert {(r.doc_id, r.item_id) for r in got} == {(i, i * 7) for i in range(400)}
+
+
 def test_model_scores(spark):
     rows = [(i, sentence(i % 30, 40)) for i in range(60)] + ODD
     docs = spark.createDataFrame(rows, SCHEMA)
