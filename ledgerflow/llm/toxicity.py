@@ -103,7 +103,7 @@ def _cover(texts: list[list[str]], weights: dict[str, float]) -> list[str]:
     """Few terms that together explain the texts: again and again the term with the
     largest gain, of equals the heaviest, then the longest.  A text counts half as
     much for each chosen term that it holds, so words that recur only because a text
-    was copied gain little; a term needs a gain of 2 and of a hundredth of the texts."""
+    was copied gain little; a term needs a gain of 2, however many texts there are."""
     holders: dict[str, list[int]] = {}
     for i, terms in enumerate(texts):
         for term in terms:
@@ -112,7 +112,7 @@ def _cover(texts: list[list[str]], weights: dict[str, float]) -> list[str]:
     chosen: list[str] = []
     while holders:
         gains = {term: left[held].sum() for term, held in holders.items()}
-        holders = {term: held for term, held in holders.items() if gains[term] >= max(2, len(texts) / 100)}
+        holders = {term: held for term, held in holders.items() if gains[term] >= 2}
         if not holders:
             break
         best = max(holders, key=lambda t: (gains[t], weights[t], len(t), t))

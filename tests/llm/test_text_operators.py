@@ -80,6 +80,14 @@ def test_toxicity_learns_words_and_their_disguise(spark):
     assert all(0 <= s < 0.5 for s in scores.values()) and len(scores) == 8
 
 
+def test_rare_toxic_words_stay_with_many_labels(spark):
+    toxic = [(f"{sentence(i, 12)} {'blarfing' if i % 120 == 0 else 'zorkish'}", 1) for i in range(600)]
+    clean = [(sentence(1000 + i, 12), 0) for i in range(4000)]
+    lexicon = toxicity.learn_lexicon(spark.createDataFrame(toxic + clean, "text string, toxic int"))
+    assert min(lexicon.scores([f"{sentence(9000, 12)} {word}" for word in ("blarfing", "zorkish")])) > 0.5
+    assert lexicon.scores([sentence(9001, 12)])[0] < 0.5
+
+
 def test_exception_phrase_takes_weight_back():
     lexicon = toxicity.Lexicon({"idiot": 5.0}, {"idiot board": 5.0}, slope=3.0, offset=5.0)
     harmful, harmless = lexicon.scores(["an idiot here", "an idiot board here"])
