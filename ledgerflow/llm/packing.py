@@ -16,6 +16,7 @@ from __future__ import annotations
 
 import os
 from collections.abc import Iterator
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -26,42 +27,62 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from ledgerflow.llm.tables import read_table, stored
-from ledgerflow.llm.words import concatenate
 from ledgerflow.operators.running import overlaps, with_running
 
-KNOWN_WORDS = 200_000  # remembered by a worker: some 40 MB
-SLICE = 1 << 22  # characters that are encoded at once
+KNOWN_WORDS = 400_000  # remembered by a worker: some 30 MB
+SLICE = 1 << 23  # bytes of text that are encoded at once
 _encoders: dict[str, "WordIds"] = {}
 
 
 class WordIds:
-    """Ids of texts for a tokenizer that drops white space, each different word encoded once."""
+    """Ids of texts for a lower-casing tokenizer that drops white space and never joins
+    letters with marks: each different word is encoded once, and the first words seen
+    stay known."""
 
     def __init__(self, path: str):
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         self.tokenizer = Tokenizer.from_file(path)
-        self.known: dict[str, bytes] = {}
+        self.words, self.sizes, self.ids = pa.array([], pa.string()), np.zeros(0, np.int64), np.zeros(0, "<u4")
+
+    def split(self, texts: pa.Array) -> pa.ListArray:
+        """The texts' words, with sentence marks apart, so that fewer differ."""
+        texts = pc.fill_null(texts, "")
+        apart = pc.replace_substring_regex(pc.ascii_lower(texts), "([a-z])([.,;:!?])", r"\1 \2")
+        apart = pc.replace_substring_regex(apart, "([.,;:!?])([a-z])", r"\1 \2")
+        # The names of special tokens, as in <|name|>, stay as they are written.
+        return pc.ascii_split_whitespace(pc.if_else(pc.match_substring(texts, "<|"), texts, apart))
 
     def encode(self, texts: pa.Array, end_id: int) -> tuple[np.ndarray, np.ndarray]:
         """All ids one after the other, each text closed by ``end_id``, and where each text ends."""
-        words = pc.ascii_split_whitespace(pc.fill_null(texts, ""))
+        words = self.split(texts)
         offsets = words.offsets.to_numpy() - words.offsets[0].as_py()
         found = words.flatten().dictionary_encode()
-        names = found.dictionary.to_pylist()
-        new = [w for w in names if w not in self.known]
-        encoded = self.tokenizer.encode_batch_fast(new, add_special_tokens=False)
-        fresh = dict(zip(new, (np.array(e.ids, "<u4").tobytes() for e in encoded)))
-        pieces = [fresh[w] if w in fresh else self.known[w] for w in names] + [np.array([end_id], "<u4").tobytes()]
-        if len(self.known) + len(fresh) > KNOWN_WORDS:
-            self.known = {}
-        self.known.update(list(fresh.items())[:KNOWN_WORDS])
-        codes = np.insert(found.indices.to_numpy().astype(np.int64), offsets[1:], len(names))
-        ids, ends = concatenate(pieces, codes, "<u4")
-        return ids, ends[offsets[1:] + np.arange(1, len(offsets))]
+        known = pc.index_in(found.dictionary, value_set=self.words)
+        missing = known.is_null().to_numpy(zero_copy_only=False)
+        new = found.dictionary.filter(known.is_null())
+        lists = [e.ids for e in self.tokenizer.encode_batch_fast(new.to_pylist(), add_special_tokens=False)]
+        new_sizes = np.fromiter(map(len, lists), np.int64, len(lists))
+        new_ids = np.fromiter(chain.from_iterable(lists), "<u4", int(new_sizes.sum()))
+
+        place = known.fill_null(0).to_numpy().astype(np.int64)
+        place[missing] = len(self.words) + np.arange(len(new))
+        sizes = np.concatenate([self.sizes, new_sizes, [1]])
+        held = np.concatenate([self.ids, new_ids, np.array([end_id], "<u4")])
+        codes = np.insert(place[found.indices.to_numpy()], offsets[1:], len(sizes) - 1)
+        ends = np.cumsum(sizes[codes])
+        first = (np.cumsum(sizes) - sizes)[codes] - (ends - sizes[codes])
+        ids = held[np.repeat(first, sizes[codes]) + np.arange(ends[-1] if len(ends) else 0)]
+
+        kept = max(0, min(len(new), KNOWN_WORDS - len(self.words)))
+        if kept:
+            self.words = pa.concat_arrays([self.words, new[:kept]])
+            self.ids = np.append(self.ids, new_ids[: new_sizes[:kept].sum()])
+            self.sizes = np.append(self.sizes, new_sizes[:kept])
+        return ids, ends[offsets[1:] + np.arange(len(offsets) - 1)]
 
 
 def text_slices(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
-    """The batch in slices of whole texts, each of about ``SLICE`` characters."""
+    """The batch in slices of whole texts, each of about ``SLICE`` bytes."""
     sizes = np.cumsum(pc.fill_null(pc.binary_length(batch.column(1)), 0).to_numpy(zero_copy_only=False))
     first = 0
     while first < batch.num_rows:

@@ -11,7 +11,7 @@ from ledgerflow.llm import packing
 from ledgerflow.llm.tables import read_table
 
 VOCABULARY = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
-ODD = [None, "", " \n  ", "It's 2024,\tŻółć! don't", "áb   x", "word " * 30_000, "same", "same", "end.\nNext,", "Σας ΟΔΟΣ"]
+ODD = [None, "", " \n  ", "It's 2024,\tŻółć! don't", "áb   x", "word " * 30_000, "same", "same", "end.\nNext,", "Σας ΟΔΟΣ", "I\u0307 e\u0301.A\u030a,E\u0301!?b :c", "<|endoftext|>.A <|ENDOFTEXT|>", "a.b.c,.d's.'t"]
 
 
 def sequences(pieces, texts, length):
