@@ -65,8 +65,8 @@ def summed(blocks: DataFrame, part: Callable[[np.ndarray], np.ndarray], shape: t
         yield pa.RecordBatch.from_arrays([pa.array(np.arange(shape[0])), *map(pa.array, total.T)], ["row", *names])
 
     parts = blocks.select("size", "x").mapInArrow(add, ", ".join(["row long", *[f"{n} double" for n in names]]))
-    found = parts.groupBy("row").agg(*[F.sum(n).alias(n) for n in names]).orderBy("row").toPandas()
-    return found[names].to_numpy().reshape(shape)
+    found = parts.groupBy("row").agg(*[F.sum(n).alias(n) for n in names]).toPandas()
+    return found.sort_values("row")[names].to_numpy().reshape(shape)
 
 
 @dataclass
