@@ -22,6 +22,8 @@ class LedgerRules:
     cancel_prefix: str = "Anulowanie"
     # a cancelled settlement
     cancel_text: str = "Anulowanie rozliczenia"
+    # a cancelled transaction
+    cancel_transaction_text: str = "Anulowanie transakcji"
     # a reposted payment
     repost_text: str = "Przeksięgowanie wpłaty"
     # shown in place of a ledger account for a reposting
@@ -91,6 +93,8 @@ SEPTEMBER = Period("2023-09-01 00:00:00", "2023-09-30 00:00:00")
 AUGUST_TO_SEPTEMBER = Period("2023-08-01 00:00:00", "2023-09-30 00:00:00")
 THIRD_OF_OCTOBER = Period("2023-10-03 00:00:00", "2023-10-03 00:00:00")
 
+ACADEMIC_YEAR = Period("2022-10-01 00:00:00", "2023-09-30 00:00:00")
+
 # The sponsor account that makes about a tenth of all payments; the default
 # subject of the single-account audit trail.
 SPONSOR_ACCOUNT = "200-0000000042"

@@ -15,6 +15,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from ledgerflow.config import (
+    ACADEMIC_YEAR,
     AUGUST,
     AUGUST_TO_SEPTEMBER,
     DEFAULT_RULES,
@@ -29,6 +30,7 @@ from ledgerflow.config import (
 from ledgerflow.operators import predicates as P
 from ledgerflow.operators.allocation import allocations as _allocations
 from ledgerflow.plans import controls as C
+from ledgerflow.plans import followup as U
 from ledgerflow.plans import maintenance as M
 from ledgerflow.plans import reports as R
 from ledgerflow.plans import steps as S
@@ -323,6 +325,36 @@ def audit_ledger(spark, source, rules: LedgerRules = DEFAULT_RULES):
     return C.audit_ledger(load_ledger(spark, source, ALL_TABLES), rules)
 
 
+# What is still open -------------------------------------------------------------------
+
+
+def open_charges(spark, source, as_of="2025-09-30", rules: LedgerRules = DEFAULT_RULES):
+    """Charges that are not fully settled: what is owed, by whom and for how long."""
+    return U.open_charges(load_ledger(spark, source, ["transactions", "entries", "charges"]), as_of, rules)
+
+
+def settlement_proposals(spark, source, as_of="2025-09-30", rules: LedgerRules = DEFAULT_RULES):
+    """Which open charges the unused bank payments should settle, oldest first."""
+    return U.settlement_proposals(load_ledger(spark, source, ["transactions", "entries", "charges"]), as_of, rules)
+
+
+def bank_money_destinations(spark, source, start=None, end=None, rules: LedgerRules = DEFAULT_RULES):
+    """Where a period's bank money ended up once repostings are followed."""
+    led = load_ledger(spark, source, TRACE_TABLES)
+    return U.bank_money_destinations(led, _period(FIRST_HALF_OF_OCTOBER, start, end), rules)
+
+
+def unnamed_payers(spark, source, rules: LedgerRules = DEFAULT_RULES):
+    """Bank payments nobody is known to have made, with students named in their titles."""
+    return U.unnamed_payers(load_ledger(spark, source, ("transactions",) + PAYER_TABLES), rules)
+
+
+def late_payments(spark, source, start=None, end=None, closed_at="2023-10-01 00:00:00", rules=DEFAULT_RULES):
+    """Bank payments of a period booked after its close, with amounts per ledger account."""
+    led = load_ledger(spark, source, TRACE_TABLES + ("bookings",))
+    return U.late_payments(led, _period(ACADEMIC_YEAR, start, end), closed_at, rules)
+
+
 # Jobs that write ---------------------------------------------------------------------
 
 
@@ -331,6 +363,13 @@ def ledger_ingest(spark, source, output_dir=None):
     return M.ingest_tables(spark, source, f"{job_folder(spark, 'ledger_ingest', output_dir)}/{run_id()}")
 
 
+def journal_repair(spark, source, output_dir=None, rules: LedgerRules = DEFAULT_RULES):
+    """Write the journal's usable entries, texts repaired, and those set aside, to a new
+    run folder; returns the entries concerned."""
+    target = f"{job_folder(spark, 'journal_repair', output_dir)}/{run_id()}"
+    return M.repair_journal(spark, load_ledger(spark, source, ["transactions", "entries"]), target, rules)
+
+
 def period_close(spark, source, output_dir=None, start=None, end=None, rules: LedgerRules = DEFAULT_RULES):
     """Write the period's detail and summary tables and its TSV export; returns the summary."""
     led = load_ledger(spark, source, ALL_TABLES)

@@ -69,6 +69,27 @@ def walk_paths(roots: DataFrame, leaving: DataFrame, entering: DataFrame) -> Dat
     )
 
 
+def reached_transactions(starts: DataFrame, leaving: DataFrame, entering: DataFrame) -> DataFrame:
+    """``txn_id`` of every transaction that money from the starts reaches, the starts
+    included, each once.
+
+    ``starts`` has ``txn_id``; the sides are those of ``repost_sides``.  Only whole sets
+    are kept, never the ways through the hops, so branches that meet again cost nothing.
+    Each round passes on through the documents of the transactions found last.
+    """
+    ensure_checkpoint_dir(starts.sparkSession)
+    leaving, entering = (side.persist(StorageLevel.MEMORY_AND_DISK) for side in (leaving, entering))
+    found = latest = starts.select("txn_id").distinct().checkpoint()
+    while not latest.isEmpty():
+        left_through = leaving.join(latest, leaving["src"] == latest["txn_id"], "left_semi").select("document_id")
+        entered = entering.join(left_through, "document_id", "left_semi").select(F.col("dst").alias("txn_id")).distinct()
+        latest = entered.join(found, "txn_id", "left_anti").checkpoint()
+        found = found.unionByName(latest)
+    leaving.unpersist()
+    entering.unpersist()
+    return found
+
+
 def follow_reposts(starts: DataFrame, entries: DataFrame, rules: LedgerRules = DEFAULT_RULES) -> DataFrame:
     """Where the money of each reposting start ended up.
 

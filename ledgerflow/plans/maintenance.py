@@ -48,6 +48,63 @@ def ingest_tables(spark: SparkSession, source: str, target: str) -> DataFrame:
     return reduce(DataFrame.unionByName, counts)
 
 
+# Copies of one row that a single task writes.
+_COPIES = 10_000
+
+
+def _repeated(df: DataFrame, times: str) -> DataFrame:
+    """Each row ``times`` times.  A row with very many copies is spread over several tasks."""
+    few = df.where(F.col(times) <= _COPIES)
+    many = df.where(F.col(times) > _COPIES).withColumn(
+        "__part", F.explode(F.sequence(F.lit(0), F.floor((F.col(times) - 1) / _COPIES).cast("int")))
+    )
+    many = many.repartition("__part", "document_id").withColumn(times, F.least(F.lit(_COPIES), F.col(times) - F.col("__part") * _COPIES))
+    rows = few.unionByName(many.drop("__part"))
+    return rows.withColumn("__copy", F.explode(F.array_repeat(F.lit(0), F.col(times).cast("int")))).drop("__copy", times)
+
+
+def repair_journal(spark: SparkSession, ledger: Ledger, target: str, rules: LedgerRules = DEFAULT_RULES) -> DataFrame:
+    """Split the journal into entries the reports can use and entries they cannot.
+
+    An entry is set aside in ``<target>/quarantine`` for the first reason that holds:
+    ``no_transaction`` (its transaction does not exist), ``no_amount``, or ``repeated``
+    (all but one of several equal rows).  The others make ``<target>/journal``.  There, a
+    text that differs from one of the texts with a meaning only in case or white space is
+    replaced by that text.  ``target`` is a new folder; both tables together have as many
+    rows as the journal.
+
+    Returns a row for each entry set aside or repaired, read from what was written.
+    Equal rows are counted before anything else, so a row repeated millions of times
+    moves as one.
+    """
+    meant = [rules.cancel_text, rules.cancel_transaction_text, rules.repost_text, rules.interest_text]
+    plain = F.lower(F.trim(F.regexp_replace("entry_text", r"(?U)\s+", " ")))
+    repaired = F.coalesce(*[F.when(plain == text.lower(), F.lit(text)) for text in meant], F.col("entry_text"))
+    columns = [f.name for f in SCHEMAS["journal_entries"].fields]
+    known = ledger.transactions.select("txn_id", F.lit(True).alias("known"))
+    counted = ledger.entries.groupBy(*columns).agg(F.count(F.lit(1)).alias("times")).join(known, "txn_id", "left")
+    unusable = F.when(F.col("known").isNull(), "no_transaction").when(F.col("credit").isNull(), "no_amount")
+    counted = counted.select(*columns, "times", unusable.alias("problem"), repaired.alias("repaired_text"))
+    counted = counted.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        usable = counted.where("problem is null")
+        changed = ~F.col("entry_text").eqNullSafe(F.col("repaired_text"))
+        journal = usable.withColumn("original_text", F.when(changed, F.col("entry_text"))).withColumn("entry_text", F.col("repaired_text"))
+        journal.select(*columns, "original_text").write.mode("errorifexists").parquet(f"{target}/journal")
+        copies = usable.withColumns({"times": F.col("times") - 1, "problem": F.lit("repeated")}).where("times > 0")
+        aside = counted.where("problem is not null").unionByName(copies).drop("repaired_text")
+        _repeated(aside, "times").write.mode("errorifexists").parquet(f"{target}/quarantine")
+    finally:
+        counted.unpersist()
+    common = ["txn_id", "document_id", "credit"]
+    kept = spark.read.parquet(f"{target}/journal").where("original_text is not null")
+    return spark.read.parquet(f"{target}/quarantine").select(
+        *common, "entry_text", "problem", F.lit(None).cast("string").alias("repaired_text")
+    ).unionByName(
+        kept.select(*common, F.col("original_text").alias("entry_text"), F.lit("text").alias("problem"), F.col("entry_text").alias("repaired_text"))
+    )
+
+
 def detail_rows(alloc: DataFrame, ledger: Ledger, payments: DataFrame, rules: LedgerRules) -> DataFrame:
     """The payment_detail projection of FINAL allocation rows of ``payments``."""
     df = with_payer(alloc, ledger, payments, rules)

@@ -58,7 +58,23 @@ FEE_PROPOSALS = T.StructType(
     ]
 )
 
-# Ledger role -> stored table name.
+CHARGES = T.StructType(
+    [
+        T.StructField("txn_id", T.LongType()),
+        T.StructField("amount", T.DecimalType(18, 2)),
+        T.StructField("due_on", T.DateType()),
+        T.StructField("person_id", T.LongType()),
+    ]
+)
+
+BOOKINGS = T.StructType(
+    [
+        T.StructField("txn_id", T.LongType()),
+        T.StructField("booked_at", T.TimestampNTZType()),
+    ]
+)
+
+# Ledger role -> stored table name, for the six tables that the reports read.
 TABLE_FILES = {
     "transactions": "fin_transactions",
     "entries": "journal_entries",

@@ -108,9 +108,19 @@ def scan_fee_proposals(spark: SparkSession, folder: str, check: bool = True) ->
     return read_table(spark, _path(folder, "fee_proposals"), S.FEE_PROPOSALS, check)
 
 
+def scan_charges(spark: SparkSession, folder: str, check: bool = True) -> DataFrame:
+    """Terms of each charge: amount, due date and the student charged."""
+    return read_table(spark, _path(folder, "charges"), S.CHARGES, check)
+
+
+def scan_bookings(spark: SparkSession, folder: str, check: bool = True) -> DataFrame:
+    """When each transaction was entered in the system."""
+    return read_table(spark, _path(folder, "transaction_bookings"), S.BOOKINGS, check)
+
+
 @dataclass(frozen=True)
 class Ledger:
-    """The six ledger tables as DataFrames with their declared columns.
+    """The ledger tables as DataFrames with their declared columns.
 
     Any table may be None when a job does not need it.
     """
@@ -121,6 +131,8 @@ class Ledger:
     persons: DataFrame | None = None
     students: DataFrame | None = None
     fee_proposals: DataFrame | None = None
+    charges: DataFrame | None = None
+    bookings: DataFrame | None = None
 
     def with_entries(self, entries: DataFrame) -> "Ledger":
         return replace(self, entries=entries)
@@ -133,14 +145,16 @@ _SCANS = {
     "persons": scan_persons,
     "students": scan_students,
     "fee_proposals": scan_fee_proposals,
+    "charges": scan_charges,
+    "bookings": scan_bookings,
 }
 
 
 def load_ledger(spark: SparkSession, folder: str, tables=None, check: bool = True) -> Ledger:
     """Load the ledger tables stored as ``<folder>/<table>.parquet``.
 
-    ``tables`` names the roles to load (all six by default); the others stay
+    ``tables`` names the roles to load (the six of the reports by default); the others stay
     None, so a job reads only what it uses.
     """
-    roles = list(_SCANS) if tables is None else list(tables)
+    roles = list(S.TABLE_FILES) if tables is None else list(tables)
     return Ledger(**{role: _SCANS[role](spark, folder, check) for role in roles})
