@@ -1,39 +1,37 @@
 """A stored FINAL allocation table kept current as journal entries arrive.
 
-Journal entries arrive in batches, each with an id.  The store keeps
+Journal entries arrive in batches, each with an id that grows.  The store keeps
 
+    settings/                        period and number of buckets it was made with
     entries/bucket=<b>/batch=<id>/   every entry, by the bucket of its document
     interest/batch=<id>/             the interest entries again, for the interest join
-    allocations/bucket=<b>/          the allocation rows of the documents of bucket b
+    allocations/batch=<id>/          the rows of the documents that the batch touched
+    compacted/through=<id>/          the whole table as it was after a batch
 
 ``apply(batch, id)``
 
-1. stores the batch (replacing exactly the partitions of that batch id, so a
-   batch applied twice is stored once);
-2. finds the touched buckets: those of the batch's documents, and those whose
-   stored allocation rows point at a transaction that got a new interest entry
-   (the interest account of those rows changes);
-3. recomputes the allocations of the touched buckets from their stored
-   entries (partition pruning reads only those buckets) and the interest
-   store, and replaces those buckets of ``allocations/`` (dynamic partition
-   overwrite); other buckets stay.
-
-A bucket's rows are a function of the stored entries alone, so applying a
-batch again, or again after a stop at any point, leaves the same table.
-Adding entries never removes a (spend, counterpart) pair, so a bucket that
-held rows always gets rows back.  A document whose spend or counterpart has not
-arrived yet has no rows; it is computed when the missing entry arrives, with
-the interest entries stored by then.  After the last batch the table equals
-``allocations`` over all entries.  The work of a batch grows with the buckets
-it touches; choose ``buckets`` so that one bucket of allocations is a
-comfortable task.
+1. stores the batch, replacing what the same batch id stored before;
+2. finds the touched documents: those of the batch, and those with an entry of a
+   transaction that got an interest entry in the batch (it may change their account);
+3. computes the allocations of these documents from all their stored entries and writes
+   them to the batch's own folder.
+
+A document's rows in the table are those of the latest batch that touched it.  Adding
+entries never removes a (spend, counterpart) pair, so a document that had rows has rows
+in every later batch that touches it.  A small batch therefore writes only its own
+documents and those its interest entries affect; no stored row is rewritten.
+
+Restarts: all three steps depend on stored entries alone and replace the folders of their
+own batch, so a batch applied again, or again after a stop at any point, leaves the same
+table.  After the last batch the table equals ``allocations`` over all entries.
+
+``compact()`` writes the whole table once, so that later reads skip the older batches.
 """
 
 from __future__ import annotations
 
 from pyspark import StorageLevel
-from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerflow.config import DEFAULT_RULES, LedgerRules, Period, Policy
@@ -43,14 +41,19 @@ from ledgerflow.sources import schemas as S
 from ledgerflow.sources.tables import Ledger
 
 ENTRY_COLUMNS = [f.name for f in S.ENTRIES.fields]
+SETTINGS = "buckets int, start string, end string"
 
 
-def document_bucket(buckets: int, column: str = "document_id"):
+def document_bucket(buckets: int, column: str = "document_id") -> Column:
     return F.pmod(F.xxhash64(F.col(column)), F.lit(buckets))
 
 
 class AllocationStore:
-    """FINAL allocations of ``period`` stored under ``root``, merged per document bucket."""
+    """FINAL allocations of ``period`` stored under ``root``, merged per document.
+
+    A store is opened again with the same period and number of buckets; other ones are
+    refused, since the stored entries could not be found or would mix two periods.
+    """
 
     def __init__(
         self,
@@ -69,90 +72,100 @@ class AllocationStore:
         self.period = period
         self.rules = rules
         self.buckets = buckets
-
-    @property
-    def entries_path(self) -> str:
-        return f"{self.root}/entries"
-
-    @property
-    def interest_path(self) -> str:
-        return f"{self.root}/interest"
-
-    @property
-    def allocations_path(self) -> str:
-        return f"{self.root}/allocations"
-
-    def _read(self, path: str) -> DataFrame | None:
-        try:
-            return self.spark.read.parquet(path)
-        except AnalysisException:
-            return None
-
-    def _entries(self, path: str) -> DataFrame:
-        df = self._read(path)
-        return self.spark.createDataFrame([], S.ENTRIES) if df is None else df
+        self._check_settings()
+
+    def _exists(self, name: str) -> bool:
+        """Whether a write to the folder ``name`` of the store was ever finished."""
+        path = self.spark._jvm.org.apache.hadoop.fs.Path(f"{self.root}/{name}")
+        return path.getFileSystem(self.spark._jsparkSession.sessionState().newHadoopConf()).exists(path)
+
+    def _check_settings(self) -> None:
+        now = (self.buckets, self.period.start, self.period.end)
+        if not self._exists("settings/_SUCCESS"):
+            self.spark.createDataFrame([now], SETTINGS).coalesce(1).write.mode("overwrite").parquet(f"{self.root}/settings")
+        made = tuple(self.spark.read.schema(SETTINGS).parquet(f"{self.root}/settings").first())
+        if made != now:
+            raise ValueError(f"{self.root} was made with (buckets, start, end) = {made}, not {now}")
+
+    def _entries(self, name: str, extra: str) -> DataFrame:
+        """Stored entries with their partition columns; none before the first batch."""
+        schema = S.ENTRIES.simpleString()[7:-1] + extra
+        if not self._exists(name):
+            return self.spark.createDataFrame([], schema.replace(":", " "))
+        return self.spark.read.schema(schema.replace(":", " ")).parquet(f"{self.root}/{name}")
 
     def stored_entries(self) -> DataFrame:
         """All entries applied so far (a bag, as the journal is)."""
-        return self._entries(self.entries_path).select(*ENTRY_COLUMNS)
+        return self._entries("entries", ",bucket:int,batch:bigint").select(*ENTRY_COLUMNS)
 
     def _ledger(self, entries: DataFrame) -> Ledger:
         return Ledger(transactions=self.transactions, entries=entries, fee_proposals=self.fee_proposals)
 
-    def _stored_rows(self) -> DataFrame | None:
-        return self._read(self.allocations_path)
+    def _compacted_through(self) -> int | None:
+        """The last batch in the newest finished whole table."""
+        if not self._exists("compactions"):
+            return None
+        return self.spark.read.schema("through bigint").parquet(f"{self.root}/compactions").agg(F.max("through")).first()[0]
 
     def table(self) -> DataFrame:
         """The stored allocation rows, with the columns of ``allocations``."""
-        df = self._stored_rows()
-        if df is None:
-            empty = self.spark.createDataFrame([], S.ENTRIES)
-            shape = allocations(self._ledger(empty), self.period, Policy.FINAL, self.rules).schema
-            return self.spark.createDataFrame([], shape)
-        return df.select(*ALLOCATION_COLUMNS)
-
-    def touched_buckets(self, batch: DataFrame) -> list[int]:
-        """Buckets whose allocation rows the batch can change.
-
-        At most ``buckets`` small integers come back to the driver.
+        shape = allocations(self._ledger(self.spark.createDataFrame([], S.ENTRIES)), self.period, Policy.FINAL, self.rules).schema
+        rows = self.spark.createDataFrame([], shape).withColumn("batch", F.lit(0).cast("bigint"))
+        through = self._compacted_through()
+        if self._exists("allocations"):
+            stored = self.spark.read.schema(rows.schema).parquet(f"{self.root}/allocations")
+            rows = stored if through is None else stored.where(F.col("batch") > through)
+        if through is not None:
+            whole = self.spark.read.schema(shape).parquet(f"{self.root}/compacted/through={through}")
+            rows = rows.unionByName(whole.withColumn("batch", F.lit(through).cast("bigint")))
+        latest = rows.groupBy("document_id").agg(F.max("batch").alias("batch"))
+        return rows.join(latest, ["document_id", "batch"], "left_semi").select(*ALLOCATION_COLUMNS)
+
+    def touched_documents(self, batch: DataFrame) -> DataFrame:
+        """Documents whose allocation rows the batch can change, each once.
+
+        The documents of a transaction with a new interest entry are looked up among all
+        stored entries, not in the allocation table, which a stop may have left behind.
         """
-        direct = batch.filter(F.col("document_id").isNotNull()).select(
-            document_bucket(self.buckets).alias("bucket")
-        )
-        stored = self._stored_rows()
-        if stored is not None:
-            new_interest = P.interest_entries(batch, self.rules).select(F.col("txn_id").alias("target_id"))
-            via_interest = stored.join(new_interest, "target_id", "left_semi").select("bucket")
-            direct = direct.unionByName(via_interest)
-        return sorted(int(r.bucket) for r in direct.distinct().collect())
+        interest = P.interest_entries(batch, self.rules).select("txn_id")
+        affected = self.stored_entries().join(interest, "txn_id", "left_semi").select("document_id")
+        return batch.select("document_id").unionByName(affected).distinct()
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         """Merge one batch of journal entries; applying it again changes nothing."""
+        batch_id = int(batch_id)
         batch = batch.select(*ENTRY_COLUMNS).persist(StorageLevel.MEMORY_AND_DISK)
         try:
             (
-                batch.withColumns({"bucket": document_bucket(self.buckets), "batch": F.lit(int(batch_id))})
+                batch.withColumns({"bucket": document_bucket(self.buckets), "batch": F.lit(batch_id)})
                 .write.mode("overwrite")
                 .option("partitionOverwriteMode", "dynamic")
                 .partitionBy("bucket", "batch")
-                .parquet(self.entries_path)
-            )
-            P.interest_entries(batch, self.rules).write.mode("overwrite").parquet(
-                f"{self.interest_path}/batch={int(batch_id)}"
-            )
-            touched = self.touched_buckets(batch)
-            if not touched:
-                return
-            entries = self._entries(self.entries_path).filter(F.col("bucket").isin(touched)).select(*ENTRY_COLUMNS)
-            interest = self._entries(self.interest_path).select(*ENTRY_COLUMNS)
-            rows = allocations(
-                self._ledger(entries), self.period, Policy.FINAL, self.rules, interest_source=interest
-            ).withColumn("bucket", document_bucket(self.buckets))
-            (
-                rows.write.mode("overwrite")
-                .option("partitionOverwriteMode", "dynamic")
-                .partitionBy("bucket")
-                .parquet(self.allocations_path)
+                .parquet(f"{self.root}/entries")
             )
+            P.interest_entries(batch, self.rules).write.mode("overwrite").parquet(f"{self.root}/interest/batch={batch_id}")
+            touched = self.touched_documents(batch).persist(StorageLevel.MEMORY_AND_DISK)
+            # At most ``buckets`` numbers: only their entries are read.
+            buckets = [r[0] for r in touched.select(document_bucket(self.buckets)).distinct().collect()]
+            entries = self._entries("entries", ",bucket:int,batch:bigint").where(F.col("bucket").isin(buckets))
+            entries = entries.join(touched, "document_id", "left_semi").select(*ENTRY_COLUMNS)
+            interest = self._entries("interest", ",batch:bigint").select(*ENTRY_COLUMNS)
+            rows = allocations(self._ledger(entries), self.period, Policy.FINAL, self.rules, interest_source=interest)
+            rows.write.mode("overwrite").parquet(f"{self.root}/allocations/batch={batch_id}")
+            touched.unpersist()
         finally:
             batch.unpersist()
+
+    def compact(self) -> None:
+        """Write the whole table anew; reads then skip the batches it holds.
+
+        It counts only once it is complete, and older files stay where they are.  Do not
+        run it while a batch is being applied, nor replay an older batch than the last.
+        """
+        if not self._exists("allocations"):
+            return
+        last = self.spark.read.parquet(f"{self.root}/allocations").agg(F.max("batch")).first()[0]
+        if last is None or last == self._compacted_through():
+            return
+        self.table().write.mode("overwrite").parquet(f"{self.root}/compacted/through={last}")
+        self.spark.createDataFrame([(last,)], "through bigint").coalesce(1).write.mode("append").parquet(f"{self.root}/compactions")
