@@ -7,8 +7,9 @@ The session comes from ``SparkSession.builder.getOrCreate()``, so the usual
 ``spark-submit`` settings (master, executors, ``spark.checkpoint.dir``) apply
 when this module is launched by ``spark-submit`` as a script.
 
-``--format show`` prints the first rows instead of writing.  Other job
-parameters go as ``--param name=value``.
+``--format show`` prints the first rows instead of writing.  ``--labels`` gives the
+report's columns the finance office's names.  Periods may also be short dates, as in
+``--start 24/03/01``.  Other job parameters go as ``--param name=value``.
 """
 
 from __future__ import annotations
@@ -20,6 +21,7 @@ import sys
 from pyspark.sql import SparkSession
 
 from ledgerflow import jobs
+from ledgerflow.functions.labels import labelled
 from ledgerflow.sinks.tsv import export_tsv
 
 
@@ -39,6 +41,7 @@ def main(argv=None) -> int:
     parser.add_argument("--end")
     parser.add_argument("--param", action="append", default=[], metavar="NAME=VALUE")
     parser.add_argument("--out", help="output folder (must not exist)")
+    parser.add_argument("--labels", action="store_true", help="name the columns as the finance office does")
     parser.add_argument("--format", choices=["parquet", "tsv", "show"], default="show")
     args = parser.parse_args(argv)
 
@@ -54,6 +57,8 @@ def main(argv=None) -> int:
 
     spark = SparkSession.builder.appName(f"ledgerflow-{args.job}").getOrCreate()
     df = fn(spark, args.source, **params)
+    if args.labels:
+        df = labelled(df, args.job)
     if args.format == "show":
         df.show(50, truncate=False)
     elif not args.out:

@@ -7,12 +7,17 @@ three-valued logic: a NULL text neither equals nor differs from a literal.
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from ledgerflow.config import DEFAULT_RULES, LedgerRules
 
 
+SHORT_DATE = re.compile(r"(\d\d)/(\d\d)/(\d\d)")
+
+
 def _col(c) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
@@ -24,8 +29,12 @@ def blank_to_null(c) -> Column:
 
 
 def period_literal(value: str) -> Column:
-    """A timestamp without time zone, as a literal Parquet filters can use."""
-    return F.lit(value).cast("timestamp_ntz")
+    """A timestamp without time zone, as a literal Parquet filters can use.
+
+    Short dates (``23/10/01``), as the finance office writes them, are understood too.
+    """
+    text = F.lit(value)
+    return (parse_short_date(text) if SHORT_DATE.fullmatch(value.strip()) else text).cast("timestamp_ntz")
 
 
 def has_prefix(c, prefix: str) -> Column:

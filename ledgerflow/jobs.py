@@ -29,6 +29,7 @@ from ledgerflow.config import (
 )
 from ledgerflow.operators import predicates as P
 from ledgerflow.operators.allocation import allocations as _allocations
+from ledgerflow.operators.allocation import apply_repost_policy
 from ledgerflow.plans import controls as C
 from ledgerflow.plans import followup as U
 from ledgerflow.plans import maintenance as M
@@ -175,10 +176,15 @@ def person_labels(spark, source, rules: LedgerRules = DEFAULT_RULES):
 # The allocation relation and reports -------------------------------------------------
 
 
-def allocations(spark, source, start=None, end=None, policy="final", rules: LedgerRules = DEFAULT_RULES):
-    """Each bank payment of a period traced to the charges and ledger accounts it paid."""
+def allocations(spark, source, start=None, end=None, policy="final", reposts=None, rules: LedgerRules = DEFAULT_RULES):
+    """Each bank payment of a period traced to the charges and ledger accounts it paid.
+
+    ``reposts`` says what to do with reposted payments where the policy keeps them:
+    ``include``, ``exclude``, or ``flag`` to show a mark in place of the ledger account.
+    """
     led = load_ledger(spark, source, TRACE_TABLES)
-    return _allocations(led, _period(FIRST_HALF_OF_OCTOBER, start, end), Policy(policy), rules)
+    rows = _allocations(led, _period(FIRST_HALF_OF_OCTOBER, start, end), Policy(policy), rules)
+    return rows if reposts is None else apply_repost_policy(rows, reposts, rules)
 
 
 def payment_detail(spark, source, start=None, end=None, rules: LedgerRules = DEFAULT_RULES):
@@ -374,7 +380,7 @@ def period_close(spark, source, output_dir=None, start=None, end=None, rules: Le
     """Write the period's detail and summary tables and its TSV export; returns the summary."""
     led = load_ledger(spark, source, ALL_TABLES)
     target = job_folder(spark, "period_close", output_dir)
-    return M.close_period(spark, led, _period(FIRST_HALF_OF_OCTOBER, start, end), target, rules, run_id())
+    return M.close_period(spark, led, _period(FIRST_HALF_OF_OCTOBER, start, end), target, rules)
 
 
 def report_export_tsv(spark, source, output_dir=None, start=None, end=None, rules: LedgerRules = DEFAULT_RULES):

@@ -6,8 +6,7 @@ window sorts every row inside one partition per key, and with a few hundred,
 skewed product accounts that puts most rows on a few tasks.  Here the same
 result comes from a hash aggregate with map-side partial sums (A3), and the
 "total on each row" forms (W1, W2) join the small per-key totals back to the
-rows with null-safe keys, which adaptive execution broadcasts once it has
-measured them.
+rows, those of frequent accounts spread over several tasks.
 """
 
 from __future__ import annotations
@@ -16,6 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerflow.functions.expressions import resolve_account
+from ledgerflow.operators.skew import hot_keys, spread_join
 
 
 def group_dedup(df: DataFrame, cols) -> DataFrame:
@@ -60,15 +60,13 @@ def total_over_keys(df: DataFrame, keys, value: str = "amount", name: str = "tot
     """Each row with the total of ``value`` over all rows of its key (NULL = NULL).
 
     The result of a window sum with no ordering, computed as an aggregate
-    joined back to the rows.
+    joined back to the rows.  A few accounts hold most rows, so keys with more than an
+    average partition's share are split (``spread_join``).  NULL parts of a key are equal
+    to each other, as the key is one struct.
     """
-    keys = list(keys)
-    tagged = [f"__key{i}" for i in range(len(keys))]
-    totals = grouped_total(df, keys, value, name).select(
-        *[F.col(k).alias(t) for k, t in zip(keys, tagged)], name
-    )
-    cond = [df[k].eqNullSafe(totals[t]) for k, t in zip(keys, tagged)]
-    return df.join(totals, cond, "inner").select(*[df[c] for c in df.columns], totals[name])
+    keyed = df.withColumn("__key", F.struct(*keys))
+    totals = grouped_total(keyed, ["__key"], value, name)
+    return spread_join(keyed, totals, "__key", "inner", hot_keys(keyed, "__key"), df.columns).select(*df.columns, name)
 
 
 def total_over_fee_account(df: DataFrame, name: str = "fee_account_total") -> DataFrame:

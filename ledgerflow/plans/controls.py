@@ -369,7 +369,7 @@ def audit_ledger(ledger: Ledger, rules: LedgerRules = DEFAULT_RULES) -> DataFram
     # Final allocations folded per charge and account pair: no spend x counterpart rows.
     spends = spend_rows_of(J.payment_rows(ledger.transactions, None, rules), ledger, rules)
     per_target = fold_allocations(spends, ledger, Policy.FINAL, rules, target_columns={"charge_id": "txn_id"})
-    both = F.col("fee_account").isNotNull() == F.col("interest_account").isNotNull()
+    both = P.has_fee_account("fee_account") == F.col("interest_account").isNotNull()
     targets = (
         per_target.groupBy(F.col("charge_id").alias("target_id"))
         .agg(F.sum("rows").cast("bigint").alias("n"), F.max(both.cast("int")).alias("bad"))

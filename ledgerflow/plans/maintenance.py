@@ -114,14 +114,13 @@ def detail_rows(alloc: DataFrame, ledger: Ledger, payments: DataFrame, rules: Le
 
 
 def close_period(
-    spark: SparkSession, ledger: Ledger, period: Period, target: str, rules: LedgerRules = DEFAULT_RULES, run: str = ""
+    spark: SparkSession, ledger: Ledger, period: Period, target: str, rules: LedgerRules = DEFAULT_RULES
 ) -> DataFrame:
     """Write the period's detail and summary tables and export the summary.
 
     The FINAL allocations are traced once and kept (memory, spilling to disk)
     for the two writes.  Each stored table replaces only this period's
-    rows.  The export goes to ``summary_tsv/<period>/<run>``, a new folder
-    per run.  Returns the period's summary rows read from the stored table.
+    rows, and so does the export in ``summary_tsv/<period>``.  Returns the period's summary rows read from the stored table.
     """
     payments = J.payment_rows(ledger.transactions, period, rules)
     alloc = allocations(ledger, period, Policy.FINAL, rules, payments=payments).persist(StorageLevel.MEMORY_AND_DISK)
@@ -132,7 +131,7 @@ def close_period(
         alloc.unpersist()
     stored = read_period(spark, f"{target}/account_summary", period, SUMMARY_SCHEMA)
     summary = TT.sort_by_ledger_account(stored.select("total", "ledger_account"))
-    export_tsv(summary, f"{target}/summary_tsv/{period_key(period)}/{run or 'export'}")
+    export_tsv(summary, f"{target}/summary_tsv/{period_key(period)}", replace=True)
     return summary
 
 

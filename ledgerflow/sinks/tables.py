@@ -13,12 +13,21 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from ledgerflow.config import Period
+from ledgerflow.functions.expressions import SHORT_DATE
+
+
+def _moment(text: str) -> dt.datetime:
+    short = SHORT_DATE.fullmatch(text)
+    if short:
+        year, month, day = map(int, short.groups())
+        return dt.datetime(year + (2000 if year < 50 else 1900), month, day)
+    return dt.datetime.fromisoformat(text)
 
 
 def period_key(period: Period) -> str:
     """A path-safe name, the same for every way to write the bounds:
     ``20231001T000000000000_20231015T000000000000`` (with microseconds)."""
-    bounds = (dt.datetime.fromisoformat(text.strip()) for text in (period.start, period.end))
+    bounds = (_moment(text.strip()) for text in (period.start, period.end))
     return "_".join(f"{b:%Y%m%dT%H%M%S%f}" for b in bounds)
 
 

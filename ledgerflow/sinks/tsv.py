@@ -20,17 +20,18 @@ _OPTIONS = {
 }
 
 
-def export_tsv(df: DataFrame, path: str) -> None:
-    """Write ``df`` as tab-separated text into the new folder ``path``.
+def export_tsv(df: DataFrame, path: str, replace: bool = False) -> None:
+    """Write ``df`` as tab-separated text into the folder ``path``.
 
     Decimal columns are written as plain text so that no exponent form can
-    appear.  The folder must not exist yet: an export never replaces files.
+    appear.  The folder must not exist yet, unless ``replace`` says that it holds
+    an earlier state of the same export.
     """
     cols = [
         F.col(f.name).cast("string").alias(f.name) if isinstance(f.dataType, T.DecimalType) else F.col(f.name)
         for f in df.schema.fields
     ]
-    df.select(*cols).write.mode("errorifexists").options(**_OPTIONS).csv(path)
+    df.select(*cols).write.mode("overwrite" if replace else "errorifexists").options(**_OPTIONS).csv(path)
 
 
 def read_tsv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:

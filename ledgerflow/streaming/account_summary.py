@@ -2,8 +2,8 @@
 
 Journal entries are read as a file stream (any order, any batching); each
 micro-batch is merged into an ``AllocationStore`` by ``foreachBatch``.  There
-is no watermark: an entry that arrives months late still lands in its
-document's bucket and the summary is recomputed from the stored allocations,
+is no watermark: an entry that arrives months late still updates its
+document, and the summary is recomputed from the stored allocations,
 so the result after the stream equals the batch ``account_summary``.
 
 Restarts: the stream's checkpoint records which files each micro-batch read;

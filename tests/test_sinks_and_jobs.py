@@ -106,28 +106,30 @@ def test_one_deviating_file_fails_every_time(spark):
 def test_period_close_reruns_and_periods(spark):
     led = build(spark)
     out = new_dir()
-    first = sorted(map(tuple, M.close_period(spark, led, PERIOD, out, run="a").collect()), key=str)
+    first = sorted(map(tuple, M.close_period(spark, led, PERIOD, out).collect()), key=str)
     other = Period("2018-10-03 00:00:00", "2018-10-03 00:00:00")
-    M.close_period(spark, led, other, out, run="a")
-    again = sorted(map(tuple, M.close_period(spark, led, PERIOD, out, run="b").collect()), key=str)
+    M.close_period(spark, led, other, out)
+    again = sorted(map(tuple, M.close_period(spark, led, PERIOD, out).collect()), key=str)
     assert first == again
     assert spark.read.parquet(f"{out}/payment_detail").where(F.col("period") == period_key(PERIOD)).count() == 8
     assert read_period(spark, f"{out}/account_summary", PERIOD, M.SUMMARY_SCHEMA).count() == 4
     assert read_period(spark, f"{out}/account_summary", other, M.SUMMARY_SCHEMA).count() == 2
     assert spark.read.parquet(f"{out}/payment_detail").select("period").distinct().count() == 2
+    assert sorted(map(tuple, read_tsv(spark, f"{out}/summary_tsv/{period_key(PERIOD)}", M.SUMMARY_SCHEMA).collect()), key=str) == first
+    assert read_tsv(spark, f"{out}/summary_tsv/*", M.SUMMARY_SCHEMA).count() == 6  # 4 rows and 2, each once
 
 
 def test_period_close_replaces_rows_by_none(spark):
     led, out = build(spark), new_dir()
-    assert M.close_period(spark, led, PERIOD, out, run="a").count() == 4
+    assert M.close_period(spark, led, PERIOD, out).count() == 4
     emptied = replace(led, entries=led.entries.limit(0))
-    assert M.close_period(spark, emptied, PERIOD, out, run="b").collect() == []
+    assert M.close_period(spark, emptied, PERIOD, out).collect() == []
     assert spark.read.parquet(f"{out}/payment_detail").count() == 0
 
 
 def test_period_close_of_an_empty_period_in_a_new_folder(spark):
     empty = Period("1990-01-01 00:00:00", "1990-01-02 00:00:00")
-    assert M.close_period(spark, build(spark), empty, new_dir(), run="a").collect() == []
+    assert M.close_period(spark, build(spark), empty, new_dir()).collect() == []
 
 
 def test_period_keys_tell_periods_apart():
