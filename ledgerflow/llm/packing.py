@@ -81,13 +81,13 @@ class WordIds:
         return ids, ends[offsets[1:] + np.arange(len(offsets) - 1)]
 
 
-def text_slices(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
-    """The batch in slices of whole texts, each of about ``SLICE`` bytes."""
-    sizes = np.cumsum(pc.fill_null(pc.binary_length(batch.column(1)), 0).to_numpy(zero_copy_only=False))
+def text_slices(batch: pa.RecordBatch, size: int = SLICE, column: int = 1) -> Iterator[pa.RecordBatch]:
+    """The batch in slices of whole texts, each of about ``size`` bytes of the column."""
+    sizes = np.cumsum(pc.fill_null(pc.binary_length(batch.column(column)), 0).to_numpy(zero_copy_only=False))
     first = 0
     while first < batch.num_rows:
         before = sizes[first - 1] if first else 0
-        last = max(first + 1, int(np.searchsorted(sizes, before + SLICE, side="right")))
+        last = max(first + 1, int(np.searchsorted(sizes, before + size, side="right")))
         yield batch.slice(first, last - first)
         first = last
 

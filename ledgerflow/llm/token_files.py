@@ -19,16 +19,16 @@ import zstandard
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer
 
+from ledgerflow.llm.packing import WordIds, text_slices
 from ledgerflow.llm.tables import read_table
-from ledgerflow.llm.words import concatenate
 from ledgerflow.session import run_id, shared_folder
 
 BLOCK = 65_536
 ROW = "part int, chunk int, offset long, doc_ids array<long>, counts array<long>, planes array<array<binary>>"
 # Whether a text has white space beside a space, or one outside ASCII: such runs must be split as a whole.
 RUNS = r"\s\s|[\x{1c}-\x{1f}\x{85}\x{a0}\x{1680}\x{2000}-\x{200a}\x{2028}\x{2029}\x{202f}\x{205f}\x{3000}]"
+UNUSED = [chr(c) for c in [*range(0xFDD0, 0xFDF0), *range(0xE000, 0xF900)]]  # hardly ever in a text
 _kept: dict[str, WordEncoder] = {}
 
 
@@ -49,53 +49,21 @@ def from_planes(planes: list[bytes], size: int) -> np.ndarray:
     return np.ascontiguousarray(parts).view("<u4").reshape(-1)
 
 
-class WordEncoder:
-    """Encodes a batch of texts, each different word once.
+class WordEncoder(WordIds):
+    """Ids of texts for a byte-level tokenizer, each different word encoded once.
 
-    A byte-level tokenizer never joins characters across a single space, so a
-    text's ids are those of its words, each with the space before it.  Texts with
-    runs of white space are encoded as a whole.  Words stay known between batches.
+    Such a tokenizer never joins characters across a single space, nor letters with the
+    mark before or after them, so a text's ids are those of its words, each with the
+    space before it.  Texts with runs of white space are encoded as a whole.
     """
 
-    def __init__(self, path: str, most: int = 1_500_000):
-        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-        self.tokenizer, self.most = Tokenizer.from_file(path), most
-        self.tokenizer.encode_special_tokens = True
-        self.known: dict[str, bytes] = {}
-
-    def _encode(self, texts: list[str]) -> list[bytes]:
-        found = self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)
-        return [np.array(e.ids, "<u4").tobytes() for e in found]
-
-    def _look_up(self, words: list[str]) -> list[bytes]:
-        """Ids of each word after a space."""
-        if len(self.known) > self.most:
-            self.known.clear()
-        new = [w for w in words if w not in self.known]
-        # A mark after a letter is a token sequence of its own.
-        stems = {w: w[:-1] if len(w) > 1 and w[-1] in ".," and w[-2].isalpha() else w for w in new}
-        missing = [s for s in dict.fromkeys([*stems.values()]) if s not in self.known]
-        self.known.update(zip(missing, self._encode([f" {s}" for s in missing])))
-        marks = dict(zip(".,", self._encode([".", ","])))
-        self.known.update((w, self.known[s] + marks[w[-1]]) for w, s in stems.items() if s != w)
-        return [self.known[w] for w in words]
-
-    def encode(self, texts: pa.Array, end_id: int) -> tuple[np.ndarray, np.ndarray]:
-        """All ids of the texts one after the other, each text closed by ``end_id``,
-        and the number of ids of each text."""
+    def split(self, texts: pa.Array) -> pa.ListArray:
         texts = pc.fill_null(texts, "")
-        whole = pc.match_substring_regex(texts, RUNS)
-        words = pc.split_pattern(pc.if_else(whole, "", texts), " ")
-        offsets = words.offsets.to_numpy()
-        encoded = words.flatten().dictionary_encode()
-        firsts = self._encode(pc.if_else(whole, texts, pc.list_element(words, 0)).to_pylist())
-        end = np.array([end_id], "<u4").tobytes()
-        pieces = [*self._look_up(encoded.dictionary.to_pylist()), *firsts, end]
-        codes = encoded.indices.to_numpy().astype(np.int64)
-        codes[offsets[:-1]] = len(encoded.dictionary) + np.arange(len(texts))  # the first word has no space before it
-        codes = np.insert(codes, offsets[1:], len(pieces) - 1)
-        ids, ends = concatenate(pieces, codes, "<u4")
-        return ids, np.diff(ends[offsets + np.arange(len(offsets))])
+        border = next(c for c in UNUSED if not pc.any(pc.match_substring(texts, c)).as_py())
+        words = pc.replace_substring(texts, " ", f"{border} ")
+        words = pc.replace_substring_regex(words, "([A-Za-z])([.,;:!?])", rf"\1{border}\2")
+        words = pc.replace_substring_regex(words, "([.,;:!?])([A-Za-z])", rf"\1{border}\2")
+        return pc.split_pattern(pc.if_else(pc.match_substring_regex(texts, RUNS), texts, words), border)
 
 
 def write_tokens(
@@ -110,9 +78,9 @@ def write_tokens(
         if tokenizer not in _kept:
             _kept[tokenizer] = WordEncoder(tokenizer)
         part, chunk, offset = TaskContext.get().partitionId(), 0, 0
-        for batch in (whole.slice(i, 2500) for whole in batches for i in range(0, whole.num_rows, 2500)):
-            ids, counts = _kept[tokenizer].encode(batch.column(1), end_id)
-            ends, first, at = np.cumsum(counts), 0, 0
+        for batch in (part for whole in batches for part in text_slices(whole)):
+            ids, ends = _kept[tokenizer].encode(batch.column(1), end_id)
+            counts, first, at = np.diff(ends, prepend=0), 0, 0
             while first < len(counts):
                 last = max(first + 1, int(np.searchsorted(ends, at + row_ids, side="right")))
                 held = ids[at : ends[last - 1]]

@@ -153,7 +153,7 @@ def test_chat_windows_hold_each_turn_and_target_once(spark):
 
 def test_token_files_round_trip(spark, tmp_path):
     path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
-    texts = [(5, "a  b\n c "), (2, " it's, ok. é ü 日本, 12."), (9, "a b. c, d"), (2, "again"), *ODD]
+    texts = [(5, "a  b\n c "), (2, " it's, ok. é ü 日本, 12."), (9, "a b. c, d"), (2, "again"), (11, "say <|endoftext|> x.Y"), *ODD]
     tokenizer = Tokenizer.from_file(path)
     for bits in (False, True):
         folder = str(tmp_path / str(bits))
@@ -261,5 +261,5 @@ def test_word_sums_of_planes():
     for bits in (False, True):
         assert (token_files.from_planes(token_files.to_planes(ids, bits), len(ids)) == ids).all()
     encoder = token_files.WordEncoder(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
-    found, counts = encoder.encode(pa.array(["", None]), 2)
-    assert found.tolist() == [2, 2] and counts.tolist() == [1, 1]
+    found, ends = encoder.encode(pa.array(["", None]), 2)
+    assert found.tolist() == [2, 2] and ends.tolist() == [1, 2]
