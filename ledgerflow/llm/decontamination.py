@@ -20,9 +20,11 @@ from pyspark.ml.stat import Summarizer
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ledgerflow.llm.packing import text_slices
 from ledgerflow.llm.tables import read_table, stored
 from ledgerflow.llm.words import split_words
 
+SLICE = 1 << 20  # bytes of text compared with the benchmark at once
 PASSAGE = 96  # words in a passage of the corpus
 STRIDE = 32  # words between the begins of two passages
 PART = PASSAGE - STRIDE  # longest part of a benchmark text, so that some passage holds it whole
@@ -102,7 +104,7 @@ def document_frequencies(docs: DataFrame, benchmark: Benchmark) -> tuple[np.ndar
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         size = len(benchmark.vocabulary)
         held, texts = np.zeros(size + 1, np.int64), 0
-        for batch in batches:
+        for batch in (part for whole in batches for part in text_slices(whole, SLICE, 0)):
             words = split_words(batch.column(0))
             terms = benchmark.terms(words.hashes())[words.codes] if len(words.codes) else np.zeros(0, np.int64)
             owner = np.repeat(np.arange(batch.num_rows), np.diff(words.starts))
@@ -150,7 +152,8 @@ def latent_basis(passages: DataFrame, benchmark: Benchmark, idf: np.ndarray, ran
 
         def multiply(batches: Iterator[pd.DataFrame], basis: np.ndarray = basis) -> Iterator[pd.DataFrame]:
             total = np.zeros_like(basis)
-            for batch in batches:
+            # A dense row for every word of the slice is held at once.
+            for batch in (whole[i : i + 500] for whole in batches for i in range(0, len(whole), 500)):
                 rows, terms, weights = _vectors(benchmark, [np.array(w, np.int64).view(np.uint64) for w in batch.words], idf)
                 np.add.at(total, terms, weights[:, None] * _times(rows, terms, weights, basis, len(batch))[rows])
             used = np.flatnonzero(np.abs(total).sum(axis=1))
@@ -213,7 +216,7 @@ def find_leaks(
     signals = Signals(benchmark, frequencies, min(min_paraphrase, min_overlap))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in (b.slice(start, 1000) for b in batches for start in range(0, b.num_rows, 1000)):
+        for batch in (part for whole in batches for part in text_slices(whole, SLICE)):
             words = split_words(batch.column(1))
             if not len(words.codes):
                 continue
