@@ -18,6 +18,10 @@ class LedgerRules:
 
     # transaction code of a bank transfer
     bank_code: str = "UNI-WPL-WB"
+    # codes of money received, of money moved between accounts, and of charges start so
+    payment_prefix: str = "UNI-WPL-"
+    transfer_prefix: str = "UNI-PRZ-"
+    charge_prefix: str = "UNI-NAL-"
     # any cancellation entry starts with this
     cancel_prefix: str = "Anulowanie"
     # a cancelled settlement

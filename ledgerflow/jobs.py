@@ -12,6 +12,8 @@ zone (``"2023-10-01 00:00:00"``).  Example::
 
 from __future__ import annotations
 
+import secrets
+
 from pyspark.sql import DataFrame, SparkSession
 
 from ledgerflow.config import (
@@ -31,9 +33,11 @@ from ledgerflow.operators import predicates as P
 from ledgerflow.operators.allocation import allocations as _allocations
 from ledgerflow.operators.allocation import apply_repost_policy
 from ledgerflow.plans import controls as C
+from ledgerflow.plans import copies as K
 from ledgerflow.plans import followup as U
 from ledgerflow.plans import maintenance as M
 from ledgerflow.plans import reports as R
+from ledgerflow.plans import statements as A
 from ledgerflow.plans import steps as S
 from ledgerflow.session import job_folder, run_id
 from ledgerflow.sources.tables import (
@@ -361,9 +365,41 @@ def late_payments(spark, source, start=None, end=None, closed_at="2023-10-01 00:
     return U.late_payments(led, _period(ACADEMIC_YEAR, start, end), closed_at, rules)
 
 
+# Whole accounts -----------------------------------------------------------------------
+
+
+def account_cards(spark, source, rules: LedgerRules = DEFAULT_RULES):
+    """Charges and money of every payer account in date order, with the running balance."""
+    return A.account_cards(load_ledger(spark, source, ["transactions", "entries", "charges"]), rules)
+
+
+def sponsored_students(spark, source, rules: LedgerRules = DEFAULT_RULES):
+    """What each sponsor's bank payments settled per student."""
+    return A.sponsored_students(load_ledger(spark, source, TRACE_TABLES + ("accounts", "persons", "charges")), rules)
+
+
+def allocation_changes(spark, source, earlier, rules: LedgerRules = DEFAULT_RULES):
+    """Payments that count differently than in the copy of the ledger in folder ``earlier``."""
+    return A.allocation_changes(load_ledger(spark, earlier, TRACE_TABLES), load_ledger(spark, source, TRACE_TABLES), rules)
+
+
 # Jobs that write ---------------------------------------------------------------------
 
 
+def ledger_archive(spark, source, output_dir=None, before="2024-10-01 00:00:00", rules: LedgerRules = DEFAULT_RULES):
+    """Write the ledger as a live and an archived part to a new run folder; returns which
+    transactions are archived."""
+    target = f"{job_folder(spark, 'ledger_archive', output_dir)}/{run_id()}"
+    return K.archive_ledger(load_ledger(spark, source, ["transactions", "entries", "charges"]), target, before, rules)
+
+
+def shareable_ledger(spark, source, output_dir=None, secret=None):
+    """Write a copy of the six tables without personal data to a new run folder; returns its
+    transactions.  Without ``secret``, pseudonyms are new on each run."""
+    target = f"{job_folder(spark, 'shareable_ledger', output_dir)}/{run_id()}"
+    return K.share_ledger(spark, load_ledger(spark, source, ALL_TABLES), target, secret or secrets.token_hex(32))
+
+
 def ledger_ingest(spark, source, output_dir=None):
     """Curated copies of the six tables in a new run folder; rows per table."""
     return M.ingest_tables(spark, source, f"{job_folder(spark, 'ledger_ingest', output_dir)}/{run_id()}")
