@@ -1,233 +1,288 @@
-"""Scoring texts with an interpolated modified Kneser-Ney n-gram model.
-
-Spark counts the n-grams of the training texts.  Words that are frequent enough
-are the vocabulary of the word model; the others are spelled by a second model
-of the same kind over bytes, so that every text has a probability.  Both are
-kept as sorted arrays of keys and values in files that Spark hands to every
-executor and that workers map into memory.
+"""Scoring texts with an interpolated modified Kneser-Ney model of three words.
+
+Spark counts all runs of three words of the training texts and deals them to buckets by
+their last two words.  The task of a bucket keeps its counts as sorted arrays of hashes
+and numbers in the session's shared folder; workers map these files into memory to score.
+Nothing is left out, so the model grows with the texts, and none of it passes through
+Spark's driver.  Words that training has not seen are spelled by a table of letters, whose
+size is fixed, so that every text has a probability.
 """
 
 from __future__ import annotations
 
 import os
-import tempfile
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, field
+from urllib.parse import urlparse
 
 import numpy as np
 import pyarrow as pa
-from pyspark import SparkFiles, TaskContext
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerflow.llm.tables import id_remainder, read_table, stored
-from ledgerflow.llm.words import Words, split_words
-from ledgerflow.session import run_id
+from ledgerflow.llm.packing import text_slices
+from ledgerflow.llm.tables import id_remainder, read_table
+from ledgerflow.llm.words import Words, mix, split_words
+from ledgerflow.session import run_id, shared_folder
 
-END, UNKNOWN, FIRST = 1, 2, 3  # symbols of the word model; its words follow
-END_HASH = np.uint64(0)  # stands for the end of a text among the hashes of words
-WORD_BITS, SPELLING_BITS = 20, 9
-SPELLING_ORDER = 6
+END, START = np.uint64(0), np.uint64(1)  # stand for a text's end and for what is before it
+SLICE = 1 << 23  # bytes of text counted or scored at once
+BUCKET = 1 << 24  # bytes of training text for each bucket
+TRIPLES, PAIRS, WORDS, AFTER_ONE, AFTER_TWO = "triples", "pairs", "words", "after_one", "after_two"
+SUMS = (WORDS, AFTER_ONE, AFTER_TWO)
+COUNTS = "bucket int, table string, key long, a long, b long, c long, d long"
+LETTERS = 257  # bytes from 1, and 0 for the end of a word
 
 
-def grams(symbols: np.ndarray, places: np.ndarray, order: int, bits: int) -> np.ndarray:
-    """For each symbol a key of it and the ``order - 1`` before it in its sequence, where
-    it has the given place.  The latest symbol takes the lowest bits; 0 stands for none."""
-    keys = symbols.astype(np.int64)
-    for back in range(1, order):
-        keys[back:] |= np.where(places[back:] >= back, symbols[:-back], 0).astype(np.int64) << (bits * back)
-    return keys
+def letters(data: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Bytes as symbols, white space ending words, and for each what is before it in its
+    word: the last byte and five bits of the one before that."""
+    symbols = np.where((data == 32) | ((data >= 9) & (data <= 13)), 0, data.astype(np.int32) + 1)
+    last = np.append(np.int32(0), symbols[:-1])
+    second = np.where(last > 0, np.append(np.int32(0), last[:-1]), 0)
+    return symbols, last * 32 + second % 32
 
 
-def spell(words: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Bytes of the words, each closed by a line feed, as symbols from 1; the place of
-    each in its word; and the word it belongs to."""
-    data = np.frombuffer("".join(f"{w}\n" for w in words).encode(), np.uint8)
-    ends = np.flatnonzero(data == 10)
-    sizes = np.diff(ends, prepend=-1)
-    return data.astype(np.int64) + 1, np.arange(len(data)) - np.repeat(ends + 1 - sizes, sizes), np.repeat(np.arange(len(words)), sizes)
+def letter_table(training: DataFrame) -> tuple[np.ndarray, int]:
+    """log10 of each symbol after each beginning, and the number of bytes of all texts."""
 
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        found = np.zeros(LETTERS * 32 * LETTERS, np.int64)
+        for batch in (part for whole in batches for part in text_slices(whole, SLICE, 0)):
+            joined = "\n".join(pc.ascii_lower(pc.fill_null(batch.column(0), "")).to_pylist()) + "\n"
+            symbols, before = letters(np.frombuffer(joined.encode(), np.uint8))
+            found += np.bincount(before * LETTERS + symbols, minlength=len(found))
+        cells = np.flatnonzero(found)
+        yield pa.RecordBatch.from_pydict({"cell": cells, "n": found[cells]})
+
+    # At most one row for each cell of the table, whatever the number of texts.
+    rows = training.select("text").mapInArrow(count, "cell long, n long").groupBy("cell").agg(F.sum("n").alias("n")).toPandas()
+    table = np.zeros(LETTERS * 32 * LETTERS)
+    table[rows.cell.to_numpy(np.int64)] = rows.n
+    table = table.reshape(LETTERS, 32, LETTERS)
+    chance = np.full(LETTERS, 1 / LETTERS)
+    for counts in (table.sum((0, 1)), table.sum(1), table):
+        lower = chance if counts.ndim < 3 else chance[:, None, :]
+        chance = (counts + 5 * lower) / (counts.sum(-1, keepdims=True) + 5)
+    return np.log10(chance).reshape(-1, LETTERS).astype(np.float32), int(table.sum())
+
+
+def spelling(words: pa.Array, table: np.ndarray) -> np.ndarray:
+    """Probability of each word as a row of letters; the last is that of a text's end."""
+    data = np.frombuffer("".join(f"{w}\n" for w in [*words.to_pylist(), ""]).encode(), np.uint8)
+    symbols, before = letters(data)
+    return 10.0 ** np.add.reduceat(table[before, symbols].astype(float), np.append(0, np.flatnonzero(data == 10)[:-1] + 1))
+
+
+class Tokens:
+    """The words of some texts, each text closed by its end, with the two words before."""
+
+    def __init__(self, words: Words):
+        self.hashes = np.append(words.hashes(), END)
+        self.codes = np.insert(words.codes.astype(np.int64), words.starts[1:], len(self.hashes) - 1)
+        self.sizes = np.diff(words.starts).astype(np.int64) + 1
+        self.text = np.repeat(np.arange(len(self.sizes)), self.sizes)
+        places = np.arange(len(self.codes)) - (np.cumsum(self.sizes) - self.sizes)[self.text]
+        self.w = self.hashes[self.codes]
+        self.v = np.where(places > 0, np.roll(self.w, 1), START)
+        self.u = np.where(places > 1, np.roll(self.w, 2), START)
+
+
+def count_triples(training: DataFrame, buckets: int) -> DataFrame:
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in (part for whole in batches for part in text_slices(whole, SLICE, 0)):
+            t = Tokens(split_words(batch.column(0)))
+            pairs = mix(t.v, t.w)
+            _, first, n = np.unique(mix(pairs, t.u), return_index=True, return_counts=True)
+            order = np.argsort(pairs[first])  # equal words side by side take less room
+            first, n = first[order], n[order]
+            columns = {c: getattr(t, c)[first].view(np.int64) for c in "uvw"}
+            yield pa.RecordBatch.from_pydict({"bucket": (pairs[first] % np.uint64(buckets)).astype(np.int32), **columns, "n": n})
 
-@dataclass
-class Arrays:
-    """Sorted keys with values, as slices of two files that workers map into memory."""
-
-    name: str
-    slices: dict[str, tuple[int, int]]
-
-    @classmethod
-    def publish(cls, spark: SparkSession, tables: dict[str, tuple[np.ndarray, np.ndarray]]) -> Arrays:
-        """Hand the tables to all executors by Spark's file distribution."""
-        name, folder, at, slices = f"model-{run_id()}", tempfile.mkdtemp(prefix="model-"), 0, {}
-        for table, (keys, _) in tables.items():
-            slices[table] = (at, at + len(keys))
-            at += len(keys)
-        for part, kind, i in (("keys", np.int64, 0), ("values", np.float64, 1)):
-            path = os.path.join(folder, f"{name}-{part}.npy")
-            np.save(path, np.concatenate([t[i].astype(kind) for t in tables.values()] + [np.zeros(1, kind)]))
-            spark.sparkContext.addFile(path)
-        return cls(name, slices)
-
-    def open(self) -> dict[str, tuple[np.ndarray, np.ndarray]]:
-        keys, values = (np.load(SparkFiles.get(f"{self.name}-{p}.npy"), mmap_mode="r") for p in ("keys", "values"))
-        return {table: (keys[a:b], values[a:b]) for table, (a, b) in self.slices.items()}
-
-
-def look_up(table: tuple[np.ndarray, np.ndarray], keys: np.ndarray, missing: float) -> np.ndarray:
-    known, values = table
-    if not len(known):
-        return np.full(len(keys), missing)
-    places = np.searchsorted(known, keys).clip(max=len(known) - 1)
-    return np.where(known[places] == keys, values[places], missing)
-
-
-def fit(counts: DataFrame, order: int, bits: int, symbols: int, name: str, share: float = 5e-7) -> dict[str, tuple[np.ndarray, np.ndarray]]:
-    """The model's tables from rows (key, n) of its longest n-grams.
-
-    Shorter n-grams count the different symbols before them.  Discounts follow
-    from how many n-grams have the counts 1 to 4, over all of them; afterwards only
-    n-grams with at least ``share`` of their order's total are kept, at most
-    1 / share, and the weight of the others goes to the shorter context.
-    """
-    tables, level = {f"{name}-base": (np.array([0]), np.array([1 / max(symbols, 1)]))}, counts.groupBy("key").agg(F.sum("n").alias("n"))
-    for size in range(order, 0, -1):
-        level = stored(level, f"{name}-{size}-grams")
-        of = [F.sum((F.col("n") == k).cast("long")).alias(f"n{k}") for k in range(1, 5)]
-        total, *n = level.agg(F.sum("n"), *of).first()
-        n = [x or 0 for x in n]
-        ratio = n[0] / max(n[0] + 2 * n[1], 1)
-        discounts = [min(max(k - (k + 1) * ratio * n[k] / n[k - 1], 0.1), k - 0.1) if n[k - 1] else 0.5 for k in (1, 2, 3)]
-        context = F.shiftright("key", bits) if size > 1 else F.lit(0).cast("long")
-        kept = level.where(F.col("n") >= share * (total or 0)).withColumn("context", context)
-        sums = level.groupBy(context.alias("context")).agg(F.sum("n").alias("total"))
-        rows = kept.join(sums, "context").select("key", "context", "n", "total").toPandas().sort_values("key")
-        seen = rows.n.to_numpy(float)
-        weights = (seen - np.select([seen == 1, seen == 2], discounts[:2], discounts[2])) / rows.total.to_numpy(float)
-        contexts, which = np.unique(rows.context.to_numpy(np.int64), return_inverse=True)
-        tables[f"{name}-{size}"] = (rows.key.to_numpy(np.int64), weights)
-        tables[f"{name}-{size}-rest"] = (contexts, 1 - np.bincount(which, weights, minlength=len(contexts)))
-        level = level.groupBy(F.col("key").bitwiseAND((1 << bits * (size - 1)) - 1).alias("key")).agg(F.count("*").alias("n"))
-    return tables
-
-
-def log_probabilities(tables: dict[str, tuple[np.ndarray, np.ndarray]], name: str, keys: np.ndarray, order: int, bits: int) -> np.ndarray:
-    """log10 of each key's last symbol given those before it."""
-    found, which = np.unique(keys, return_inverse=True)
-    chance = np.full(len(found), tables[f"{name}-base"][1][0])
-    for size in range(1, order + 1):
-        key = found & ((1 << bits * size) - 1)
-        context = key >> bits if size > 1 else np.zeros_like(key)
-        chance = look_up(tables[f"{name}-{size}"], key, 0.0) + look_up(tables[f"{name}-{size}-rest"], context, 1.0) * chance
-    return np.log10(chance)[which]
-
-
-class Corpus:
-    """A batch's words as symbols of the word model, each text closed by its end."""
-
-    def __init__(self, words: Words, vocabulary: np.ndarray):
-        hashes = np.append(words.hashes(), END_HASH)
-        places = np.searchsorted(vocabulary, hashes).clip(max=max(len(vocabulary) - 1, 0))
-        known = vocabulary[places] == hashes if len(vocabulary) else np.zeros(len(hashes), bool)
-        symbols = np.where(known, places + FIRST, UNKNOWN)
-        symbols[-1] = END
-        self.codes = np.insert(words.codes.astype(np.int64), words.starts[1:], len(hashes) - 1)
-        self.starts = words.starts + np.arange(len(words.starts))
-        sizes = np.diff(self.starts)
-        self.text = np.repeat(np.arange(len(sizes)), sizes)
-        self.places = np.arange(len(self.codes)) - self.starts[:-1][self.text]
-        self.hashes, self.symbols = hashes, symbols[self.codes]
-        self.unknown = np.flatnonzero((symbols == UNKNOWN) & (np.bincount(self.codes, minlength=len(hashes)) > 0))
-        self.spelled = words.dictionary.take(pa.array(self.unknown)).to_pylist()
-
-
-def count_words(docs: DataFrame) -> DataFrame:
-    """Occurrences of each word, by hash, and of the end that closes each text."""
+    return training.select("text").mapInArrow(count, "bucket int, u long, v long, w long, n long")
 
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            words = split_words(batch.column(0))
-            counts = np.append(np.bincount(words.codes, minlength=len(words.dictionary)), batch.num_rows)
-            hashes = np.append(words.hashes(), END_HASH).view(np.int64)
-            yield pa.RecordBatch.from_pydict({"word": hashes[counts > 0], "n": counts[counts > 0]})
 
-    return docs.select("text").mapInArrow(count, "word long, n long").groupBy("word").agg(F.sum("n").alias("n"))
+def summed(keys: np.ndarray, *values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The different keys in order, and for each the sums of its values."""
+    found, which = np.unique(keys, return_inverse=True)
+    sums = np.zeros((len(values), len(found)), np.int64)
+    for row, value in zip(sums, values):
+        np.add.at(row, which, value.astype(np.int64))
+    return found, sums
 
 
-def count_grams(docs: DataFrame, vocabulary: np.ndarray, order: int) -> DataFrame:
-    """n-grams of the word model (spelled false) and of the words outside it (true)."""
+def how_often(counts: np.ndarray) -> list[int]:
+    """How many of the counts are 1, 2, 3 and 4."""
+    return [int((counts == k).sum()) for k in (1, 2, 3, 4)]
 
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            corpus = Corpus(split_words(batch.column(0)), vocabulary)
-            keys, counts = np.unique(grams(corpus.symbols, corpus.places, order, WORD_BITS), return_counts=True)
-            yield pa.RecordBatch.from_pydict({"spelled": np.zeros(len(keys), bool), "key": keys, "n": counts})
-            if corpus.spelled:
-                symbols, places, word = spell(corpus.spelled)
-                times = np.bincount(corpus.codes, minlength=len(corpus.hashes))[corpus.unknown][word]
-                keys, which = np.unique(grams(symbols, places, SPELLING_ORDER, SPELLING_BITS), return_inverse=True)
-                counts = np.bincount(which, times).astype(np.int64)
-                yield pa.RecordBatch.from_pydict({"spelled": np.ones(len(keys), bool), "key": keys, "n": counts})
-
-    return docs.select("text").mapInArrow(count, "spelled boolean, key long, n long")
-
-
-def score_texts(
-    docs: DataFrame, training: DataFrame, order: int = 3, vocabulary_share: float = 2e-5, frequent_share: float = 5e-7
-) -> DataFrame:
+
+@dataclass
+class Model:
+    """Where the arrays are, and the few numbers that hold for the whole model."""
+
+    folder: str
+    buckets: int
+    spelled: np.ndarray
+    tokens: int = 0  # of the training texts
+    different: int = 0
+    endings: int = 0  # different pairs of words
+    discounts: dict[str, list[float]] = field(default_factory=dict)
+    unseen: float = 1.0  # what single words leave to spelling
+
+    def write(self, table: str, bucket: int, keys: np.ndarray, values: np.ndarray) -> None:
+        """Keep sorted keys and their numbers; a task that runs twice writes the same."""
+        smallest = np.min_scalar_type(int(values.max(initial=0)))
+        for kind, array in (("keys", keys), ("values", np.atleast_2d(values).astype(smallest))):
+            path = f"{self.folder}/{table}-{bucket}-{kind}.npy"
+            own = f"{path}.{run_id()}"
+            with open(own, "wb") as file:
+                np.save(file, array)
+            os.replace(own, path)
+
+    def find(self, table: str, keys: np.ndarray, bucket_of: np.ndarray | None = None, columns: int = 1) -> np.ndarray:
+        """The numbers of each key, 0 where it is unknown.  Sorted keys are found faster."""
+        buckets = ((keys if bucket_of is None else bucket_of) % np.uint64(self.buckets)).astype(np.int32)
+        order, out = np.argsort(buckets, kind="stable"), np.zeros((columns, len(keys)))
+        bounds = np.searchsorted(buckets[order], np.arange(self.buckets + 1))
+        for bucket in np.flatnonzero(np.diff(bounds)):
+            path, rows = f"{self.folder}/{table}-{bucket}", order[bounds[bucket] : bounds[bucket + 1]]
+            if os.path.exists(f"{path}-keys.npy"):
+                known, values = (np.load(f"{path}-{kind}.npy", mmap_mode="r") for kind in ("keys", "values"))
+                places = np.searchsorted(known, keys[rows]).clip(max=len(known) - 1)
+                hit = known[places] == keys[rows]
+                out[:, rows[hit]] = values[:, places[hit]]
+        return out
+
+    def discounted(self, table: str, counts: np.ndarray) -> np.ndarray:
+        return counts - np.array([0.0, *self.discounts[table]])[np.minimum(counts, 3).astype(int)]
+
+    def interpolate(self, table: str, counts: np.ndarray, context: np.ndarray, lower: np.ndarray) -> np.ndarray:
+        """Chance of words with these counts after a context, of which is known: its total
+        and how many words were seen once, twice and more often after it."""
+        total = np.maximum(context[0], 1)
+        rest = np.where(context[0] > 0, np.array(self.discounts[table]) @ context[1:] / total, 1.0)
+        return self.discounted(table, counts) / total + rest * lower
+
+    def score(self, texts: pa.Array) -> dict[str, np.ndarray]:
+        words = split_words(texts)
+        t = Tokens(words)
+        ending, seen = self.find(WORDS, t.hashes, columns=2)
+        single = self.discounted(WORDS, ending) / max(self.endings, 1) + self.unseen * spelling(words.dictionary, self.spelled)
+
+        pair = mix(t.v, t.w)
+        triples, first, which = np.unique(mix(pair, t.u), return_index=True, return_inverse=True)
+        pairs, at, of = np.unique(pair[first], return_index=True, return_inverse=True)
+        at = first[at]
+        befores, before = np.unique(t.v[at], return_inverse=True)
+        after_one = self.find(AFTER_ONE, befores, columns=4)[:, before]
+        double = self.interpolate(PAIRS, self.find(PAIRS, pairs)[0], after_one, single[t.codes[at]])
+        befores, before = np.unique(mix(t.u[first], t.v[first]), return_inverse=True)
+        after_two = self.find(AFTER_TWO, befores, columns=4)[:, before]
+        chance = self.interpolate(TRIPLES, self.find(TRIPLES, triples, pair[first])[0], after_two, double[of])
+
+        base = np.log10((seen + 0.1) / (self.tokens + 0.1 * (self.different + 1)))[t.codes]
+        per_text = {"n_known": seen[t.codes] > 0, "base_score": base, "score": np.log10(chance)[which]}
+        sums = {name: np.bincount(t.text, values, minlength=len(t.sizes)) for name, values in per_text.items()}
+        return {"n_tokens": t.sizes, **sums, "n_known": sums["n_known"].astype(np.int64)}
+
+
+def mounted(folder: str) -> str:
+    """The path of a folder that executors open like their own."""
+    parts = urlparse(folder)
+    if parts.scheme not in ("", "file"):
+        raise ValueError(f"{folder} cannot be mapped into memory; name a folder that all executors have mounted")
+    return parts.path
+
+
+def fit(training: DataFrame, folder: str) -> Model:
+    """Count the training texts and keep the model in a new folder below ``folder``."""
+    spelled, size = letter_table(training)
+    model = Model(f"{mounted(folder)}/language-model-{run_id()}", max(64, -(-size // BUCKET)), spelled)
+    os.makedirs(model.folder)
+    names = ("bucket", "table", "key", "a", "b", "c", "d")
+
+    def rows(table: str, keys: np.ndarray, *values: np.ndarray) -> pa.Table:
+        own = (keys % np.uint64(model.buckets)).astype(np.int32)
+        values = [*values, *[np.zeros(len(keys))] * (4 - len(values))]
+        return pa.table([own, pa.array([table] * len(keys), pa.string()), keys.view(np.int64), *[v.astype(np.int64) for v in values]], names=names)
+
+    def total(table: str, numbers: list[int]) -> pa.Table:
+        return rows(table, np.zeros(1, np.uint64), *[np.array([n]) for n in numbers])
+
+    def contexts(table: str, keys: np.ndarray, counts: np.ndarray) -> pa.Table:
+        return rows(table, *_split(summed(keys, counts, counts == 1, counts == 2, counts > 2)))
+
+    def keep_grams(group: pa.Table) -> pa.Table:
+        bucket = group.column("bucket")[0].as_py()
+        u, v, w = (group.column(c).to_numpy().view(np.uint64) for c in "uvw")
+        pair = mix(v, w)
+        triples, first, which = np.unique(mix(pair, u), return_index=True, return_inverse=True)
+        counts = np.bincount(which, group.column("n").to_numpy()).astype(np.int64)
+        model.write(TRIPLES, bucket, triples, counts)
+        pairs, at, of = np.unique(pair[first], return_index=True, return_inverse=True)
+        different = np.bincount(of)  # words seen before each pair
+        model.write(PAIRS, bucket, pairs, different)
+        is_first = np.zeros(len(first), bool)
+        is_first[at] = True
+        return pa.concat_tables([
+            contexts(AFTER_TWO, mix(u[first], v[first]), counts), contexts(AFTER_ONE, v[first][at], different),
+            rows(WORDS, *_split(summed(w[first], is_first, counts))),
+            total("of triples", how_often(counts)), total("of pairs", how_often(different)),
+        ])
+
+    def keep_sums(group: pa.Table) -> pa.Table:
+        bucket, out = group.column("bucket")[0].as_py(), [group.filter(pc.starts_with(group.column("table"), "of "))]
+        for table in SUMS:
+            own = group.filter(pc.equal(group.column("table"), table))
+            keys, sums = summed(own.column("key").to_numpy().view(np.uint64), *[own.column(c).to_numpy() for c in "abcd"])
+            model.write(table, bucket, keys, sums[:2] if table == WORDS else sums)
+            if table == WORDS:
+                out += [total("of words", how_often(sums[0])), total("of all", [sums[0].sum(), sums[1].sum(), len(keys), (sums[0] > 2).sum()])]
+        return pa.concat_tables(out)
+
+    partial = count_triples(training, model.buckets).groupBy("bucket").applyInArrow(keep_grams, COUNTS)
+    kept = partial.groupBy("bucket").applyInArrow(keep_sums, COUNTS)
+    numbers = {r[0]: list(r[1:]) for r in kept.groupBy("table").agg(*[F.sum(c) for c in "abcd"]).collect()}
+    for table in (TRIPLES, PAIRS, WORDS):
+        model.discounts[table] = discounts(numbers.get(f"of {table}", [0] * 4))
+    model.endings, model.tokens, model.different, often = numbers.get("of all", [0] * 4)
+    if model.endings:
+        once, twice = numbers["of words"][:2]
+        model.unseen = float(np.dot(model.discounts[WORDS], [once, twice, often]) / model.endings)
+    return model
+
+
+def _split(found: tuple[np.ndarray, np.ndarray]) -> list[np.ndarray]:
+    return [found[0], *found[1]]
+
+
+def discounts(n: list[int]) -> list[float]:
+    """What counts of 1, 2 and more give up, from how many counts are 1, 2, 3 and 4.
+    Small tables, where the estimate fails, give up at least 0.1 and leave as much."""
+    ratio = n[0] / max(n[0] + 2 * n[1], 1)
+    return [min(max(k - (k + 1) * ratio * n[k] / n[k - 1], 0.1), k - 0.1) if n[k - 1] else 0.5 for k in (1, 2, 3)]
+
+
+def score_texts(docs: DataFrame, training: DataFrame, folder: str | None = None) -> DataFrame:
     """log10 probability of each text under a model of the training texts.
 
-    Takes rows (doc_id, text), null texts counting as empty.  Returns doc_id,
-    n_tokens (words and an end), n_known (tokens seen in training), train_tokens,
-    base_score (single words, each count raised by 0.1) and score (the model).
-    Words with ``vocabulary_share`` of all tokens form the word model, at most
-    1 / vocabulary_share.  Counts of words with ``frequent_share`` go to all workers
-    with the model; those of rarer words are joined.
+    Takes rows (doc_id, text); null texts count as empty, and other columns are ignored.
+    Returns for each row doc_id, n_tokens (words and an end), n_known (tokens seen in
+    training), train_tokens, base_score (single words, each count raised by 0.1) and score
+    (the model).  Without training texts, all words are spelled.  ``folder`` must be
+    mounted on all executors; by default it is the session's shared folder.
     """
-    spark = docs.sparkSession
-    counts = stored(count_words(training), "word-counts")
-    tokens, different = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
-    frequent = counts.where(F.col("n") >= frequent_share * tokens).toPandas().sort_values("word")
-    own = frequent[(frequent.n >= vocabulary_share * tokens) & (frequent.word != END_HASH)]
-    vocabulary = np.sort(own.word.to_numpy(np.int64).view(np.uint64))
-    gram_counts = stored(count_grams(training, vocabulary, order), "n-grams")
-    tables = fit(gram_counts.where("not spelled").select("key", "n"), order, WORD_BITS, len(vocabulary) + 2, "words")
-    tables |= fit(gram_counts.where("spelled").select("key", "n"), SPELLING_ORDER, SPELLING_BITS, 256, "spelling")
-    tables["frequent"] = (frequent.word.to_numpy(np.int64), frequent.n.to_numpy(float))
-    model, floor = Arrays.publish(spark, tables), tokens + 0.1 * (different + 1)
+    model = fit(training, folder or f"{shared_folder(docs.sparkSession)}/ledgerflow/llm")
+    shared = docs.sparkSession.sparkContext.broadcast(model)
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held, key = model.open(), TaskContext.get().partitionId() << 40
-        for batch in batches:
-            corpus = Corpus(split_words(batch.column(1)), vocabulary)
-            chance = log_probabilities(held, "words", grams(corpus.symbols, corpus.places, order, WORD_BITS), order, WORD_BITS)
-            if corpus.spelled:
-                symbols, places, word = spell(corpus.spelled)
-                letters = log_probabilities(held, "spelling", grams(symbols, places, SPELLING_ORDER, SPELLING_BITS), SPELLING_ORDER, SPELLING_BITS)
-                spelled = np.zeros(len(corpus.hashes))
-                spelled[corpus.unknown] = np.bincount(word, letters)
-                chance += spelled[corpus.codes]
-            seen = look_up(held["frequent"], corpus.hashes.view(np.int64), 0.0)[corpus.codes]
-            often, rows = seen > 0, batch.num_rows
-            rare = np.flatnonzero(~often)
-            bounds = np.searchsorted(rare, corpus.starts)
-            yield pa.RecordBatch.from_arrays([
-                pa.array(key + np.arange(rows)), batch.column(0), pa.array(np.diff(corpus.starts)),
-                pa.array(np.bincount(corpus.text[often], minlength=rows)),
-                pa.array(np.bincount(corpus.text[often], np.log10((seen[often] + 0.1) / floor), minlength=rows)),
-                pa.array(np.bincount(corpus.text, chance, minlength=rows)),
-                pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), pa.array(corpus.hashes.view(np.int64)[corpus.codes[rare]])),
-            ], names=["key", "doc_id", "n_tokens", "n_known", "base_score", "score", "rare"])
-            key += rows
-
-    schema = "key long, doc_id long, n_tokens long, n_known long, base_score double, score double, rare array<long>"
-    scored = stored(docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(score, schema), "scores")
-    rare = scored.select("key", F.explode("rare").alias("word")).join(counts, "word", "left").groupBy("key").agg(
-        F.count("n").alias("more"), F.sum(F.log10((F.coalesce("n", F.lit(0)) + 0.1) / floor)).alias("rest")
-    )
-    return scored.drop("rare").join(rare, "key", "left").select(
-        "doc_id", "n_tokens", (F.col("n_known") + F.coalesce("more", F.lit(0))).alias("n_known"), F.lit(tokens).cast("long").alias("train_tokens"),
-        (F.col("base_score") + F.coalesce("rest", F.lit(0.0))).alias("base_score"), "score",
-    )
+        for batch in (part for whole in batches for part in text_slices(whole, SLICE)):
+            yield pa.RecordBatch.from_pydict({"doc_id": batch.column(0), **shared.value.score(batch.column(1))})
+
+    schema = "doc_id long, n_tokens long, n_known long, base_score double, score double"
+    scored = docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(score, schema)
+    return scored.select("doc_id", "n_tokens", "n_known", F.lit(model.tokens).cast("long").alias("train_tokens"), "base_score", "score")
 
 
 def document_scores(spark: SparkSession, folder: str) -> DataFrame:
