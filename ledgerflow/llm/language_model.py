@@ -10,6 +10,7 @@ size is fixed, so that every text has a probability.
 
 from __future__ import annotations
 
+import io
 import os
 from collections.abc import Iterator
 from dataclasses import dataclass, field
@@ -18,6 +19,7 @@ from urllib.parse import urlparse
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import zstandard
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -31,7 +33,7 @@ SLICE = 1 << 23  # bytes of text counted or scored at once
 BUCKET = 1 << 24  # bytes of training text for each bucket
 TRIPLES, PAIRS, WORDS, AFTER_ONE, AFTER_TWO = "triples", "pairs", "words", "after_one", "after_two"
 SUMS = (WORDS, AFTER_ONE, AFTER_TWO)
-COUNTS = "bucket int, table string, key long, a long, b long, c long, d long"
+BEGIN = mix(np.array([START]), np.array([START]))[0]  # what is before a text's first word
 LETTERS = 257  # bytes from 1, and 0 for the end of a word
 
 
@@ -89,7 +91,34 @@ class Tokens:
         self.u = np.where(places > 1, np.roll(self.w, 2), START)
 
 
+def smallest(array: np.ndarray) -> np.ndarray:
+    """Whole numbers from 0 in the smallest type that holds them."""
+    return array.astype(np.min_scalar_type(int(array.max(initial=0))))
+
+
+def pack(*arrays: np.ndarray) -> bytes:
+    """Arrays as one compressed value: far smaller in a shuffle than a row for each item."""
+    out = io.BytesIO()
+    for array in arrays:
+        np.save(out, smallest(array))
+    return zstandard.compress(out.getvalue(), 1)
+
+
+def unpack(packed: bytes, arrays: int) -> list[np.ndarray]:
+    data = io.BytesIO(zstandard.decompress(packed))
+    return [np.load(data) for _ in range(arrays)]
+
+
+def by_bucket(buckets: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
+    """Each bucket that occurs, with its places in ascending order."""
+    order = np.argsort(smallest(buckets), kind="stable")
+    found, starts = np.unique(buckets[order], return_index=True)
+    yield from zip(found.tolist(), np.split(order, starts[1:]))
+
+
 def count_triples(training: DataFrame, buckets: int) -> DataFrame:
+    """Runs of three words with their counts, packed for each slice of text and bucket."""
+
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in (part for whole in batches for part in text_slices(whole, SLICE, 0)):
             t = Tokens(split_words(batch.column(0)))
@@ -97,10 +126,14 @@ def count_triples(training: DataFrame, buckets: int) -> DataFrame:
             _, first, n = np.unique(mix(pairs, t.u), return_index=True, return_counts=True)
             order = np.argsort(pairs[first])  # equal words side by side take less room
             first, n = first[order], n[order]
-            columns = {c: getattr(t, c)[first].view(np.int64) for c in "uvw"}
-            yield pa.RecordBatch.from_pydict({"bucket": (pairs[first] % np.uint64(buckets)).astype(np.int32), **columns, "n": n})
+            rows = []
+            for bucket, at in by_bucket(pairs[first] % np.uint64(buckets)):
+                words, codes = np.unique(np.concatenate([x[first[at]] for x in (t.u, t.v, t.w)]), return_inverse=True)
+                rows.append((bucket, pack(words, *np.split(codes, 3), n[at])))
+            if rows:
+                yield pa.RecordBatch.from_arrays([pa.array(c) for c in zip(*rows)], names=["bucket", "packed"])
 
-    return training.select("text").mapInArrow(count, "bucket int, u long, v long, w long, n long")
+    return training.select("text").mapInArrow(count, "bucket long, packed binary")
 
 
 def summed(keys: np.ndarray, *values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -132,8 +165,7 @@ class Model:
 
     def write(self, table: str, bucket: int, keys: np.ndarray, values: np.ndarray) -> None:
         """Keep sorted keys and their numbers; a task that runs twice writes the same."""
-        smallest = np.min_scalar_type(int(values.max(initial=0)))
-        for kind, array in (("keys", keys), ("values", np.atleast_2d(values).astype(smallest))):
+        for kind, array in (("keys", keys), ("values", smallest(np.atleast_2d(values)))):
             path = f"{self.folder}/{table}-{bucket}-{kind}.npy"
             own = f"{path}.{run_id()}"
             with open(own, "wb") as file:
@@ -149,8 +181,9 @@ class Model:
             path, rows = f"{self.folder}/{table}-{bucket}", order[bounds[bucket] : bounds[bucket + 1]]
             if os.path.exists(f"{path}-keys.npy"):
                 known, values = (np.load(f"{path}-{kind}.npy", mmap_mode="r") for kind in ("keys", "values"))
-                places = np.searchsorted(known, keys[rows]).clip(max=len(known) - 1)
-                hit = known[places] == keys[rows]
+                places = np.searchsorted(known, keys[rows])
+                hit = places < len(known)
+                hit[hit] = known[places[hit]] == keys[rows[hit]]
                 out[:, rows[hit]] = values[:, places[hit]]
         return out
 
@@ -178,7 +211,10 @@ class Model:
         after_one = self.find(AFTER_ONE, befores, columns=4)[:, before]
         double = self.interpolate(PAIRS, self.find(PAIRS, pairs)[0], after_one, single[t.codes[at]])
         befores, before = np.unique(mix(t.u[first], t.v[first]), return_inverse=True)
-        after_two = self.find(AFTER_TWO, befores, columns=4)[:, before]
+        after_two = self.find(AFTER_TWO, befores, columns=4)
+        rest = np.flatnonzero(after_two[0] == 0)
+        after_two[:2, rest] = self.find(PAIRS, befores[rest])[0] > 0  # known, but followed only once
+        after_two = after_two[:, before]
         chance = self.interpolate(TRIPLES, self.find(TRIPLES, triples, pair[first])[0], after_two, double[of])
 
         base = np.log10((seen + 0.1) / (self.tokens + 0.1 * (self.different + 1)))[t.codes]
@@ -200,63 +236,65 @@ def fit(training: DataFrame, folder: str) -> Model:
     spelled, size = letter_table(training)
     model = Model(f"{mounted(folder)}/language-model-{run_id()}", max(64, -(-size // BUCKET)), spelled)
     os.makedirs(model.folder)
-    names = ("bucket", "table", "key", "a", "b", "c", "d")
 
-    def rows(table: str, keys: np.ndarray, *values: np.ndarray) -> pa.Table:
-        own = (keys % np.uint64(model.buckets)).astype(np.int32)
-        values = [*values, *[np.zeros(len(keys))] * (4 - len(values))]
-        return pa.table([own, pa.array([table] * len(keys), pa.string()), keys.view(np.int64), *[v.astype(np.int64) for v in values]], names=names)
+    def parts(table: str, keys: np.ndarray, sums: np.ndarray) -> list[tuple[int, str, bytes]]:
+        return [(b, table, pack(keys[at], sums[:, at])) for b, at in by_bucket(keys % np.uint64(model.buckets))]
 
-    def total(table: str, numbers: list[int]) -> pa.Table:
-        return rows(table, np.zeros(1, np.uint64), *[np.array([n]) for n in numbers])
-
-    def contexts(table: str, keys: np.ndarray, counts: np.ndarray) -> pa.Table:
-        return rows(table, *_split(summed(keys, counts, counts == 1, counts == 2, counts > 2)))
+    def contexts(table: str, keys: np.ndarray, counts: np.ndarray) -> list[tuple[int, str, bytes]]:
+        return parts(table, *summed(keys, counts, counts == 1, counts == 2, counts > 2))
 
     def keep_grams(group: pa.Table) -> pa.Table:
-        bucket = group.column("bucket")[0].as_py()
-        u, v, w = (group.column(c).to_numpy().view(np.uint64) for c in "uvw")
+        bucket, columns = group.column("bucket")[0].as_py(), []
+        for packed in group.column("packed"):
+            words, *codes, n = unpack(packed.as_py(), 5)
+            columns.append([*[words.astype(np.uint64)[c] for c in codes], n.astype(np.int64)])
+        u, v, w, n = (np.concatenate(c) for c in zip(*columns))
         pair = mix(v, w)
         triples, first, which = np.unique(mix(pair, u), return_index=True, return_inverse=True)
-        counts = np.bincount(which, group.column("n").to_numpy()).astype(np.int64)
+        counts = np.bincount(which, n).astype(np.int64)
         model.write(TRIPLES, bucket, triples, counts)
         pairs, at, of = np.unique(pair[first], return_index=True, return_inverse=True)
         different = np.bincount(of)  # words seen before each pair
         model.write(PAIRS, bucket, pairs, different)
         is_first = np.zeros(len(first), bool)
         is_first[at] = True
-        return pa.concat_tables([
-            contexts(AFTER_TWO, mix(u[first], v[first]), counts), contexts(AFTER_ONE, v[first][at], different),
-            rows(WORDS, *_split(summed(w[first], is_first, counts))),
-            total("of triples", how_often(counts)), total("of pairs", how_often(different)),
-        ])
+        rows = contexts(AFTER_TWO, mix(u[first], v[first]), counts) + contexts(AFTER_ONE, v[first][at], different)
+        rows += parts(WORDS, *summed(w[first], is_first, counts))
+        rows += [(bucket, f"of {t}", pack(np.array(how_often(c)))) for t, c in ((TRIPLES, counts), (PAIRS, different))]
+        return pa.table([pa.array(c) for c in zip(*rows)], names=["bucket", "table", "packed"])
 
     def keep_sums(group: pa.Table) -> pa.Table:
-        bucket, out = group.column("bucket")[0].as_py(), [group.filter(pc.starts_with(group.column("table"), "of "))]
-        for table in SUMS:
-            own = group.filter(pc.equal(group.column("table"), table))
-            keys, sums = summed(own.column("key").to_numpy().view(np.uint64), *[own.column(c).to_numpy() for c in "abcd"])
-            model.write(table, bucket, keys, sums[:2] if table == WORDS else sums)
-            if table == WORDS:
-                out += [total("of words", how_often(sums[0])), total("of all", [sums[0].sum(), sums[1].sum(), len(keys), (sums[0] > 2).sum()])]
-        return pa.concat_tables(out)
-
-    partial = count_triples(training, model.buckets).groupBy("bucket").applyInArrow(keep_grams, COUNTS)
-    kept = partial.groupBy("bucket").applyInArrow(keep_sums, COUNTS)
-    numbers = {r[0]: list(r[1:]) for r in kept.groupBy("table").agg(*[F.sum(c) for c in "abcd"]).collect()}
+        bucket, out, found = group.column("bucket")[0].as_py(), [], {table: [] for table in SUMS}
+        for table, packed in zip(group.column("table").to_pylist(), group.column("packed")):
+            if table in found:
+                found[table].append(unpack(packed.as_py(), 2))
+            else:
+                out.append((table, *unpack(packed.as_py(), 1)[0].tolist()))
+        for table, pieces in found.items():
+            if pieces:
+                keys, values = np.concatenate([k.astype(np.uint64) for k, _ in pieces]), np.concatenate([v for _, v in pieces], 1)
+                keys, sums = summed(keys, *values)
+                if table == WORDS:
+                    out += [("of words", *how_often(sums[0])), ("of all", int(sums[0].sum()), int(sums[1].sum()), len(keys), int((sums[0] > 2).sum()))]
+                if table == AFTER_TWO:  # most are followed once; that they are known shows in the pairs
+                    kept = (sums[0] > 1) | (keys == BEGIN)
+                    keys, sums = keys[kept], sums[:, kept]
+                model.write(table, bucket, keys, sums)
+        return pa.table([pa.array(c) for c in zip(*out)] if out else [[]] * 5, schema=numbers)
+
+    numbers = pa.schema([("table", pa.string()), *[(c, pa.int64()) for c in "abcd"]])
+    partial = count_triples(training, model.buckets).groupBy("bucket").applyInArrow(keep_grams, "bucket long, table string, packed binary")
+    kept = partial.groupBy("bucket").applyInArrow(keep_sums, "table string, a long, b long, c long, d long")
+    totals = {r[0]: list(r[1:]) for r in kept.groupBy("table").agg(*[F.sum(c) for c in "abcd"]).collect()}
     for table in (TRIPLES, PAIRS, WORDS):
-        model.discounts[table] = discounts(numbers.get(f"of {table}", [0] * 4))
-    model.endings, model.tokens, model.different, often = numbers.get("of all", [0] * 4)
+        model.discounts[table] = discounts(totals.get(f"of {table}", [0] * 4))
+    model.endings, model.tokens, model.different, often = totals.get("of all", [0] * 4)
     if model.endings:
-        once, twice = numbers["of words"][:2]
+        once, twice = totals["of words"][:2]
         model.unseen = float(np.dot(model.discounts[WORDS], [once, twice, often]) / model.endings)
     return model
 
 
-def _split(found: tuple[np.ndarray, np.ndarray]) -> list[np.ndarray]:
-    return [found[0], *found[1]]
-
-
 def discounts(n: list[int]) -> list[float]:
     """What counts of 1, 2 and more give up, from how many counts are 1, 2, 3 and 4.
     Small tables, where the estimate fails, give up at least 0.1 and leave as much."""
