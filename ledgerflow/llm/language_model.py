@@ -1,7 +1,7 @@
 """Scoring texts with an interpolated modified Kneser-Ney model of three words.
 
 Spark counts all runs of three words of the training texts and deals them to buckets by
-their last two words.  The task of a bucket keeps its counts as sorted arrays of hashes
+their middle word; those of a very frequent middle word are split further by the last.  The task of a bucket keeps its counts as sorted arrays of hashes
 and numbers in the session's shared folder; workers map these files into memory to score.
 Nothing is left out, so the model grows with the texts, and none of it passes through
 Spark's driver.  Words that training has not seen are spelled by a table of letters, whose
@@ -29,10 +29,12 @@ from ledgerflow.llm.words import Words, mix, split_words
 from ledgerflow.session import run_id, shared_folder
 
 END, START = np.uint64(0), np.uint64(1)  # stand for a text's end and for what is before it
-SLICE = 1 << 23  # bytes of text counted or scored at once
+SLICE = 3 << 22  # bytes of text counted or scored at once
 BUCKET = 1 << 24  # bytes of training text for each bucket
 TRIPLES, PAIRS, WORDS, AFTER_ONE, AFTER_TWO = "triples", "pairs", "words", "after_one", "after_two"
-SUMS = (WORDS, AFTER_ONE, AFTER_TWO)
+AFTER_FREQUENT = "after_frequent"  # as AFTER_TWO, where the second word is very frequent
+SUMS = (WORDS, AFTER_ONE, AFTER_FREQUENT)
+CELLS = 4096  # counters that find very frequent words
 BEGIN = mix(np.array([START]), np.array([START]))[0]  # what is before a text's first word
 LETTERS = 257  # bytes from 1, and 0 for the end of a word
 
@@ -46,28 +48,32 @@ def letters(data: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return symbols, last * 32 + second % 32
 
 
-def letter_table(training: DataFrame) -> tuple[np.ndarray, int]:
-    """log10 of each symbol after each beginning, and the number of bytes of all texts."""
+def letter_table(training: DataFrame) -> tuple[np.ndarray, int, np.ndarray]:
+    """log10 of each symbol after each beginning, the number of bytes of all texts, and how
+    often words of each cell stand in the first slice of every task."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        found = np.zeros(LETTERS * 32 * LETTERS, np.int64)
+        found, words = np.zeros(LETTERS * 32 * LETTERS + CELLS, np.int64), None
         for batch in (part for whole in batches for part in text_slices(whole, SLICE, 0)):
             joined = "\n".join(pc.ascii_lower(pc.fill_null(batch.column(0), "")).to_pylist()) + "\n"
             symbols, before = letters(np.frombuffer(joined.encode(), np.uint8))
             found += np.bincount(before * LETTERS + symbols, minlength=len(found))
+            if words is None:
+                words = Tokens(split_words(batch.column(0)))
+                found[-CELLS:] += np.bincount((words.v % np.uint64(CELLS)).astype(np.int64), minlength=CELLS)
         cells = np.flatnonzero(found)
         yield pa.RecordBatch.from_pydict({"cell": cells, "n": found[cells]})
 
     # At most one row for each cell of the table, whatever the number of texts.
     rows = training.select("text").mapInArrow(count, "cell long, n long").groupBy("cell").agg(F.sum("n").alias("n")).toPandas()
-    table = np.zeros(LETTERS * 32 * LETTERS)
-    table[rows.cell.to_numpy(np.int64)] = rows.n
-    table = table.reshape(LETTERS, 32, LETTERS)
+    counts = np.zeros(LETTERS * 32 * LETTERS + CELLS)
+    counts[rows.cell.to_numpy(np.int64)] = rows.n
+    table, cells = counts[:-CELLS].reshape(LETTERS, 32, LETTERS), counts[-CELLS:]
     chance = np.full(LETTERS, 1 / LETTERS)
     for counts in (table.sum((0, 1)), table.sum(1), table):
         lower = chance if counts.ndim < 3 else chance[:, None, :]
         chance = (counts + 5 * lower) / (counts.sum(-1, keepdims=True) + 5)
-    return np.log10(chance).reshape(-1, LETTERS).astype(np.float32), int(table.sum())
+    return np.log10(chance).reshape(-1, LETTERS).astype(np.float32), int(table.sum()), cells
 
 
 def spelling(words: pa.Array, table: np.ndarray) -> np.ndarray:
@@ -116,18 +122,22 @@ def by_bucket(buckets: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
     yield from zip(found.tolist(), np.split(order, starts[1:]))
 
 
-def count_triples(training: DataFrame, buckets: int) -> DataFrame:
+def deal(v: np.ndarray, w: np.ndarray, frequent: np.ndarray) -> np.ndarray:
+    """What decides the bucket of a pair of words: the first, or both if it is very frequent."""
+    return mix(v, np.where(frequent[(v % np.uint64(CELLS)).astype(np.int64)], w, v))
+
+
+def count_triples(training: DataFrame, buckets: int, frequent: np.ndarray) -> DataFrame:
     """Runs of three words with their counts, packed for each slice of text and bucket."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in (part for whole in batches for part in text_slices(whole, SLICE, 0)):
             t = Tokens(split_words(batch.column(0)))
-            pairs = mix(t.v, t.w)
-            _, first, n = np.unique(mix(pairs, t.u), return_index=True, return_counts=True)
-            order = np.argsort(pairs[first])  # equal words side by side take less room
+            _, first, n = np.unique(mix(mix(t.v, t.w), t.u), return_index=True, return_counts=True)
+            order = np.lexsort((t.w[first], t.v[first]))  # equal words side by side take less room
             first, n = first[order], n[order]
             rows = []
-            for bucket, at in by_bucket(pairs[first] % np.uint64(buckets)):
+            for bucket, at in by_bucket(deal(t.v[first], t.w[first], frequent) % np.uint64(buckets)):
                 words, codes = np.unique(np.concatenate([x[first[at]] for x in (t.u, t.v, t.w)]), return_inverse=True)
                 rows.append((bucket, pack(words, *np.split(codes, 3), n[at])))
             if rows:
@@ -157,6 +167,7 @@ class Model:
     folder: str
     buckets: int
     spelled: np.ndarray
+    frequent: np.ndarray  # cells of very frequent words
     tokens: int = 0  # of the training texts
     different: int = 0
     endings: int = 0  # different pairs of words
@@ -209,13 +220,17 @@ class Model:
         at = first[at]
         befores, before = np.unique(t.v[at], return_inverse=True)
         after_one = self.find(AFTER_ONE, befores, columns=4)[:, before]
-        double = self.interpolate(PAIRS, self.find(PAIRS, pairs)[0], after_one, single[t.codes[at]])
-        befores, before = np.unique(mix(t.u[first], t.v[first]), return_inverse=True)
-        after_two = self.find(AFTER_TWO, befores, columns=4)
+        dealt = deal(t.v[first], t.w[first], self.frequent)
+        double = self.interpolate(PAIRS, self.find(PAIRS, pairs, deal(t.v[at], t.w[at], self.frequent))[0], after_one, single[t.codes[at]])
+        befores, at, before = np.unique(mix(t.u[first], t.v[first]), return_index=True, return_inverse=True)
+        u, v = t.u[first][at], t.v[first][at]
+        after_two = self.find(AFTER_TWO, befores, deal(v, v, self.frequent), columns=4)
         rest = np.flatnonzero(after_two[0] == 0)
-        after_two[:2, rest] = self.find(PAIRS, befores[rest])[0] > 0  # known, but followed only once
+        after_two[:, rest] = self.find(AFTER_FREQUENT, befores[rest], columns=4)
+        rest = rest[after_two[0, rest] == 0]
+        after_two[:2, rest] = self.find(PAIRS, befores[rest], deal(u[rest], v[rest], self.frequent))[0] > 0  # followed only once
         after_two = after_two[:, before]
-        chance = self.interpolate(TRIPLES, self.find(TRIPLES, triples, pair[first])[0], after_two, double[of])
+        chance = self.interpolate(TRIPLES, self.find(TRIPLES, triples, dealt)[0], after_two, double[of])
 
         base = np.log10((seen + 0.1) / (self.tokens + 0.1 * (self.different + 1)))[t.codes]
         per_text = {"n_known": seen[t.codes] > 0, "base_score": base, "score": np.log10(chance)[which]}
@@ -233,8 +248,9 @@ def mounted(folder: str) -> str:
 
 def fit(training: DataFrame, folder: str) -> Model:
     """Count the training texts and keep the model in a new folder below ``folder``."""
-    spelled, size = letter_table(training)
-    model = Model(f"{mounted(folder)}/language-model-{run_id()}", max(64, -(-size // BUCKET)), spelled)
+    spelled, size, cells = letter_table(training)
+    buckets = max(64, -(-size // BUCKET))
+    model = Model(f"{mounted(folder)}/language-model-{run_id()}", buckets, spelled, 2 * buckets * cells > cells.sum())
     os.makedirs(model.folder)
 
     def parts(table: str, keys: np.ndarray, sums: np.ndarray) -> list[tuple[int, str, bytes]]:
@@ -243,6 +259,11 @@ def fit(training: DataFrame, folder: str) -> Model:
     def contexts(table: str, keys: np.ndarray, counts: np.ndarray) -> list[tuple[int, str, bytes]]:
         return parts(table, *summed(keys, counts, counts == 1, counts == 2, counts > 2))
 
+    def write_contexts(table: str, bucket: int, keys: np.ndarray, sums: np.ndarray) -> None:
+        """Most pairs of words are followed once; that they are known shows in the pairs."""
+        kept = (sums[0] > 1) | (keys == BEGIN)
+        model.write(table, bucket, keys[kept], sums[:, kept])
+
     def keep_grams(group: pa.Table) -> pa.Table:
         bucket, columns = group.column("bucket")[0].as_py(), []
         for packed in group.column("packed"):
@@ -258,7 +279,11 @@ def fit(training: DataFrame, folder: str) -> Model:
         model.write(PAIRS, bucket, pairs, different)
         is_first = np.zeros(len(first), bool)
         is_first[at] = True
-        rows = contexts(AFTER_TWO, mix(u[first], v[first]), counts) + contexts(AFTER_ONE, v[first][at], different)
+        split = model.frequent[(v[first] % np.uint64(CELLS)).astype(np.int64)]
+        before = mix(u[first], v[first])
+        whole = counts[~split]
+        write_contexts(AFTER_TWO, bucket, *summed(before[~split], whole, whole == 1, whole == 2, whole > 2))
+        rows = contexts(AFTER_FREQUENT, before[split], counts[split]) + contexts(AFTER_ONE, v[first][at], different)
         rows += parts(WORDS, *summed(w[first], is_first, counts))
         rows += [(bucket, f"of {t}", pack(np.array(how_often(c)))) for t, c in ((TRIPLES, counts), (PAIRS, different))]
         return pa.table([pa.array(c) for c in zip(*rows)], names=["bucket", "table", "packed"])
@@ -276,14 +301,11 @@ def fit(training: DataFrame, folder: str) -> Model:
                 keys, sums = summed(keys, *values)
                 if table == WORDS:
                     out += [("of words", *how_often(sums[0])), ("of all", int(sums[0].sum()), int(sums[1].sum()), len(keys), int((sums[0] > 2).sum()))]
-                if table == AFTER_TWO:  # most are followed once; that they are known shows in the pairs
-                    kept = (sums[0] > 1) | (keys == BEGIN)
-                    keys, sums = keys[kept], sums[:, kept]
-                model.write(table, bucket, keys, sums)
+                (write_contexts if table == AFTER_FREQUENT else model.write)(table, bucket, keys, sums)
         return pa.table([pa.array(c) for c in zip(*out)] if out else [[]] * 5, schema=numbers)
 
     numbers = pa.schema([("table", pa.string()), *[(c, pa.int64()) for c in "abcd"]])
-    partial = count_triples(training, model.buckets).groupBy("bucket").applyInArrow(keep_grams, "bucket long, table string, packed binary")
+    partial = count_triples(training, model.buckets, model.frequent).groupBy("bucket").applyInArrow(keep_grams, "bucket long, table string, packed binary")
     kept = partial.groupBy("bucket").applyInArrow(keep_sums, "table string, a long, b long, c long, d long")
     totals = {r[0]: list(r[1:]) for r in kept.groupBy("table").agg(*[F.sum(c) for c in "abcd"]).collect()}
     for table in (TRIPLES, PAIRS, WORDS):

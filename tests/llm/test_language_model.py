@@ -48,7 +48,7 @@ def test_model_equals_the_formulas(spark):
     docs = spark.createDataFrame(rows, SCHEMA).repartition(5)
     training = docs.where("doc_id % 5 <> 0")
     got = {r.doc_id: r.score for r in lm.score_texts(docs, training).collect()}
-    table, _ = lm.letter_table(training)
+    table = lm.letter_table(training)[0]
     words = sorted({w for _, t in rows for w in words_of(t)})
     spelled = dict(zip([*words, None], lm.spelling(pa.array(words), table)))
     want = plain_scores([t for i, t in rows if i % 5], [t for _, t in rows], spelled)
@@ -56,7 +56,7 @@ def test_model_equals_the_formulas(spark):
 
 
 def test_letters_after_each_beginning_add_up_to_one(spark):
-    table, size = lm.letter_table(spark.createDataFrame([("Some words\tżółw",), (None,)], "text string"))
+    table, size, _ = lm.letter_table(spark.createDataFrame([("Some words\tżółw",), (None,)], "text string"))
     assert np.allclose((10.0**table).sum(1), 1, atol=1e-4)
     assert size == len("Some words\tżółw\n\n".encode())
 
