@@ -1,12 +1,12 @@
 """Exact Jaccard join of texts on word n-grams.
 
-Two sets that are similar enough share an element among the first few of each,
-whatever order all elements are put in.  Sets are compared under two different
-orders: they become candidates by the first and must pass the second before
-they are verified.  Both orders put elements that many texts hold last.
+Each set is dealt into parts by its elements' hashes.  Sets that are similar enough
+differ in fewer elements than there are parts, so some parts are the same in both.  Only
+texts with an equal part are compared.  A part holds several elements: texts that merely
+have common phrases seldom share one, however many texts there are.
 
 Equal sets count as one.  Links between the others are found in two steps: each
-shared element first links its texts to one of them, and then only texts that
+shared part first links its texts to one of them, and then only texts that
 are still apart are paired, so a group of copies never becomes all its pairs.
 """
 
@@ -24,7 +24,8 @@ from ledgerflow.llm.components import connected_components
 from ledgerflow.llm.tables import read_table, stored
 from ledgerflow.llm.words import mix, split_words
 
-ORDERS = (np.uint64(0x2545F4914F6CDD1D), np.uint64(0x9E6C63D0876A9A35))
+CLASS_STARTS = np.unique(1.3 ** np.arange(120) // 1).astype(np.int64)
+HALF = np.uint64(32)
 
 
 def shingle_sets(texts: pa.Array, words: int) -> list[np.ndarray]:
@@ -54,58 +55,78 @@ def _slices(batches: Iterator[pa.RecordBatch], rows: int = 2000) -> Iterator[pa.
             yield batch.slice(start, rows)
 
 
-def common_elements(docs: DataFrame, words: int, share: float = 0.0001) -> np.ndarray:
-    """Elements that at least ``share`` of the texts hold: at most 1 / share times a text's
-    mean number of them.  They decide only the order, so a missing one does no harm."""
+def _differing(percent: int, n: np.ndarray, m: np.ndarray) -> np.ndarray:
+    """In how many elements similar sets of n and m elements can differ."""
+    return (100 - percent) * (n + m) // (100 + percent)
 
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in _slices(batches):
-            sets = shingle_sets(batch.column(0), words)
-            elements, counts = np.unique(np.concatenate([*sets, np.zeros(0, np.uint64)]), return_counts=True)
-            often = counts >= max(2, share * len(sets))
-            yield pa.RecordBatch.from_pydict({"element": elements[often].view(np.int64), "n": counts[often]})
-
-    total = docs.count()
-    rows = docs.select("text").mapInArrow(count, "element long, n long").groupBy("element").agg(F.sum("n").alias("n"))
-    found = rows.where(F.col("n") >= max(2, share * total)).select("element").toArrow()
-    return np.sort(found.column(0).to_numpy().view(np.uint64))
-
-
-def parities(elements: np.ndarray) -> np.ndarray:
-    """Two 64-bit numbers that tell of 128 classes of elements whether the set has an odd
-    number of them.  Sets that differ in d elements differ in at most d of these bits."""
-    odd = np.bincount((elements >> np.uint64(20) & np.uint64(127)).astype(np.int64), minlength=128) & 1
-    return np.packbits(odd.astype(bool)).view(np.int64)
 
+def equal_parts(elements: np.ndarray, sizes: np.ndarray, percent: int) -> tuple[np.ndarray, np.ndarray]:
+    """Hashes of parts of sets, of which similar sets have one in common.
 
-def fingerprints(docs: DataFrame, words: int, percent: int, common: np.ndarray) -> DataFrame:
-    """For each text its set's size, digest and parities, and its first elements under both orders."""
-    known = docs.sparkSession.sparkContext.broadcast(common)
+    Takes the elements of all sets, one set after the other, and the sets' sizes; returns
+    the hashes likewise, and how many each set has.  The number of parts depends on the
+    size class of the larger of two sets, so a set is also dealt for the class above if a
+    similar one may lie there.  If sets dealt into k parts differ in at most d, the first
+    d + 1 parts of each have one in common in any order; the order here puts large parts first.
+    """
+    largest = 100 * sizes // percent
+    own, last = (np.searchsorted(CLASS_STARTS, n, "right") - 1 for n in (sizes, largest))
+    of_set = np.repeat(np.arange(len(sizes)), sizes)
+    owners, hashes = [], []
+    for above in range(int((last - own).max(initial=-1)) + 1):
+        dealt = (own + above <= last) & (sizes > 0)
+        group = np.where(dealt, own + above, 0)
+        end = CLASS_STARTS[group + 1] - 1
+        most = _differing(percent, end, end)
+        parts = np.where(dealt, most + 1 + (most + 7) // 8, 0)
+        starts = np.cumsum(parts) - parts
+        inside = dealt[of_set]
+        sets, values = of_set[inside], mix(elements[inside], group[of_set[inside]].astype(np.uint64))
+        place = starts[sets] + ((values >> HALF) % parts[sets].astype(np.uint64)).astype(np.int64)
+        total = int(parts.sum())
+        count = np.bincount(place, minlength=total)
+        values = mix(values, values)
+        low, high = (np.bincount(place, v.astype(np.float64), total).astype(np.uint64) for v in (values & np.uint64(0xFFFFFFFF), values >> HALF))
+        owner = np.repeat(np.arange(len(sizes)), parts)
+        number = (np.arange(total) - starts[owner]).astype(np.uint64) << np.uint64(8) | group[owner].astype(np.uint64)
+        found = (63 - count.clip(max=63)).astype(np.uint64) << np.uint64(58) | mix(mix(low, high), number) >> np.uint64(6)
+        order = np.lexsort((found, owner))
+        needed = _differing(percent, sizes, np.minimum(largest, end)) + 1
+        kept = order[np.arange(total) - starts[owner] < needed[owner]]
+        owners.append(owner[kept])
+        hashes.append(found[kept])
+    owner = np.concatenate([*owners, np.zeros(0, np.int64)])
+    order = np.argsort(owner, kind="stable")
+    return np.concatenate([*hashes, np.zeros(0, np.uint64)])[order], np.bincount(owner, minlength=len(sizes))
+
+
+def parities(elements: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """For each set two 64-bit numbers that tell of 128 classes of elements whether it has an
+    odd number of them.  Sets that differ in d elements differ in at most d of these bits."""
+    place = np.repeat(np.arange(len(sizes)) * 128, sizes) + (elements >> np.uint64(20) & np.uint64(127)).astype(np.int64)
+    odd = np.bincount(place, minlength=128 * len(sizes)) & 1
+    return np.packbits(odd.astype(bool)).view(np.int64).reshape(-1, 2)
+
+
+def fingerprints(docs: DataFrame, words: int, percent: int) -> DataFrame:
+    """For each text its set's size, digest, parities and parts."""
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        late = known.value
         for batch in _slices(batches):
             sets = shingle_sets(batch.column(1), words)
-            firsts: list[list[np.ndarray]] = [[], []]
-            for elements in sets:
-                size = len(elements)
-                take = size - -(-percent * size // 100) + 1 if size else 0
-                last = np.zeros(size, np.uint64)
-                if len(late) and size:
-                    last = (late[np.searchsorted(late, elements).clip(max=len(late) - 1)] == elements).astype(np.uint64)
-                for order, found in zip(ORDERS, firsts):
-                    ranks = mix(elements, np.full(size, order)) >> np.uint64(2) | last << np.uint64(62)
-                    found.append((np.partition(ranks, take - 1)[:take] if take < size else ranks).view(np.int64))
-                firsts[1][-1] = (firsts[1][-1] >> 32).astype(np.int32)  # only compared, so half of the bits will do
+            sizes = np.array([len(e) for e in sets], np.int64)
             digests = [hashlib.blake2b(e.tobytes(), digest_size=16).digest() for e in sets]
-            odd = np.array([parities(e) for e in sets], np.int64).reshape(-1, 2)
+            elements = np.concatenate([*sets, np.zeros(0, np.uint64)])
+            odd = parities(elements, sizes)
+            parts, counts = equal_parts(elements, sizes, percent)
+            ends = pa.array(np.concatenate([[0], np.cumsum(counts)]), pa.int32())
             yield pa.RecordBatch.from_arrays(
-                [batch.column(0), pa.array([len(e) for e in sets], pa.int64()), pa.array(digests, pa.binary()), pa.array(odd[:, 0]), pa.array(odd[:, 1])]
-                + [pa.array(f, pa.list_(t)) for f, t in zip(firsts, (pa.int64(), pa.int32()))],
-                names=["doc_id", "n", "digest", "odd0", "odd1", "first", "second"],
+                [batch.column(0), pa.array(sizes), pa.array(digests, pa.binary()), pa.array(odd[:, 0]), pa.array(odd[:, 1])]
+                + [pa.ListArray.from_arrays(ends, pa.array(parts.view(np.int64)))],
+                names=["doc_id", "n", "digest", "odd0", "odd1", "parts"],
             )
 
-    schema = "doc_id long, n long, digest binary, odd0 long, odd1 long, first array<long>, second array<int>"
+    schema = "doc_id long, n long, digest binary, odd0 long, odd1 long, parts array<long>"
     return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(read, schema)
 
 
@@ -117,22 +138,6 @@ def _close(percent: int, a: str, b: str) -> Column:
     return (100 * F.least(n, m) >= percent * F.greatest(n, m)) & ((100 + percent) * differing <= (100 - percent) * (n + m))
 
 
-def _possible(percent: int) -> Column:
-    """Whether texts a and b can be similar by their first elements, under both orders.
-
-    An element of one text that comes before the last of the other's first elements,
-    and is not among them, is missing there; too many of these rule the pair out."""
-    least = F.ceil(percent * (F.col("n_a") + F.col("n_b")) / (100 + percent))
-    passes = _close(percent, "_a", "_b") & F.arrays_overlap("second_a", "second_b")
-    for order in ("first", "second"):
-        a, b = F.col(f"{order}_a"), F.col(f"{order}_b")
-        known = F.least(F.array_max(a), F.array_max(b))
-        for mine, other, size in ((a, b, "n_a"), (b, a, "n_b")):
-            missing = F.size(F.array_except(F.filter(mine, lambda x: x < known), other))
-            passes = passes & (missing <= F.col(size) - least)
-    return passes
-
-
 def _among(docs: DataFrame, wanted: DataFrame, bits: int = 1 << 26) -> DataFrame:
     """Texts whose id may be wanted, by a bitmap of hashed ids of fixed size (8 MB), so
     that the other texts are not shuffled."""
@@ -147,9 +152,9 @@ def _among(docs: DataFrame, wanted: DataFrame, bits: int = 1 << 26) -> DataFrame
 
 
 def _verified(pairs: DataFrame, sets: DataFrame, docs: DataFrame, words: int, percent: int) -> DataFrame:
-    """Of the pairs (a, b), those that pass both orders and are similar by their whole sets."""
-    left, right = (sets.select(F.col("doc_id").alias(x), *(F.col(c).alias(f"{c}_{x}") for c in ("n", "odd0", "odd1", "first", "second"))) for x in "ab")
-    passed = stored(pairs.join(left, "a").join(right, "b").where(_possible(percent)).select("a", "b"), "candidates")
+    """Of the pairs (a, b), those that are similar by their whole sets."""
+    left, right = (sets.select(F.col("doc_id").alias(x), *(F.col(c).alias(f"{c}_{x}") for c in ("n", "odd0", "odd1"))) for x in "ab")
+    passed = stored(pairs.join(left, "a").join(right, "b").where(_close(percent, "_a", "_b")).select("a", "b"), "candidates")
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in _slices(batches):
@@ -165,6 +170,16 @@ def _verified(pairs: DataFrame, sets: DataFrame, docs: DataFrame, words: int, pe
     return passed.join(left, "a").join(right, "b").where(100 * shared >= percent * union).select("a", "b")
 
 
+def _still_apart(entries: DataFrame, sets: DataFrame, links: DataFrame) -> DataFrame:
+    """The entries (doc_id, element) of elements whose texts lie in several components, with
+    the component, size and parities of each text."""
+    groups = connected_components(links).withColumnRenamed("id", "doc_id")
+    placed = sets.select("doc_id", "n", "odd0", "odd1").join(groups, "doc_id", "left").withColumn("component", F.coalesce("component", "doc_id"))
+    shared = entries.select("doc_id", "element").join(placed, "doc_id")
+    apart = shared.groupBy("element").agg(F.min("component").alias("x"), F.max("component").alias("y")).where("x < y")
+    return stored(shared.join(apart.select("element"), "element"), "still-apart")
+
+
 def similar_groups(docs: DataFrame, words: int = 3, percent: int = 90) -> DataFrame:
     """Group texts linked by a Jaccard similarity of at least ``percent`` hundredths.
 
@@ -172,28 +187,20 @@ def similar_groups(docs: DataFrame, words: int = 3, percent: int = 90) -> DataFr
     smallest id reachable by links.  Texts without words (null, empty, only
     white space) are linked with nothing.  Repeated rows stay; an id should have one text.
     """
-    every = stored(fingerprints(docs, words, percent, common_elements(docs, words)), "fingerprints")
+    every = stored(fingerprints(docs, words, percent), "fingerprints")
     sets = stored(
-        every.where("n > 0").groupBy("digest").agg(
-            F.min("doc_id").alias("doc_id"), *(F.first(c).alias(c) for c in ("n", "odd0", "odd1", "first", "second"))
-        ), "different-sets",
+        every.where("n > 0").groupBy("digest").agg(F.min("doc_id").alias("doc_id"), *(F.first(c).alias(c) for c in ("n", "odd0", "odd1", "parts"))),
+        "different-sets",
     )
-    entries = sets.select("doc_id", "n", F.explode("first").alias("element"))
-    fits = 100 * F.least("n", "m") >= percent * F.greatest("n", "m")
-
-    # Of most elements one text is the only holder; the others are kept for both steps.
-    centers = entries.groupBy("element").agg(F.min(F.struct("doc_id", "n")).alias("c"), F.count("*").alias("texts")).where("texts > 1")
-    entries = stored(entries.join(centers.select("element", F.col("c.doc_id").alias("a"), F.col("c.n").alias("m")), "element"), "shared-elements")
-    stars = entries.where((F.col("doc_id") > F.col("a")) & fits).select("a", F.col("doc_id").alias("b")).distinct()
-    one, two = (sets.select(F.col("doc_id").alias(x), *(F.col(c).alias(f"{c}_{x}") for c in ("n", "odd0", "odd1"))) for x in "ab")
-    stars = stars.join(one, "a").join(two, "b").where(_close(percent, "_a", "_b")).select("a", "b")
+    entries = sets.select("doc_id", F.explode("parts").alias("element"))
+
+    # Of most parts one text is the only holder; the others are kept for both steps.
+    centers = entries.groupBy("element").agg(F.min("doc_id").alias("a"), F.max("doc_id").alias("last")).where("a < last")
+    entries = stored(entries.join(centers.select("element", "a"), "element"), "shared-parts")
+    stars = entries.where("doc_id > a").select("a", F.col("doc_id").alias("b")).distinct()
     links = stored(_verified(stars, sets, docs, words, percent), "star-links")
 
-    groups = connected_components(links).withColumnRenamed("id", "doc_id")
-    placed = sets.select("doc_id", "odd0", "odd1").join(groups, "doc_id", "left").withColumn("component", F.coalesce("component", "doc_id"))
-    shared = entries.select("doc_id", "n", "element").join(placed, "doc_id")
-    apart = shared.groupBy("element").agg(F.min("component").alias("x"), F.max("component").alias("y")).where("x < y")
-    members = stored(shared.join(apart.select("element"), "element"), "still-apart")
+    members = _still_apart(entries, sets, links)
     # Components that meet at an element; where each has one text there, these are the pair.
     held = members.groupBy("element", "component").agg(
         F.count("*").alias("texts"), F.min("doc_id").alias("text"), F.min("n").alias("n"), F.max("n").alias("most"), F.min("odd0").alias("odd0"), F.min("odd1").alias("odd1")
@@ -203,13 +210,17 @@ def similar_groups(docs: DataFrame, words: int = 3, percent: int = 90) -> DataFr
     met = one.join(two, "element").where((F.col("component_a") < F.col("component_b")) & sizes_fit)
     single = (F.col("texts_a") == 1) & (F.col("texts_b") == 1)
     pairs = met.where(single & _close(percent, "_a", "_b")).select(F.col("text_a").alias("a"), F.col("text_b").alias("b"))
-    meeting = met.where(~single).select("element", "component_a", "component_b")
+    # The component with fewer texts there comes first: its texts are then compared with the
+    # other's inside the join, which passes on only pairs that can be similar.
+    fewer = F.col("texts_a") <= F.col("texts_b")
+    a, b = F.col("component_a"), F.col("component_b")
+    meeting = met.where(~single).select("element", F.when(fewer, a).otherwise(b).alias("component_a"), F.when(fewer, b).otherwise(a).alias("component_b"))
     left, right = (
         members.select("element", F.col("component").alias(f"component_{x}"), F.col("doc_id").alias(x), *(F.col(c).alias(f"{c}_{x}") for c in ("n", "odd0", "odd1")))
         for x in "ab"
     )
     several = meeting.join(left, ["element", "component_a"]).join(right, ["element", "component_b"]).where(_close(percent, "_a", "_b"))
-    pairs = pairs.unionByName(several.select("a", "b")).distinct()
+    pairs = pairs.unionByName(several.select("a", "b")).select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
     links = links.unionByName(_verified(pairs, sets, docs, words, percent))
 
     groups = connected_components(links).withColumnRenamed("id", "doc_id")

@@ -61,6 +61,25 @@ def test_similar_texts_match_all_pairs(spark):
     assert Counter(tuple(r) for r in got) == Counter((i, len(sets[i]), group[i]) for i, _ in texts)
 
 
+@pytest.mark.parametrize("percent", [80, 90])
+def test_similar_sets_have_an_equal_part(percent):
+    rng = np.random.default_rng(percent)
+    for size in [1, 2, 5, 9, 10, 19, 40, 150, 600]:
+        for _ in range(40):
+            whole = rng.integers(0, 2**63, size).astype(np.uint64)
+            fewer = whole[: -(-percent * size // 100)]
+            parts, counts = similar_texts.equal_parts(np.concatenate([whole, fewer]), np.array([size, len(fewer)]), percent)
+            assert set(parts[: counts[0]]) & set(parts[counts[0] :])
+
+
+def test_texts_with_common_phrases_share_no_part():
+    rng = np.random.default_rng(3)
+    phrase = rng.integers(0, 2**63, 40).astype(np.uint64)
+    sets = [np.concatenate([phrase, rng.integers(0, 2**63, 160).astype(np.uint64)]) for _ in range(300)]
+    parts, _ = similar_texts.equal_parts(np.concatenate(sets), np.full(300, 200), 90)
+    assert len(np.unique(parts)) > 0.99 * len(parts)
+
+
 def test_similar_texts_of_empty_table(spark):
     assert similar_texts.similar_groups(spark.createDataFrame([], SCHEMA)).collect() == []
 
