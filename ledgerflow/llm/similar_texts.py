@@ -195,7 +195,7 @@ def similar_groups(docs: DataFrame, words: int = 3, percent: int = 90) -> DataFr
     entries = sets.select("doc_id", F.explode("parts").alias("element"))
 
     # Of most parts one text is the only holder; the others are kept for both steps.
-    centers = entries.groupBy("element").agg(F.min("doc_id").alias("a"), F.max("doc_id").alias("last")).where("a < last")
+    centers = entries.groupBy("element").agg(F.min("doc_id").alias("a"), F.count("*").alias("texts")).where("texts > 1")
     entries = stored(entries.join(centers.select("element", "a"), "element"), "shared-parts")
     stars = entries.where("doc_id > a").select("a", F.col("doc_id").alias("b")).distinct()
     links = stored(_verified(stars, sets, docs, words, percent), "star-links")
