@@ -7,6 +7,7 @@ import unicodedata
 from collections.abc import Iterator
 
 import pandas as pd
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -30,8 +31,9 @@ def archive_groups(ledger: Ledger, before: str, rules: LedgerRules = DEFAULT_RUL
     archived if everything in it is finished and was paid before ``before``.  A charge is
     finished once it is settled, another transaction once its entries add up to 0.
     """
+    ensure_checkpoint_dir(ledger.transactions.sparkSession)
     known = ledger.transactions.select("txn_id")
-    members = ledger.entries.select("document_id", "txn_id").join(known, "txn_id", "left_semi").distinct()
+    members = ledger.entries.select("document_id", "txn_id").join(known, "txn_id", "left_semi").checkpoint()
     heads = members.groupBy("document_id").agg(F.min("txn_id").alias("b"))
     links = spread_join(members.withColumnRenamed("txn_id", "a"), heads, "document_id", "inner", hot_keys(members, "document_id"), ["a"])
     groups = linked_groups(links.select("a", "b")).withColumnRenamed("id", "txn_id")
@@ -49,7 +51,7 @@ def archive_groups(ledger: Ledger, before: str, rules: LedgerRules = DEFAULT_RUL
         "txn_id",
         F.coalesce("group_id", "txn_id").alias("group_id"),
         (F.when(F.col("charged").isNotNull(), settled).otherwise(unused) & ~recent).alias("done"),
-    )
+    ).checkpoint()
     done = states.groupBy("group_id").agg(F.min("done").alias("archived"))
     return spread_join(states, done, "group_id", "inner", hot_keys(states, "group_id"), ["txn_id"]).select("txn_id", "group_id", "archived")
 
@@ -62,15 +64,17 @@ def archive_ledger(ledger: Ledger, target: str, before: str, rules: LedgerRules
     in one part.  Entries follow their document; those of a document without any known
     transaction stay live.  ``target`` is a new folder.  Returns ``archive_groups``.
     """
-    ensure_checkpoint_dir(ledger.transactions.sparkSession)
     groups = archive_groups(ledger, before, rules).checkpoint()
     gone = groups.where("archived").select("txn_id")
-    documents = ledger.entries.select("document_id", "txn_id").join(gone, "txn_id", "left_semi").select("document_id").distinct()
+    documents = ledger.entries.select("document_id", "txn_id").join(gone, "txn_id", "left_semi").select("document_id")
     for table, rows, moved, key in (
         ("fin_transactions", ledger.transactions, gone, "txn_id"), ("journal_entries", ledger.entries, documents, "document_id"),
     ):
-        for part, how in (("live", "left_anti"), ("archived", "left_semi")):
-            rows.join(moved, key, how).select(rows.columns).write.mode("errorifexists").parquet(f"{target}/{part}/{table}.parquet")
+        # Kept, so that the table is shuffled once for both parts.
+        marked = rows.join(moved.distinct().withColumn("moved", F.lit(True)), key, "left").persist(StorageLevel.MEMORY_AND_DISK)
+        for part, chosen in (("live", F.col("moved").isNull()), ("archived", F.col("moved"))):
+            marked.where(chosen).select(rows.columns).write.mode("errorifexists").parquet(f"{target}/{part}/{table}.parquet")
+        marked.unpersist()
     return groups
 
 

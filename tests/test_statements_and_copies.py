@@ -111,6 +111,20 @@ def test_linked_groups(spark):
     assert got == {**dict.fromkeys(range(199), 0), **dict.fromkeys(range(1000, 1050), 1000), **dict.fromkeys(range(2001, 2004), 2001)}
 
 
+def test_a_round_of_linking_shuffles_twice(spark, monkeypatch):
+    frame, shuffles = type(spark.range(1)), []
+    checkpoint = frame.checkpoint
+
+    def noted(df):
+        shuffles.append(df._jdf.queryExecution().executedPlan().toString().count("Exchange hashpartitioning"))
+        return checkpoint(df)
+
+    monkeypatch.setattr(frame, "checkpoint", noted)
+    links = spark.createDataFrame([(1, 2), (2, 3), (2, 3), (5, 4)], "a long, b long")
+    assert sorted(map(tuple, linked_groups(links).collect())) == [(1, 1), (2, 1), (3, 1), (4, 4), (5, 4)]
+    assert len(shuffles) > 1 and set(shuffles[1:]) == {2}
+
+
 def test_ledger_archive(spark, folder, trace, tmp_path):
     cut, group = dt.datetime(2024, 10, 1), {t: t for t in trace.transactions}
     documents = [[e["txn_id"] for e in d if e["txn_id"] in group] for d in trace.documents.values()]
