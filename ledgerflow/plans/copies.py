@@ -5,6 +5,7 @@ from __future__ import annotations
 import re
 import unicodedata
 from collections.abc import Iterator
+from functools import lru_cache
 
 import pandas as pd
 from pyspark import StorageLevel
@@ -82,13 +83,25 @@ def _in_word(char: str) -> bool:
     return unicodedata.category(char)[0] in "LM" or unicodedata.category(char) == "Nd"
 
 
+class _Marks(dict):
+    """For ``str.translate``: "w" for each character of a word and "-" for others; each
+    character's category is looked up once."""
+
+    def __missing__(self, code: int) -> str:
+        self[code] = "w" if _in_word(chr(code)) else "-"
+        return self[code]
+
+
+_MARKS = _Marks()
+
+
 def split_title(text: str) -> list[str]:
     """``text`` cut where words begin and end; a word is an unbroken run of letters,
     combining marks and digits.  Joined, the parts are the text again."""
-    marks = "".join("w" if _in_word(c) else "-" for c in text)
-    return [text[m.start() : m.end()] for m in re.finditer("w+|-+", marks)]
+    return [text[m.start() : m.end()] for m in re.finditer("w+|-+", text.translate(_MARKS))]
 
 
+@lru_cache(1 << 16)
 def same_word(word: str) -> str:
     """One form for all spellings of a word that differ in case or composition."""
     return unicodedata.normalize("NFC", unicodedata.normalize("NFD", word).casefold())
@@ -97,8 +110,11 @@ def same_word(word: str) -> str:
 @F.pandas_udf(T.ArrayType(T.StringType()))
 def title_words(texts: Iterator[pd.Series]) -> Iterator[pd.Series]:
     """The different words of each text, in the form of ``same_word``."""
+    def words(text: str) -> list[str]:
+        return list({same_word(text[m.start() : m.end()]) for m in re.finditer("w+", text.translate(_MARKS))})
+
     for batch in texts:
-        yield batch.map(lambda t: sorted({same_word(w) for w in split_title(t) if _in_word(w[0])}) if t else [])
+        yield batch.map(lambda t: words(t) if t else [])
 
 
 @F.pandas_udf(T.StringType())
@@ -138,6 +154,7 @@ def share_ledger(spark: SparkSession, ledger: Ledger, target: str, secret: str)
     names = names[0].unionByName(names[1]).unionByName(ledger.students.select(F.col("index_no").alias("name"))).distinct()
     telling = names.select(F.explode(title_words("name")).alias("word")).distinct()
     words = ledger.transactions.where("description is not null").select("txn_id", F.explode(title_words("description")).alias("word"))
+    words = words.persist(StorageLevel.MEMORY_AND_DISK)  # read for the frequent words and again for the join
     found = spread_join(words, telling, "word", "inner", hot_keys(words, "word"), ["txn_id"])
     found = found.groupBy("txn_id").agg(F.collect_set("word").alias("hidden"))
     titled = ledger.transactions.join(found, "txn_id", "left").withColumn("description", hide_words("description", "hidden"))
@@ -153,4 +170,5 @@ def share_ledger(spark: SparkSession, ledger: Ledger, target: str, secret: str)
     }
     for role, copy in copies.items():
         copy.write.mode("errorifexists").parquet(f"{target}/{TABLE_FILES[role]}.parquet")
+    words.unpersist()
     return scan_transactions(spark, target)

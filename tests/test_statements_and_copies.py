@@ -172,6 +172,18 @@ def test_shareable_ledger_keeps_totals(spark, folder, tmp_path):
     assert totals[0] == totals[1]
 
 
+def test_titles_are_split_once_for_both_uses(spark, folder, tmp_path, monkeypatch):
+    kept, hot_keys = {}, copies.hot_keys
+
+    def noted(df, key):
+        kept[key] = df.storageLevel.useMemory
+        return hot_keys(df, key)
+
+    monkeypatch.setattr(copies, "hot_keys", noted)
+    jobs.shareable_ledger(spark, folder, output_dir=str(tmp_path), secret="made up for this test")
+    assert kept["word"]
+
+
 def test_names_in_titles(spark, tmp_path):
     # made-up persons; the second title spells a name with combining marks and in capitals
     apart = unicodedata.normalize("NFD", "ŻÓŁĆ")
