@@ -11,17 +11,22 @@ Journal entries arrive in batches, each with an id that grows.  The store keeps
 ``apply(batch, id)``
 
 1. stores the batch, replacing what the same batch id stored before;
-2. finds the touched documents: those of the batch, and those with an entry of a
-   transaction that got an interest entry in the batch (it may change their account);
-3. computes the allocations of these documents from all their stored entries and writes
+2. picks the stored entries of documents in which a payment of the period is spent, since
+   only these have rows;
+3. finds the touched documents among them: those of the batch, and those with an entry of
+   a transaction that got an interest entry in the batch (it may change their account);
+4. computes the allocations of these documents from all their stored entries and writes
    them to the batch's own folder.
 
+The tables are filtered where they are read, so a batch shuffles rows in proportion to the
+period's payments, not to the entries stored so far.
+
 A document's rows in the table are those of the latest batch that touched it.  Adding
 entries never removes a (spend, counterpart) pair, so a document that had rows has rows
 in every later batch that touches it.  A small batch therefore writes only its own
 documents and those its interest entries affect; no stored row is rewritten.
 
-Restarts: all three steps depend on stored entries alone and replace the folders of their
+Restarts: all steps depend on stored entries alone and replace the folders of their
 own batch, so a batch applied again, or again after a stop at any point, leaves the same
 table.  After the last batch the table equals ``allocations`` over all entries.
 
@@ -35,6 +40,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerflow.config import DEFAULT_RULES, LedgerRules, Period, Policy
+from ledgerflow.operators import joins as J
 from ledgerflow.operators import predicates as P
 from ledgerflow.operators.allocation import ALLOCATION_COLUMNS, allocations
 from ledgerflow.sources import schemas as S
@@ -121,21 +127,16 @@ class AllocationStore:
         latest = rows.groupBy("document_id").agg(F.max("batch").alias("batch"))
         return rows.join(latest, ["document_id", "batch"], "left_semi").select(*ALLOCATION_COLUMNS)
 
-    def touched_documents(self, batch: DataFrame) -> DataFrame:
-        """Documents whose allocation rows the batch can change, each once.
-
-        The documents of a transaction with a new interest entry are looked up among all
-        stored entries, not in the allocation table, which a stop may have left behind.
-        """
-        interest = P.interest_entries(batch, self.rules).select("txn_id")
-        affected = self.stored_entries().join(interest, "txn_id", "left_semi").select("document_id")
-        return batch.select("document_id").unionByName(affected).distinct()
-
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         """Merge one batch of journal entries; applying it again changes nothing."""
-        batch_id = int(batch_id)
-        batch = batch.select(*ENTRY_COLUMNS).persist(StorageLevel.MEMORY_AND_DISK)
+        batch_id, kept = int(batch_id), []
+
+        def keep(df: DataFrame) -> DataFrame:
+            kept.append(df.persist(StorageLevel.MEMORY_AND_DISK))
+            return kept[-1]
+
         try:
+            batch = keep(batch.select(*ENTRY_COLUMNS))
             (
                 batch.withColumns({"bucket": document_bucket(self.buckets), "batch": F.lit(batch_id)})
                 .write.mode("overwrite")
@@ -144,17 +145,29 @@ class AllocationStore:
                 .parquet(f"{self.root}/entries")
             )
             P.interest_entries(batch, self.rules).write.mode("overwrite").parquet(f"{self.root}/interest/batch={batch_id}")
-            touched = self.touched_documents(batch).persist(StorageLevel.MEMORY_AND_DISK)
-            # At most ``buckets`` numbers: only their entries are read.
-            buckets = [r[0] for r in touched.select(document_bucket(self.buckets)).distinct().collect()]
-            entries = self._entries("entries", ",bucket:int,batch:bigint").where(F.col("bucket").isin(buckets))
-            entries = entries.join(touched, "document_id", "left_semi").select(*ENTRY_COLUMNS)
-            interest = self._entries("interest", ",batch:bigint").select(*ENTRY_COLUMNS)
-            rows = allocations(self._ledger(entries), self.period, Policy.FINAL, self.rules, interest_source=interest)
+
+            stored = self.stored_entries()
+            payments = keep(J.payment_rows(self.transactions, self.period, self.rules).select(F.col("payment_id").alias("txn_id")))
+            spends = J.with_keys(P.spend_entries(stored, self.rules), payments)
+            spent_in = keep(spends.select("document_id").distinct())
+            entries = keep(J.with_keys(stored, spent_in))
+
+            # Looked up among the stored entries, not in the allocation table, which a stop may have left behind.
+            interest = P.interest_entries(batch, self.rules).select("txn_id")
+            affected = entries.join(interest, "txn_id", "left_semi").select("document_id")
+            touched = J.with_keys(batch.select("document_id"), spent_in).unionByName(affected).distinct()
+            entries = keep(entries.join(touched, "document_id", "left_semi").select(*ENTRY_COLUMNS))
+
+            ids = keep(entries.select("txn_id").distinct())
+            transactions = keep(J.with_keys(self.transactions, ids))
+            proposals = keep(transactions.select("proposal_id").where("proposal_id is not null").distinct())
+            ledger = Ledger(transactions=transactions, entries=entries, fee_proposals=J.with_keys(self.fee_proposals, proposals))
+            interest = J.with_keys(self._entries("interest", ",batch:bigint").select(*ENTRY_COLUMNS), ids)
+            rows = allocations(ledger, self.period, Policy.FINAL, self.rules, interest_source=interest)
             rows.write.mode("overwrite").parquet(f"{self.root}/allocations/batch={batch_id}")
-            touched.unpersist()
         finally:
-            batch.unpersist()
+            for df in kept:
+                df.unpersist()
 
     def compact(self) -> None:
         """Write the whole table anew; reads then skip the batches it holds.

@@ -5,10 +5,13 @@ import tempfile
 from collections import Counter
 
 import pytest
+from pyspark.sql import functions as F
 
 from ledgerflow.config import Period
+from ledgerflow.operators import joins, predicates
 from ledgerflow.operators import totals as T
 from ledgerflow.operators.allocation import allocations
+from ledgerflow.streaming import allocation_store
 from ledgerflow.streaming.account_summary import run_account_summary_stream
 from ledgerflow.streaming.allocation_store import AllocationStore
 from tests.small_ledger import PERIOD, build
@@ -59,6 +62,20 @@ def test_a_batch_writes_only_the_documents_it_touches(spark, led, want):
     assert bag(store.table()) == want
 
 
+def test_only_documents_that_spend_payments_of_the_period_are_traced(spark, led, monkeypatch):
+    traced = []
+
+    def noted(ledger, *args, **kwargs):
+        traced.append({r.document_id for r in ledger.entries.collect()})
+        return allocations(ledger, *args, **kwargs)
+
+    monkeypatch.setattr(allocation_store, "allocations", noted)
+    store_for(spark, led, new_root()).apply(led.entries, 0)
+    spends = predicates.spend_entries(led.entries)
+    spent_in = {r.document_id for r in spends.join(joins.payment_rows(led.transactions, PERIOD), spends.txn_id == F.col("payment_id")).collect()}
+    assert traced == [spent_in] and led.entries.select("document_id").distinct().count() > len(spent_in) > 0
+
+
 class Stop(Exception):
     pass
 
