@@ -76,6 +76,13 @@ def test_only_documents_that_spend_payments_of_the_period_are_traced(spark, led,
     assert traced == [spent_in] and led.entries.select("document_id").distinct().count() > len(spent_in) > 0
 
 
+def test_rows_with_keys_are_the_same_with_many_keys(spark):
+    rows = spark.createDataFrame([(1, "a"), (1, "a"), (2, "b"), (None, "c")], "id long, name string")
+    keys = spark.createDataFrame([(1,), (1,), (None,), (3,)], "id long")
+    for most in (0, 10):
+        assert sorted(map(tuple, joins.with_keys(rows, keys, most).collect())) == [(1, "a"), (1, "a")]
+
+
 class Stop(Exception):
     pass
 
