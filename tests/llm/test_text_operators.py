@@ -5,6 +5,7 @@ import itertools
 import math
 import os
 import re
+import tracemalloc
 from collections import Counter
 
 import numpy as np
@@ -202,6 +203,19 @@ def test_pieces_do_not_depend_on_chunks(spark):
         assert total(whole[i].ids or []) == total(cut[i].ids or [])
 
 
+def test_decoding_a_large_batch_takes_little_memory():
+    vocabulary = pieces.Pieces.load(pieces.model_path())
+    texts = [sentence(i, 500) for i in range(50)]
+    ids, bounds = vocabulary.encode(pa.array(texts))
+    ids, bounds = np.tile(ids, 40), np.concatenate([[0], np.cumsum(np.tile(np.diff(bounds), 40))])
+    tracemalloc.start()
+    found = vocabulary.decode(ids, bounds)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert found == texts * 40
+    assert peak < 3 * sum(map(len, found))
+
+
 def test_neighbours_match_all_products(spark):
     rng = np.random.default_rng(3)
     vectors = rng.normal(size=(1500, 16)) * rng.uniform(0.5, 2, size=(1500, 1))
