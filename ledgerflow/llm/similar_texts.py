@@ -26,6 +26,7 @@ from ledgerflow.llm.words import mix, split_words
 
 CLASS_STARTS = np.unique(1.3 ** np.arange(120) // 1).astype(np.int64)
 HALF = np.uint64(32)
+ODD = [f"odd{i}" for i in range(8)]  # columns of 64 parities each
 
 
 def shingle_sets(texts: pa.Array, words: int) -> list[np.ndarray]:
@@ -101,11 +102,13 @@ def equal_parts(elements: np.ndarray, sizes: np.ndarray, percent: int) -> tuple[
 
 
 def parities(elements: np.ndarray, sizes: np.ndarray) -> np.ndarray:
-    """For each set two 64-bit numbers that tell of 128 classes of elements whether it has an
-    odd number of them.  Sets that differ in d elements differ in at most d of these bits."""
-    place = np.repeat(np.arange(len(sizes)) * 128, sizes) + (elements >> np.uint64(20) & np.uint64(127)).astype(np.int64)
-    odd = np.bincount(place, minlength=128 * len(sizes)) & 1
-    return np.packbits(odd.astype(bool)).view(np.int64).reshape(-1, 2)
+    """For each set 64-bit numbers that tell of 512 classes of elements whether it has an odd
+    number of them.  Sets that differ in d elements differ in at most d of these bits, and in
+    nearly d if there are far more classes."""
+    classes = 64 * len(ODD)
+    place = np.repeat(np.arange(len(sizes)) * classes, sizes) + (elements >> np.uint64(20) & np.uint64(classes - 1)).astype(np.int64)
+    odd = np.bincount(place, minlength=classes * len(sizes)) & 1
+    return np.packbits(odd.astype(bool)).view(np.int64).reshape(-1, len(ODD))
 
 
 def fingerprints(docs: DataFrame, words: int, percent: int) -> DataFrame:
@@ -121,12 +124,12 @@ def fingerprints(docs: DataFrame, words: int, percent: int) -> DataFrame:
             parts, counts = equal_parts(elements, sizes, percent)
             ends = pa.array(np.concatenate([[0], np.cumsum(counts)]), pa.int32())
             yield pa.RecordBatch.from_arrays(
-                [batch.column(0), pa.array(sizes), pa.array(digests, pa.binary()), pa.array(odd[:, 0]), pa.array(odd[:, 1])]
+                [batch.column(0), pa.array(sizes), pa.array(digests, pa.binary()), *map(pa.array, odd.T.copy())]
                 + [pa.ListArray.from_arrays(ends, pa.array(parts.view(np.int64)))],
-                names=["doc_id", "n", "digest", "odd0", "odd1", "parts"],
+                names=["doc_id", "n", "digest", *ODD, "parts"],
             )
 
-    schema = "doc_id long, n long, digest binary, odd0 long, odd1 long, parts array<long>"
+    schema = f"doc_id long, n long, digest binary, {' long, '.join(ODD)} long, parts array<long>"
     return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(read, schema)
 
 
@@ -134,7 +137,7 @@ def _close(percent: int, a: str, b: str) -> Column:
     """Whether sets can be similar by their sizes and parities; the columns of each have
     the given ending."""
     n, m = F.col(f"n{a}"), F.col(f"n{b}")
-    differing = sum(F.bit_count(F.col(f"{odd}{a}").bitwiseXOR(F.col(f"{odd}{b}"))) for odd in ("odd0", "odd1"))
+    differing = sum(F.bit_count(F.col(f"{odd}{a}").bitwiseXOR(F.col(f"{odd}{b}"))) for odd in ODD)
     return (100 * F.least(n, m) >= percent * F.greatest(n, m)) & ((100 + percent) * differing <= (100 - percent) * (n + m))
 
 
@@ -153,7 +156,7 @@ def _among(docs: DataFrame, wanted: DataFrame, bits: int = 1 << 26) -> DataFrame
 
 def _verified(pairs: DataFrame, sets: DataFrame, docs: DataFrame, words: int, percent: int) -> DataFrame:
     """Of the pairs (a, b), those that are similar by their whole sets."""
-    left, right = (sets.select(F.col("doc_id").alias(x), *(F.col(c).alias(f"{c}_{x}") for c in ("n", "odd0", "odd1"))) for x in "ab")
+    left, right = (sets.select(F.col("doc_id").alias(x), *(F.col(c).alias(f"{c}_{x}") for c in ("n", *ODD))) for x in "ab")
     passed = stored(pairs.join(left, "a").join(right, "b").where(_close(percent, "_a", "_b")).select("a", "b"), "candidates")
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -174,7 +177,7 @@ def _still_apart(entries: DataFrame, sets: DataFrame, links: DataFrame) -> DataF
     """The entries (doc_id, element) of elements whose texts lie in several components, with
     the component, size and parities of each text."""
     groups = connected_components(links).withColumnRenamed("id", "doc_id")
-    placed = sets.select("doc_id", "n", "odd0", "odd1").join(groups, "doc_id", "left").withColumn("component", F.coalesce("component", "doc_id"))
+    placed = sets.select("doc_id", "n", *ODD).join(groups, "doc_id", "left").withColumn("component", F.coalesce("component", "doc_id"))
     shared = entries.select("doc_id", "element").join(placed, "doc_id")
     apart = shared.groupBy("element").agg(F.min("component").alias("x"), F.max("component").alias("y")).where("x < y")
     return stored(shared.join(apart.select("element"), "element"), "still-apart")
@@ -189,7 +192,7 @@ def similar_groups(docs: DataFrame, words: int = 3, percent: int = 90) -> DataFr
     """
     every = stored(fingerprints(docs, words, percent), "fingerprints")
     sets = stored(
-        every.where("n > 0").groupBy("digest").agg(F.min("doc_id").alias("doc_id"), *(F.first(c).alias(c) for c in ("n", "odd0", "odd1", "parts"))),
+        every.where("n > 0").groupBy("digest").agg(F.min("doc_id").alias("doc_id"), *(F.first(c).alias(c) for c in ("n", *ODD, "parts"))),
         "different-sets",
     )
     entries = sets.select("doc_id", F.explode("parts").alias("element"))
@@ -203,7 +206,7 @@ def similar_groups(docs: DataFrame, words: int = 3, percent: int = 90) -> DataFr
     members = _still_apart(entries, sets, links)
     # Components that meet at an element; where each has one text there, these are the pair.
     held = members.groupBy("element", "component").agg(
-        F.count("*").alias("texts"), F.min("doc_id").alias("text"), F.min("n").alias("n"), F.max("n").alias("most"), F.min("odd0").alias("odd0"), F.min("odd1").alias("odd1")
+        F.count("*").alias("texts"), F.min("doc_id").alias("text"), F.min("n").alias("n"), F.max("n").alias("most"), *(F.min(c).alias(c) for c in ODD)
     )
     one, two = (held.select("element", *(F.col(c).alias(f"{c}_{x}") for c in held.columns[1:])) for x in "ab")
     sizes_fit = (100 * F.col("most_a") >= percent * F.col("n_b")) & (100 * F.col("most_b") >= percent * F.col("n_a"))
@@ -216,7 +219,7 @@ def similar_groups(docs: DataFrame, words: int = 3, percent: int = 90) -> DataFr
     a, b = F.col("component_a"), F.col("component_b")
     meeting = met.where(~single).select("element", F.when(fewer, a).otherwise(b).alias("component_a"), F.when(fewer, b).otherwise(a).alias("component_b"))
     left, right = (
-        members.select("element", F.col("component").alias(f"component_{x}"), F.col("doc_id").alias(x), *(F.col(c).alias(f"{c}_{x}") for c in ("n", "odd0", "odd1")))
+        members.select("element", F.col("component").alias(f"component_{x}"), F.col("doc_id").alias(x), *(F.col(c).alias(f"{c}_{x}") for c in ("n", *ODD)))
         for x in "ab"
     )
     several = meeting.join(left, ["element", "component_a"]).join(right, ["element", "component_b"]).where(_close(percent, "_a", "_b"))

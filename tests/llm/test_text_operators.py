@@ -203,6 +203,17 @@ def test_pieces_do_not_depend_on_chunks(spark):
         assert total(whole[i].ids or []) == total(cut[i].ids or [])
 
 
+def test_parities_tell_near_misses_from_similar_sets():
+    # sets of 600 that differ in 100 elements, where similar ones differ in at most 63
+    rng = np.random.default_rng(5)
+    elements = rng.integers(0, 2**63, (200, 650)).astype(np.uint64)
+    sizes = np.full(200, 600)
+    one, two = (similar_texts.parities(e.ravel(), sizes) for e in (elements[:, :600], elements[:, 50:]))
+    differing = np.unpackbits((one ^ two).view(np.uint8), axis=1).sum(1)
+    assert differing.max() <= 100
+    assert (differing > 63).mean() > 0.95
+
+
 def test_decoding_a_large_batch_takes_little_memory():
     vocabulary = pieces.Pieces.load(pieces.model_path())
     texts = [sentence(i, 500) for i in range(50)]
