@@ -11,6 +11,7 @@ from collections import Counter
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 import corpus_pipeline
@@ -203,6 +204,14 @@ def test_pieces_do_not_depend_on_chunks(spark):
         assert total(whole[i].ids or []) == total(cut[i].ids or [])
 
 
+def test_decoding_leaves_other_columns_in_spark(spark):
+    # An interval cannot be sent to a Python worker.
+    docs = spark.createDataFrame([(1, "some words"), (2, None)], SCHEMA).withColumn("kept", F.expr("make_interval(1)"))
+    encoded = docs.withColumn("ids", F.when(F.col("text").isNotNull(), F.array(F.lit(pieces.Pieces.load(pieces.model_path()).ids["▁a"]))))
+    got = pieces.decode_texts(encoded, pieces.model_path()).select("doc_id", "decoded", F.col("kept").cast("string")).collect()
+    assert sorted(map(tuple, got)) == [(1, "a", "1 years"), (2, None, "1 years")]
+
+
 def test_parities_tell_near_misses_from_similar_sets():
     # sets of 600 that differ in 100 elements, where similar ones differ in at most 63
     rng = np.random.default_rng(5)
