@@ -18,10 +18,14 @@ from dataclasses import dataclass, field
 import ahocorasick
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerflow.llm.tables import id_remainder, read_table, stored, with_fields
+from ledgerflow.llm.packing import text_slices
+from ledgerflow.llm.tables import id_remainder, read_table, stored
+
+SLICE = 1 << 21  # bytes of text scored at once
 
 # Cyrillic and Greek letters that look like Latin ones, and digits and signs written for letters.
 LOOKALIKES = dict(zip("авекмнорстухіјѕԁαεικνορτυχ", "abekmhopctyxijsdaeikvoptux"))
@@ -211,14 +215,15 @@ def learn_lexicon(
 def score_texts(docs: DataFrame, lexicon: Lexicon, text: str = "text", score: str = "score") -> DataFrame:
     """``docs`` with a column ``score`` from 0 to 1; a column of that name is replaced.
     Null and empty texts score like texts without any match."""
-    docs = docs.drop(score)
-    at = docs.columns.index(text)
 
-    def add(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            yield batch.assign(**{score: lexicon.scores(t if isinstance(t, str) else None for t in batch.iloc[:, at])})
+    @F.arrow_udf("double")
+    def add(columns: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for texts in columns:
+            for part in text_slices(pa.record_batch([texts], [text]), SLICE, 0):
+                yield pa.array(lexicon.scores(part.column(0).to_pylist()))
 
-    return docs.mapInPandas(add, with_fields(docs.schema, f"`{score}` double"))
+    # Only the text goes to the Python workers, and they unpack a slice of it at a time.
+    return docs.drop(score).withColumn(score, add(F.col(f"`{text}`")))
 
 
 def training_rows(docs: DataFrame, labels: DataFrame, toxic_texts: int = 2000, clean_texts: int = 4000) -> DataFrame:

@@ -187,6 +187,16 @@ def test_token_files_round_trip(spark, tmp_path):
         assert [s for s, _ in starts] == [sum(n for _, n in starts[:k]) for k in range(len(starts))]
 
 
+def test_toxicity_unpacks_a_slice_of_texts_at_a_time(spark):
+    class Sizes(toxicity.Lexicon):
+        def scores(self, texts):
+            sizes = [len(t or "") for t in texts]
+            return np.full(len(sizes), float(sum(sizes)))
+
+    docs = spark.range(3000, numPartitions=1).select(F.col("id").alias("doc_id"), F.repeat(F.lit("word "), 400).alias("text"))
+    assert toxicity.score_texts(docs, Sizes({})).agg(F.max("score")).first()[0] <= toxicity.SLICE
+
+
 def test_pieces_do_not_depend_on_chunks(spark):
     model = pieces.model_path()
     texts = [(1, sentence(1, 400)), (2, "no" * 700), (3, " " * 300 + "ab  c▁d" * 90), (4, "日本語\n" * 200), *ODD]
